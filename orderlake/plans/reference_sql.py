@@ -311,10 +311,11 @@ FROM order_history
 WHERE order_date IS NOT NULL AND ship_date IS NOT NULL AND ship_date >= order_date
 GROUP BY 1, 2, 3"""
 
-_LATEST = "(SELECT * FROM order_history WHERE event_date = (SELECT max(event_date) FROM order_history))"
+NEWEST_PARTITION = "(SELECT * FROM order_history WHERE event_date = (SELECT max(event_date) FROM order_history))"
 
 
-def _quality(rows: str, keys: str = "") -> str:
+def quality_report_sql(rows: str, keys: str = "") -> str:
+    """The 13 gate checks over the rows of ``rows``, per ``keys`` when given."""
     k = f"{keys}, " if keys else ""
     group = f"GROUP BY {keys}" if keys else ""
     regions = ", ".join(f"'{r}'" for r in (
@@ -339,30 +340,20 @@ def _quality(rows: str, keys: str = "") -> str:
     return ("SELECT *, unexpected_count = 0 AS success FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) q")
 
 
-LATEST_PARTITION_SQL = f"SELECT * FROM {_LATEST} t"
-BRONZE_QUALITY_REPORT_SQL = _quality(_LATEST)
-QUALITY_BY_PARTITION_SQL = _quality("order_history", "event_date")
+LATEST_PARTITION_SQL = f"SELECT * FROM {NEWEST_PARTITION} t"
+BRONZE_QUALITY_REPORT_SQL = quality_report_sql(NEWEST_PARTITION)
+QUALITY_BY_PARTITION_SQL = quality_report_sql("order_history", "event_date")
 
 _FRESHNESS = f"""
 SELECT 'freshness' AS "check", 'event_ts' AS "column", CAST(count(*) AS BIGINT) AS element_count,
        CAST(CASE WHEN count(*) = 0 THEN 1
                  WHEN TIMESTAMPTZ '2024-05-10 00:30:00+00' - max(event_ts) > INTERVAL 6 HOUR THEN 1
                  ELSE 0 END AS BIGINT) AS unexpected_count
-FROM {_LATEST} t"""
+FROM {NEWEST_PARTITION} t"""
 
 FRESHNESS_CHECK_SQL = f"SELECT *, unexpected_count = 0 AS success FROM ({_FRESHNESS}) f"
 REFRESH_MARTS_SQL = f"{FRESHNESS_CHECK_SQL}\nUNION ALL\n{BRONZE_QUALITY_REPORT_SQL}"
 
-BAD_PARTITION_DRILL_SQL = _quality(f"""(
-  SELECT * FROM {_LATEST} l
-  UNION ALL
-  SELECT * REPLACE (-50.0 AS unit_price)
-  FROM (SELECT * FROM {_LATEST} x ORDER BY event_id, event_time, order_id LIMIT 1) a
-  UNION ALL
-  SELECT * REPLACE (CAST(NULL AS VARCHAR) AS region)
-  FROM (SELECT * FROM {_LATEST} y ORDER BY event_id, event_time, order_id LIMIT 1) b
-)""")
-
 _MART_KEYS = {
     "regional_sales": ("event_date", "region", "country"),
     "top_items": ("event_date", "item_type"),
