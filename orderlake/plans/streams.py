@@ -40,9 +40,10 @@ class IngestRun:
         return self.path("checkpoints", query)
 
     def publish(self, folder: str, table: str, topic: str) -> str:
-        """Copy a stored topic table into this run's message log for ``topic``."""
+        """Copy a stored topic table into this run's message log for ``topic``, one set of
+        files per topic partition, as a broker lays a topic out."""
         log = self.path("topics", topic)
-        write_messages_as_is(read_topic(self.spark, table_path(folder, table)), log)
+        write_messages_as_is(read_topic(self.spark, table_path(folder, table)).repartition("partition"), log)
         return log
 
     def stream(self, topic: str) -> DataFrame:

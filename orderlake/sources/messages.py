@@ -14,9 +14,22 @@ from orderlake.session import use_utc
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A message log at rest, as a batch DataFrame."""
+    """A message log at rest, as a batch DataFrame.
+
+    Decoding JSON bodies costs far more per row than reading them, so a log that
+    arrives in fewer scan partitions than the cluster has cores (one large row group,
+    say) is spread round-robin first. A log of many files is left as it is.
+    """
     use_utc(spark)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan is narrower."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None,
