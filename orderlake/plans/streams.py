@@ -110,14 +110,8 @@ def ingest_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_ingest(run: IngestRun, folder: str) -> list:
     """Start the four ingest queries, each on its own checkpoint."""
-    table = run.live_table(folder)
-    return [
-        sq.start_bronze_orders(run.stream("orders"), run.path("bronze_orders"), run.checkpoint("bronze_orders")),
-        sq.start_dead_letters(run.stream("orders"), run.path("dead_letters"), run.checkpoint("dead_letters")),
-        sq.start_live_metrics(run.stream("orders"), table, run.checkpoint("live_metrics")),
-        sq.start_fulfillment(run.stream("orders"), run.stream("order_shipped"),
-                             run.path("bronze_fulfillment"), run.checkpoint("fulfillment")),
-    ]
+    return sq.start_ingest_job(run.stream("orders"), run.stream("order_shipped"), run.root,
+                               run.live_table(folder), run.path("checkpoints"))
 
 
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:

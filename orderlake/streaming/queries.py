@@ -107,6 +107,39 @@ def start_rejection_counts(messages: DataFrame, table: VersionedTable, checkpoin
             .trigger(**(trigger or BOUNDED)).start())
 
 
+def start_ingest_job(orders: DataFrame, shipments: DataFrame, root: str, live: VersionedTable,
+                     checkpoint_root: str, dead_letter_format: str = "parquet",
+                     dead_letter_options: dict[str, str] | None = None,
+                     trigger: dict | None = None) -> list[StreamingQuery]:
+    """The ingest job: stored orders, dead letters, live metrics and fulfillment, as four
+    independent queries, each resuming from its own checkpoint below ``checkpoint_root``."""
+    def ckpt(name: str) -> str:
+        return f"{checkpoint_root.rstrip('/')}/{name}"
+
+    return [
+        start_bronze_orders(orders, f"{root}/bronze_orders", ckpt("bronze_orders"), trigger=trigger),
+        start_dead_letters(orders, f"{root}/dead_letters", ckpt("dead_letters"), fmt=dead_letter_format,
+                           options=dead_letter_options, trigger=trigger),
+        start_live_metrics(orders, live, ckpt("live_metrics"), trigger=trigger),
+        start_fulfillment(orders, shipments, f"{root}/bronze_fulfillment", ckpt("fulfillment"), trigger=trigger),
+    ]
+
+
+def await_any_failure(queries: list[StreamingQuery]) -> None:
+    """For continuous runs: block until a query ends; any failure stops the others and is raised."""
+    spark = queries[0].sparkSession
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        error = q.exception()
+        if error is not None:
+            raise error
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; the first failure stops the others and is raised."""
     try:
