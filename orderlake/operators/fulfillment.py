@@ -61,18 +61,16 @@ def fulfillment(matched: DataFrame) -> DataFrame:
 def shipment_match_rate(orders: DataFrame, shipments: DataFrame, within: str = MATCH_WINDOW) -> DataFrame:
     """Per order date: valid order rows, those in at least one match, and the percentage.
 
-    ``orders`` must carry ``partition`` and ``offset`` so every message row, re-sent
-    copies included, counts on its own. A semi join finds the matched rows without
-    multiplying them by their shipments.
+    Each order row gets a ``matched`` flag from a correlated ``EXISTS``, which Spark
+    plans as an existence join: one pass over the orders, and a row with several
+    shipments is still counted once. Re-sent copies are separate rows and count
+    separately.
     """
-    s = shipments.select("placed_event_id", "shipped_ts")
-    cond = ((s["placed_event_id"] == orders["event_id"])
-            & (s["shipped_ts"] >= orders["event_ts"])
-            & (s["shipped_ts"] <= orders["event_ts"] + F.expr(f"INTERVAL {within}")))
-    matched = (orders.join(s, cond, "left_semi")
-               .groupBy("event_date").agg(F.count(F.lit(1)).alias("matched_orders")))
-    totals = orders.groupBy("event_date").agg(F.count(F.lit(1)).alias("valid_orders"))
-    return (totals.join(matched, "event_date", "left")
-            .select("event_date", "valid_orders",
-                    F.coalesce(F.col("matched_orders"), F.lit(0)).cast("bigint").alias("matched_orders"))
+    s = shipments.select("placed_event_id", "shipped_ts").alias("s")
+    cond = ((F.col("s.placed_event_id") == F.col("event_id").outer())
+            & (F.col("s.shipped_ts") >= F.col("event_ts").outer())
+            & (F.col("s.shipped_ts") <= F.col("event_ts").outer() + F.expr(f"INTERVAL {within}")))
+    flagged = orders.select("event_date", "event_id", "event_ts").withColumn("matched", s.where(cond).exists())
+    return (flagged.groupBy("event_date")
+            .agg(F.count(F.lit(1)).alias("valid_orders"), F.count_if("matched").alias("matched_orders"))
             .withColumn("match_pct", F.col("matched_orders") * 100.0 / F.col("valid_orders")))

@@ -135,16 +135,20 @@ def duplicate_keys(mart: DataFrame, name: str, keys: tuple[str, ...]) -> DataFra
             .select(F.lit(name).alias("mart"), key_text(keys).alias("key_text"), "n"))
 
 
-def duplicate_event_ids(history: DataFrame) -> DataFrame:
+def duplicate_event_ids(history: DataFrame, key: str = "event_id") -> DataFrame:
     """Event ids stored more than once, with their rows and distinct full rows.
 
-    Identical rows are collapsed first (null equals null, NaN equals NaN), so the
-    second aggregation sees one row per distinct copy.
+    First the repeated ids are found from the id column alone (a narrow shuffle after
+    map-side counting). Only rows carrying those ids are then grouped by every column
+    (null equals null, NaN equals NaN) to count distinct copies, so the wide shuffle
+    covers the repeated rows, not the whole history.
     """
-    copies = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return (copies.groupBy("event_id")
-            .agg(F.sum("copies").cast("bigint").alias("n"), F.count(F.lit(1)).alias("distinct_rows"))
-            .filter(F.col("n") > 1))
+    repeated = (history.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") > 1))
+    copies = (history.join(repeated.select(key), key, "left_semi")
+              .groupBy(*history.columns).agg(F.count(F.lit(1)).alias("copies"))
+              .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows")))
+    return repeated.join(copies, key).select(key, F.col("n").cast("bigint").alias("n"), "distinct_rows")
 
 
 def snapshot_diff(a: DataFrame, b: DataFrame, places: int = 6) -> DataFrame:

@@ -57,8 +57,7 @@ def shipment_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipment_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per order date, valid order messages and how many found a shipment in time."""
-    orders = valid_events(spark, folder, keep=("partition", "offset"))
-    return fulfillment.shipment_match_rate(orders, shipments(spark, folder))
+    return fulfillment.shipment_match_rate(valid_events(spark, folder), shipments(spark, folder))
 
 
 def minute_order_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from orderlake.sinks.tables import write_messages_as_is
 
@@ -30,13 +30,21 @@ def broker_time_span(topics: dict[str, DataFrame]) -> tuple[int, int]:
 def replay_in_slices(topics: dict[str, DataFrame], log_root: str, slices: int,
                      after_slice: Callable[[int], None]) -> None:
     """Append each topic's rows to ``<log_root>/<topic>`` one broker-time slice at a time,
-    calling ``after_slice(k)`` once slice ``k`` of every topic is published."""
+    calling ``after_slice(k)`` once slice ``k`` of every topic is published.
+
+    Each topic is read once and staged partitioned by slice number; publishing a slice
+    then reads only that slice's partition.
+    """
     lo, hi = broker_time_span(topics)
     width = max(1, (hi - lo) // slices + 1)
+    staged = {}
+    for name, df in topics.items():
+        path = os.path.join(log_root, "_staged", name)
+        slice_no = F.floor((F.unix_micros("timestamp") - F.lit(lo)) / F.lit(width)).cast("int")
+        df.withColumn("slice", slice_no).write.mode("overwrite").partitionBy("slice").parquet(path)
+        schema = T.StructType([*df.schema.fields, T.StructField("slice", T.IntegerType())])
+        staged[name] = df.sparkSession.read.schema(schema).parquet(path)
     for k in range(slices):
-        start, end = lo + k * width, lo + (k + 1) * width
-        for name, df in topics.items():
-            micros = F.unix_micros("timestamp")
-            part = df.filter((micros >= F.lit(start)) & (micros < F.lit(end)))
-            write_messages_as_is(part, os.path.join(log_root, name))
+        for name, df in staged.items():
+            write_messages_as_is(df.filter(F.col("slice") == k), os.path.join(log_root, name))
         after_slice(k)
