@@ -86,10 +86,9 @@ def quality_by_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All five marts; the four order marts roll up from one finest-grain aggregate, whose
-    shuffle Spark reuses across them within one plan."""
-    orders = history(spark, folder)
-    return marts.build_marts(orders, fulfillment_history(spark, folder), cube=marts.order_cube(orders))
+    """All five marts, each aggregated directly: the key tests need only key columns, so
+    each branch reads two or three columns and shuffles once."""
+    return marts.build_marts(history(spark, folder), fulfillment_history(spark, folder))
 
 
 def mart_null_keys(spark: SparkSession, folder: str) -> DataFrame:
