@@ -23,6 +23,16 @@ def body_text(value: Column) -> Column:
     return F.substring(value, HEADER_LENGTH + 1, 2_147_483_647).cast("string")
 
 
+def body_bytes(value: Column) -> Column:
+    """The raw bytes after the header."""
+    return F.substring(value, HEADER_LENGTH + 1, 2_147_483_647)
+
+
+def frame_bytes(body: Column, schema_id: int) -> Column:
+    """Header plus a binary body."""
+    return F.concat(F.lit(bytearray(header_bytes(schema_id))), body)
+
+
 def frame(body: Column, schema_id: int) -> Column:
     """Header plus the UTF-8 bytes of ``body``."""
     return F.concat(F.lit(bytearray(header_bytes(schema_id))), F.encode(body, "UTF-8"))

@@ -11,10 +11,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from orderlake.functions.framing import body_text, has_header
+from orderlake.functions.framing import body_bytes, body_text, has_header
 from orderlake.functions.times import iso_instant
-from orderlake.schemas import (ORDER_EVENT_COLUMNS, ORDER_EVENT_SCHEMA, ORDER_SCHEMA_ID,
-                               SHIPMENT_EVENT_SCHEMA, SHIPMENT_SCHEMA_ID)
+from orderlake.schemas import (ORDER_EVENT_AVRO, ORDER_EVENT_COLUMNS, ORDER_EVENT_SCHEMA, ORDER_SCHEMA_ID,
+                               SHIPMENT_EVENT_AVRO, SHIPMENT_EVENT_SCHEMA, SHIPMENT_SCHEMA_ID)
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
@@ -24,6 +24,18 @@ def all_present(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, [c.isNotNull() for c in columns])
 
 
+def decode_body(framed: DataFrame, schema, fmt: str = "json", avro_schema: str | None = None) -> Column:
+    """The body as a struct: JSON text, or Avro binary (needs the spark-avro package).
+
+    Both decoders are permissive: a body that does not parse gives a null struct or
+    null fields instead of failing the query.
+    """
+    if fmt == "avro":
+        from pyspark.sql.avro.functions import from_avro
+        return F.when(F.col("header_ok"), from_avro(body_bytes(F.col("value")), avro_schema, {"mode": "PERMISSIVE"}))
+    return F.from_json(F.col("body"), schema, _JSON_OPTIONS)
+
+
 def split_frame(messages: DataFrame, schema_id: int) -> DataFrame:
     """Message columns plus ``header_ok`` and the UTF-8 ``body`` behind a matching header.
 
@@ -38,7 +50,8 @@ def split_frame(messages: DataFrame, schema_id: int) -> DataFrame:
     )
 
 
-def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> DataFrame:
+def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: str = "json",
+                  avro_schema: str = ORDER_EVENT_AVRO) -> DataFrame:
     """Order messages with the 16 event fields flattened and ``well_formed`` set.
 
     ``well_formed`` requires the header, a JSON object body and every field present
@@ -46,8 +59,7 @@ def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> Data
     (NaN included), the rest text.
     """
     framed = split_frame(messages, schema_id)
-    record = F.from_json(F.col("body"), ORDER_EVENT_SCHEMA, _JSON_OPTIONS)
-    decoded = framed.withColumn("record", record)
+    decoded = framed.withColumn("record", decode_body(framed, ORDER_EVENT_SCHEMA, fmt, avro_schema))
     fields = [F.col("record").getField(name).alias(name) for name in ORDER_EVENT_COLUMNS]
     well_formed = F.col("header_ok") & F.coalesce(
         all_present([F.col("record").getField(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
@@ -58,7 +70,8 @@ def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> Data
 SHIPMENT_CAUSES = ("bad_header", "bad_body", "bad_time", "valid")
 
 
-def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID) -> DataFrame:
+def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, fmt: str = "json",
+                     avro_schema: str = SHIPMENT_EVENT_AVRO) -> DataFrame:
     """Shipment messages with their fields, ``shipped_ts`` and the ``cause`` that keeps or drops them.
 
     ``cause`` is the first that applies: ``bad_header``, ``bad_body`` (no JSON object
@@ -66,8 +79,7 @@ def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID) -
     8601 date-time), else ``valid``.
     """
     framed = split_frame(messages, schema_id)
-    record = F.from_json(F.col("body"), SHIPMENT_EVENT_SCHEMA, _JSON_OPTIONS)
-    decoded = framed.withColumn("record", record).select(
+    decoded = framed.withColumn("record", decode_body(framed, SHIPMENT_EVENT_SCHEMA, fmt, avro_schema)).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "header_ok",
         *[F.col("record").getField(f.name).alias(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields],
     )

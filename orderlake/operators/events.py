@@ -11,11 +11,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from orderlake.functions.framing import frame
+from orderlake.functions.framing import frame, frame_bytes
 from orderlake.functions.text import as_calendar_date, as_int, as_long, as_money, present, trimmed
 from orderlake.functions.times import utc_date
-from orderlake.schemas import (MONEY_COLUMNS, ORDER_EVENT_COLUMNS, ORDER_SCHEMA_ID, SALES_COLUMNS,
-                               SHIPMENT_SCHEMA_ID)
+from orderlake.schemas import (MONEY_COLUMNS, ORDER_EVENT_AVRO, ORDER_EVENT_COLUMNS, ORDER_SCHEMA_ID,
+                               SALES_COLUMNS, SHIPMENT_SCHEMA_ID)
 
 TEXT_FIELDS = ("region", "country", "item_type", "sales_channel", "order_priority")
 
@@ -83,20 +83,31 @@ def iso_text(ts: Column) -> Column:
 
 def order_event_body(events: DataFrame) -> Column:
     """JSON of the 16 event fields; dates as ISO text, ``event_time`` as ISO 8601."""
-    values = {
+    values = json_ready_fields()
+    return F.to_json(F.struct(*[values.get(n, F.col(n)).alias(n) for n in ORDER_EVENT_COLUMNS]))
+
+
+def encode_order_messages(events: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: str = "json",
+                          avro_schema: str = ORDER_EVENT_AVRO) -> DataFrame:
+    """Keyed, framed order messages: key is the order id as UTF-8, value header plus a
+    JSON body, or an Avro body with ``fmt="avro"`` (needs the spark-avro package)."""
+    if fmt == "avro":
+        from pyspark.sql.avro.functions import to_avro
+        values = json_ready_fields()
+        body = frame_bytes(to_avro(F.struct(*[values.get(n, F.col(n)).alias(n) for n in ORDER_EVENT_COLUMNS]),
+                               avro_schema), schema_id)
+    else:
+        body = frame(order_event_body(events), schema_id)
+    return events.select(F.encode(F.col("order_id").cast("string"), "UTF-8").alias("key"), body.alias("value"))
+
+
+def json_ready_fields() -> dict[str, Column]:
+    """Event fields that travel as text: the event time and the two business dates."""
+    return {
         "event_time": iso_text(F.col("event_ts")),
         "order_date": F.date_format("order_date", "yyyy-MM-dd"),
         "ship_date": F.date_format("ship_date", "yyyy-MM-dd"),
     }
-    return F.to_json(F.struct(*[values.get(n, F.col(n)).alias(n) for n in ORDER_EVENT_COLUMNS]))
-
-
-def encode_order_messages(events: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> DataFrame:
-    """Keyed, framed order messages: key is the order id as UTF-8, value header plus JSON."""
-    return events.select(
-        F.encode(F.col("order_id").cast("string"), "UTF-8").alias("key"),
-        frame(order_event_body(events), schema_id).alias("value"),
-    )
 
 
 def shipment_events(orders: DataFrame, shipped_at: Column, event_id: Column | None = None) -> DataFrame:

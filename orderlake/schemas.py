@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import types as T
 
 # Wire framing: one magic byte 0x00, then the schema id as 4 big-endian bytes.
@@ -100,6 +102,16 @@ SALES_CSV_HEADERS = [
     "Total Cost", "Total Profit",
 ]
 
+def avro_record_schema(name: str, fields: list[tuple[str, T.DataType]]) -> str:
+    """Avro schema JSON for a flat record whose fields are all required."""
+    kinds = {T.StringType: "string", T.LongType: "long", T.IntegerType: "int", T.DoubleType: "double"}
+    return json.dumps({"type": "record", "name": name,
+                       "fields": [{"name": n, "type": kinds[type(t)]} for n, t in fields]})
+
+
+ORDER_EVENT_AVRO = avro_record_schema("OrderEvent", ORDER_EVENT_FIELDS)
+SHIPMENT_EVENT_AVRO = avro_record_schema("OrderShippedEvent", SHIPMENT_EVENT_FIELDS)
+
 LIVE_METRIC_KEYS = ["window_start", "region", "sales_channel"]
 MONEY = T.DecimalType(18, 2)
 LIVE_REVENUE = T.DecimalType(15, 2)

@@ -100,3 +100,16 @@ def test_iso_instant(spark, value, ok):
     from orderlake.functions.times import iso_instant
     got = spark.createDataFrame([(value,)], "s string").select(iso_instant(F.col("s"))).first()[0]
     assert (got is not None) == ok
+
+
+def test_avro_bodies_round_trip_when_the_package_is_present(spark):
+    from pyspark.sql.avro.functions import to_avro
+    try:
+        spark.range(1).select(to_avro(spark.range(1)["id"])).collect()
+    except Exception:
+        pytest.skip("spark-avro is not on the classpath")
+    events_df = events.normalize_orders(_sales(spark, [{}]), dt.datetime(2024, 5, 10, tzinfo=UTC))
+    encoded = events.encode_order_messages(events_df, fmt="avro").selectExpr(
+        "key", "value", "'orders' as topic", "0 as partition", "0L as offset", "current_timestamp() as timestamp")
+    decoded = validation.classify_orders(decode.decode_orders(encoded, fmt="avro"))
+    assert decoded.filter("dlq_reason is null").count() == 1
