@@ -47,6 +47,13 @@ def contract_violations(raw: DataFrame) -> DataFrame:
             .filter(F.size("violations") > 0))
 
 
+def enforce_contract(raw: DataFrame) -> DataFrame:
+    """Every sales row with ``violations``: the columns it breaks, empty when it is accepted."""
+    typed = raw.select("*", *[_typed(n, trimmed(F.col(n))).alias(f"_typed_{n}") for n in SALES_COLUMNS])
+    flags = F.array_compact(F.array(*[F.when(F.col(f"_typed_{n}").isNull(), F.lit(n)) for n in SALES_COLUMNS]))
+    return typed.select(*raw.columns, flags.alias("violations"))
+
+
 def _violations() -> Column:
     return F.array_compact(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in SALES_COLUMNS]))
 

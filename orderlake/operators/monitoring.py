@@ -39,16 +39,34 @@ def consumer_lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
                  F.count_if(F.col("lag") > 0).alias("partitions_behind")))
 
 
+def previous_value(df: DataFrame, keys: list[str], order: str, value: str, chunk: int = 4096) -> DataFrame:
+    """Add ``previous``: ``value`` of the row before, by ``order``, within ``keys``; null for the first.
+
+    A plain window would put every row of one key into one task. Here rows are cut
+    into chunks of ``chunk`` consecutive ``order`` values: the window runs inside a
+    chunk, and a chunk's first row takes the last value of the nearest earlier chunk,
+    found on the per-chunk table, which is ``chunk`` times smaller.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    with_prev = chunked.withColumn("previous", F.lag(value).over(inside))
+    lasts = chunked.groupBy(*keys, "_chunk").agg(F.max_by(value, order).alias("_last"))
+    carry = lasts.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")))
+    return (with_prev.join(carry.select(*keys, "_chunk", "_carry"), [*keys, "_chunk"])
+            .withColumn("previous", F.coalesce(F.col("previous"), F.col("_carry")))
+            .drop("_chunk", "_carry"))
+
+
 def batch_progress(positions: DataFrame) -> DataFrame:
     """Messages each query read per committed micro-batch.
 
     Per partition, a batch read its ``next_offset`` minus that of the partition's
     previous committed batch (0 before the first); summed over the batch's partitions.
     """
-    committed = positions.filter(F.col("committed_at").isNotNull())
-    previous = Window.partitionBy("group_id", "topic", "partition").orderBy("batch_id")
-    steps = committed.withColumn(
-        "rows_read", F.col("next_offset") - F.coalesce(F.lag("next_offset").over(previous), F.lit(0)))
+    committed = positions.filter(F.col("committed_at").isNotNull()).dropDuplicates(
+        ["group_id", "topic", "partition", "batch_id"])
+    steps = previous_value(committed, ["group_id", "topic", "partition"], "batch_id", "next_offset").withColumn(
+        "rows_read", F.col("next_offset") - F.coalesce(F.col("previous"), F.lit(0)))
     return (steps.groupBy("group_id", "topic", "batch_id")
             .agg(F.sum("rows_read").cast("bigint").alias("rows_read"),
                  F.max("committed_at").alias("committed_at"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.schemas import MESSAGE_SCHEMA
+from orderlake.schemas import MESSAGE_SCHEMA, ORDERS_TOPIC, SHIPMENTS_TOPIC
 from orderlake.session import use_utc
 
 
@@ -54,3 +54,15 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.format(fmt).load(source)
+
+
+def read_order_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """The order topic as a stream, from its earliest offset."""
+    return read_topic_stream(spark, source, ORDERS_TOPIC, fmt, options)
+
+
+def read_shipment_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                         options: dict[str, str] | None = None) -> DataFrame:
+    """The shipment topic as a stream, from its earliest offset."""
+    return read_topic_stream(spark, source, SHIPMENTS_TOPIC, fmt, options)

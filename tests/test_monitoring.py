@@ -51,3 +51,20 @@ def test_batch_progress(spark):
     ]
     got = sorted(tuple(r) for r in monitoring.batch_progress(spark.createDataFrame(positions, POSITIONS)).collect())
     assert got == [("g", "orders", 0, 8, t, 2), ("g", "orders", 2, 7, t + dt.timedelta(seconds=5), 2)]
+
+
+def test_previous_value_across_chunks(spark):
+    from orderlake.operators.monitoring import previous_value
+    rng = random.Random(3)
+    rows = []
+    for key in ("a", "b"):
+        for order in sorted(rng.sample(range(200), 60)):
+            rows.append((key, order, rng.randint(0, 1000)))
+    df = spark.createDataFrame(rows, "k string, o bigint, v bigint")
+    got = {(r["k"], r["o"]): r["previous"] for r in previous_value(df, ["k"], "o", "v", chunk=7).collect()}
+    want = {}
+    for key in ("a", "b"):
+        ordered = [r for r in rows if r[0] == key]
+        for i, r in enumerate(ordered):
+            want[(key, r[1])] = ordered[i - 1][2] if i else None
+    assert got == want

@@ -113,3 +113,10 @@ def test_avro_bodies_round_trip_when_the_package_is_present(spark):
         "key", "value", "'orders' as topic", "0 as partition", "0L as offset", "current_timestamp() as timestamp")
     decoded = validation.classify_orders(decode.decode_orders(encoded, fmt="avro"))
     assert decoded.filter("dlq_reason is null").count() == 1
+
+
+def test_enforce_contract_tags_every_row(spark):
+    df = _sales(spark, [c for c, _ in CASES])
+    tagged = events.enforce_contract(df)
+    assert tagged.count() == len(CASES)
+    assert sorted(tuple(r["violations"]) for r in tagged.collect()) == sorted(tuple(v) for _, v in CASES)
