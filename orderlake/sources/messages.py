@@ -38,8 +38,9 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None
     """Subscribe to a topic from its earliest offset.
 
     With ``fmt="kafka"`` ``source`` is the bootstrap server list; offsets that no
-    longer exist are skipped rather than failing the query. With ``fmt="parquet"``
-    ``source`` is a message-log folder.
+    longer exist are skipped rather than failing the query, and ``minPartitions`` in
+    ``options`` splits large topic partitions over more tasks than the topic has
+    partitions. With ``fmt="parquet"`` ``source`` is a message-log folder.
     """
     use_utc(spark)
     if fmt == "kafka":
