@@ -20,11 +20,9 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from orderlake.session import build_session
-    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
-    session = build_session("local[4]", "orderlake-tests", {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": checkpoints,
-    })
+    session = build_session("local[4]", "orderlake-tests", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
