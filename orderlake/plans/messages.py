@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.operators import decode, fulfillment, metrics, monitoring, validation
+from orderlake.operators import decode, fulfillment, marts, metrics, monitoring, validation
 from orderlake.schemas import ORDERS_TOPIC, SHIPMENTS_TOPIC
 from orderlake.sources.messages import read_topic
 from orderlake.sources.tables import read_table, table_path
@@ -35,6 +35,12 @@ def classified_orders(spark: SparkSession, folder: str) -> DataFrame:
     return validation.classified_view(classified(spark, folder))
 
 
+def topic_regional_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily regional sales straight from the order topic: decode, validate, keep the valid
+    events and aggregate them as the regional sales mart does over stored history."""
+    return marts.regional_sales(valid_events(spark, folder))
+
+
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Order messages per outcome: valid, or rejected for each reason."""
     return validation.rejection_summary(classified(spark, folder))

@@ -495,3 +495,6 @@ SELECT 'bronze_orders' AS sink, CAST((SELECT count(*) FROM valid) AS BIGINT) AS
 UNION ALL SELECT 'dead_letters', CAST((SELECT count(*) FROM classified WHERE dlq_reason IS NOT NULL) AS BIGINT)
 UNION ALL SELECT 'live_metrics', CAST((SELECT count(*) FROM ({INGEST_LIVE_METRICS_SQL}) l) AS BIGINT)
 UNION ALL SELECT 'bronze_fulfillment', CAST((SELECT count(*) FROM matches) AS BIGINT)"""
+
+TOPIC_REGIONAL_SALES_SQL = (f"WITH {_CLASSIFIED}\n"
+                            + REGIONAL_SALES_SQL.replace("FROM order_history", "FROM valid"))

@@ -9,6 +9,7 @@ from tests.support import diff, duck, duck_rows, spark_rows
 
 PAIRS = [
     (messages.classified_orders, sql.CLASSIFIED_ORDERS_SQL),
+    (messages.topic_regional_sales, sql.TOPIC_REGIONAL_SALES_SQL),
     (messages.rejection_summary, sql.REJECTION_SUMMARY_SQL),
     (messages.valid_shipments, sql.VALID_SHIPMENTS_SQL),
     (messages.shipment_drop_summary, sql.SHIPMENT_DROP_SUMMARY_SQL),
