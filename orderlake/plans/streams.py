@@ -59,7 +59,8 @@ def _bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*BRONZE_ORDER_COLUMNS)
 
 
-def _dead_letters(spark: SparkSession, path: str) -> DataFrame:
+def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
+    """Dead letters stored as keyed JSON messages, with the JSON fields as columns."""
     stored = spark.read.parquet(path)
     return stored.select("key", F.from_json("value", DEAD_LETTER_SCHEMA).alias("v")).select("key", "v.*")
 
@@ -83,7 +84,7 @@ def ingest_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
     q = sq.start_dead_letters(run.stream("orders"), run.path("dead_letters"), run.checkpoint("dead_letters"))
     sq.await_all([q])
-    return _dead_letters(spark, run.path("dead_letters"))
+    return read_dead_letters(spark, run.path("dead_letters"))
 
 
 def ingest_live_metrics(spark: SparkSession, folder: str) -> DataFrame:

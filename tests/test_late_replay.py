@@ -81,3 +81,9 @@ def test_drops_follow_the_watermark_model(spark, tmp_path):
     assert got == expected
     totals = result.agg(F.sum("all_orders"), F.sum("streamed_orders"), F.sum("dropped_orders")).first()
     assert totals[0] == len(valid) and totals[1] + totals[2] == totals[0]
+
+
+def test_one_slice_keeps_every_match(spark):
+    from orderlake.plans.streams import fulfillment_late_matches
+    result = fulfillment_late_matches(spark, data_dir("sf0.001"), slices=1).collect()
+    assert result and all(r["lost_matches"] == 0 and r["stream_matches"] == r["batch_matches"] for r in result)

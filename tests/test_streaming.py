@@ -109,3 +109,39 @@ def _restart(run):
         sq.start_fulfillment(run.stream("orders"), run.stream("order_shipped"),
                              run.path("bronze_fulfillment"), run.checkpoint("fulfillment")),
     ]
+
+
+def test_running_rejection_counts_never_fall(spark, tmp_path):
+    from tests.messages import DROP
+    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    table = VersionedTable(str(tmp_path / "counts"), ["dlq_reason"])
+    batches = [
+        [framed(order_body(event_id="a")), b""],
+        [framed(order_body(event_id="b", units_sold=-1)), framed(order_body(event_id="c", total_revenue=DROP))],
+        [framed(order_body(event_id="d"))],
+    ]
+    seen, offset = [], 0
+    for values in batches:
+        rows = [(b"k", v, "orders", 0, offset + i, BASE.replace(tzinfo=None)) for i, v in enumerate(values)]
+        offset += len(values)
+        write_messages_as_is(spark.createDataFrame(rows, MESSAGE_SCHEMA), log)
+        sq.await_all([sq.start_rejection_counts(read_topic_stream(spark, log), table, ckpt)])
+        seen.append({r["dlq_reason"]: r["messages"] for r in table.read_latest_version(spark).collect()})
+    assert seen[-1] == {None: 2, "malformed_bytes": 2, "negative_value:units_sold": 1}
+    for before, after in zip(seen, seen[1:]):
+        assert all(after.get(k, 0) >= v for k, v in before.items())
+
+
+def test_dead_letters_round_trip_through_the_sink(spark, tmp_path):
+    import base64
+    from orderlake.plans.streams import read_dead_letters
+    log, out, ckpt = str(tmp_path / "log"), str(tmp_path / "dlq"), str(tmp_path / "ckpt")
+    values = [framed(order_body(unit_price=-1.0)), b"\x00\x00\x00\x00\x03{}", framed(order_body())]
+    rows = [(None if i == 1 else b"42", v, "orders", 3, 100 + i, BASE.replace(tzinfo=None)) for i, v in enumerate(values)]
+    write_messages_as_is(spark.createDataFrame(rows, MESSAGE_SCHEMA), log)
+    sq.await_all([sq.start_dead_letters(read_topic_stream(spark, log), out, ckpt)])
+    letters = sorted(read_dead_letters(spark, out).collect(), key=lambda r: r["source_offset"])
+    assert [(r["key"], r["dlq_reason"], r["source_partition"], r["source_offset"]) for r in letters] == [
+        ("42", "negative_value:unit_price", 3, 100), (None, "malformed_bytes", 3, 101)]
+    assert [base64.b64decode(r["raw_value_base64"]) for r in letters] == values[:2]
+    assert all(r["source_topic"] == "orders" and r["failed_at"] for r in letters)
