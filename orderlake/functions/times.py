@@ -21,11 +21,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
 
 
-def minute_start(ts: Column) -> Column:
-    """Start of the one-minute tumbling window holding ``ts``."""
-    return F.window(ts, "1 minute").start
-
-
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole epoch seconds of ``end`` minus those of ``start``, each truncated first."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -130,9 +130,9 @@ def backfill(sales: DataFrame, bronze: str, rejects: str, event_time: dt.datetim
     classified = validation.classify_orders(typed.withColumn("well_formed", F.lit(True)))
     valid = classified.filter(F.col("dlq_reason").isNull()).select(*BRONZE_ORDER_COLUMNS)
     sinks.append_bronze_orders(valid, bronze)
-    refused = events.contract_violations(sales).select(
-        F.concat(F.lit("contract_violation:"), F.concat_ws(",", "violations")).alias("reason"),
-        F.to_json(F.struct(F.col("order_id"))).alias("record"))
+    refused = (events.enforce_contract(sales).filter(F.size("violations") > 0)
+               .select(F.concat(F.lit("contract_violation:"), F.concat_ws(",", "violations")).alias("reason"),
+                       F.to_json(F.struct(*SALES_COLUMNS)).alias("record")))
     rejected = validation.rejected_orders(classified).select(
         F.col("dlq_reason").alias("reason"), F.to_json(F.struct(*BRONZE_ORDER_COLUMNS)).alias("record"))
     refused.unionByName(rejected).write.mode("append").parquet(rejects)
