@@ -72,7 +72,7 @@ def latest_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def freshness_check(spark: SparkSession, folder: str, now: dt.datetime = REFRESH_TIME) -> DataFrame:
     """Fails when the newest partition is empty or its newest event is over six hours old."""
-    return quality.check_freshness(newest_rows(history(spark, folder)), now)
+    return quality.check_freshness(newest_rows(history(spark, folder), allow_empty=True), now)
 
 
 def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ class GateFailed(RuntimeError):
 
 def gate_report(orders: DataFrame, now: dt.datetime) -> DataFrame:
     """Freshness, then the 13 quality checks, over the newest stored partition."""
-    newest = latest_partition(orders)
+    newest = latest_partition(orders, allow_empty=True)
     return quality.check_freshness(newest, now).unionByName(quality.quality_report(newest))
 
 

@@ -47,13 +47,16 @@ def read_serving_table(spark: SparkSession, target: str, name: str, fmt: str = "
     return spark.read.format(fmt).options(**(options or {})).load(os.path.join(target, name))
 
 
-def latest_partition(df: DataFrame, column: str = "event_date") -> DataFrame:
+def latest_partition(df: DataFrame, column: str = "event_date", allow_empty: bool = False) -> DataFrame:
     """Rows of the newest value of ``column``.
 
     Only the newest value reaches the driver; it is applied as a literal filter so a
-    partitioned table reads only that partition. An empty table is an error.
+    partitioned table reads only that partition. An empty table is an error, unless
+    ``allow_empty``, which returns no rows (so a gate can report the failure).
     """
     newest = df.agg(F.max(column).alias("newest")).first()["newest"]
     if newest is None:
+        if allow_empty:
+            return df.filter(F.lit(False))
         raise ValueError(f"no rows: cannot pick the newest {column}")
     return df.filter(F.col(column) == F.lit(newest))

@@ -97,3 +97,15 @@ def test_refresh_publishes_identical_marts_twice(spark, tmp_path):
         b = spark.read.parquet(str(tmp_path / "two" / name))
         assert a.schema == spec.schema
         assert quality.snapshot_diff(a, b).count() == 0
+
+
+def test_empty_history_fails_the_gate_without_building(spark, tmp_path):
+    empty = spark.createDataFrame([], HISTORY)
+    fulfillment = spark.createDataFrame([], "event_date date, region string, sales_channel string, "
+                                            "fulfillment_seconds bigint")
+    target = tmp_path / "marts"
+    report = {(r["check"], r["column"]): r for r in refresh(
+        spark, empty, fulfillment, str(target), dt.datetime(2024, 5, 10, tzinfo=UTC), str(tmp_path / "s")).collect()}
+    assert report[("freshness", "event_ts")]["unexpected_count"] == 1
+    assert report[("row_count", "*")]["success"] is False
+    assert len(report) == 14 and not target.exists()
