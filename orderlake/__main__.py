@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--format", default="parquet")
     ingest.add_argument("--bounded", action="store_true")
     ingest.add_argument("--trigger", default="10 seconds")
+    ingest.add_argument("--state-partitions", type=int, default=None)
     refresh = sub.add_parser("refresh")
     export = sub.add_parser("export")
     replicate = sub.add_parser("replicate")
@@ -78,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         live = VersionedTable(os.path.join(args.root, "live_metrics"), LIVE_METRIC_KEYS)
         trigger = sq.BOUNDED if args.bounded else {"processingTime": args.trigger}
         running = sq.start_ingest_job(orders, ships, args.root, live, os.path.join(args.root, "checkpoints"),
-                                      trigger=trigger)
+                                      trigger=trigger, partitions=args.state_partitions)
         (sq.await_all if args.bounded else sq.await_any_failure)(running)
     elif args.job == "refresh":
         report = jobs.refresh(spark, read_bronze_orders(spark, args.history),

@@ -45,6 +45,11 @@ class IngestRun:
         write_messages_as_is(read_topic(self.spark, table_path(folder, table)), log)
         return log
 
+    @property
+    def partitions(self) -> int:
+        """State partitions for this run's stateful queries: one per core of the cluster."""
+        return self.spark.sparkContext.defaultParallelism
+
     def stream(self, topic: str) -> DataFrame:
         return read_topic_stream(self.spark, self.path("topics", topic))
 
@@ -92,7 +97,7 @@ def ingest_live_metrics(spark: SparkSession, folder: str) -> DataFrame:
     run = IngestRun(spark, "live-metrics")
     run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
     table = run.live_table(folder)
-    q = sq.start_live_metrics(run.stream("orders"), table, run.checkpoint("live_metrics"))
+    q = sq.start_live_metrics(run.stream("orders"), table, run.checkpoint("live_metrics"), partitions=run.partitions)
     sq.await_all([q])
     return table.read(spark).select(*LIVE_COLUMNS)
 
@@ -103,7 +108,7 @@ def ingest_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
     run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
     run.publish(folder, message_plans.SHIPMENT_MESSAGES, "order_shipped")
     q = sq.start_fulfillment(run.stream("orders"), run.stream("order_shipped"),
-                             run.path("bronze_fulfillment"), run.checkpoint("fulfillment"))
+                             run.path("bronze_fulfillment"), run.checkpoint("fulfillment"), partitions=run.partitions)
     sq.await_all([q])
     return _fulfillment(spark, run.path("bronze_fulfillment"))
 
@@ -111,7 +116,7 @@ def ingest_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
 def start_ingest(run: IngestRun, folder: str) -> list:
     """Start the four ingest queries, each on its own checkpoint."""
     return sq.start_ingest_job(run.stream("orders"), run.stream("order_shipped"), run.root,
-                               run.live_table(folder), run.path("checkpoints"))
+                               run.live_table(folder), run.path("checkpoints"), partitions=run.partitions)
 
 
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +140,8 @@ def stream_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = IngestRun(spark, "rejection-counts")
     run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
     table = VersionedTable(run.path("rejection_counts"), ["dlq_reason"])
-    q = sq.start_rejection_counts(run.stream("orders"), table, run.checkpoint("rejection_counts"))
+    q = sq.start_rejection_counts(run.stream("orders"), table, run.checkpoint("rejection_counts"),
+                                  partitions=run.partitions)
     sq.await_all([q])
     return table.read_latest_version(spark).select("dlq_reason", "messages")
 
@@ -156,7 +162,8 @@ def live_metrics_late_drops(spark: SparkSession, folder: str, slices: int = REPL
     topics = {"orders": read_topic(spark, table_path(folder, message_plans.ORDER_MESSAGES))}
 
     def run_slice(_: int) -> None:
-        sq.await_all([sq.start_live_metrics(run.stream("orders"), table, run.checkpoint("live_metrics"))])
+        sq.await_all([sq.start_live_metrics(run.stream("orders"), table, run.checkpoint("live_metrics"),
+                                            partitions=run.partitions)])
 
     replay_in_slices(topics, run.path("topics"), slices, run_slice)
     stored = spark.read.parquet(table.path)
@@ -184,7 +191,8 @@ def fulfillment_late_matches(spark: SparkSession, folder: str, slices: int = REP
 
     def run_slice(_: int) -> None:
         sq.await_all([sq.start_fulfillment(run.stream("orders"), run.stream("order_shipped"),
-                                           run.path("bronze_fulfillment"), run.checkpoint("fulfillment"))])
+                                           run.path("bronze_fulfillment"), run.checkpoint("fulfillment"),
+                                           partitions=run.partitions)])
 
     replay_in_slices(topics, run.path("topics"), slices, run_slice)
     kept = (spark.read.parquet(run.path("bronze_fulfillment"))

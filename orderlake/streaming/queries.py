@@ -8,6 +8,8 @@ bounded run that processes what is available and stops, or
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +22,26 @@ METRICS_LATENESS = "1 minute"
 JOIN_LATENESS = "2 minutes"
 
 
+@contextmanager
+def state_partitions(stream: DataFrame, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A stateful query takes its partition count from ``spark.sql.shuffle.partitions``
+    when it starts, and its checkpoint keeps that count for good. Size it to the
+    cluster (a few times the executor cores), not to the default of 200.
+    """
+    if partitions is None:
+        yield
+        return
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def with_lateness(stream: DataFrame, column: str, delay: str) -> DataFrame:
     """Declare how late rows on ``column`` may arrive before state for them is dropped."""
     return stream.withWatermark(column, delay)
@@ -62,7 +84,7 @@ def start_dead_letters(messages: DataFrame, target: str, checkpoint: str,
 def start_live_metrics(messages: DataFrame, table: VersionedTable, checkpoint: str,
                        schema_id: int = ORDER_SCHEMA_ID, size: str = "1 minute",
                        lateness: str = METRICS_LATENESS, trigger: dict | None = None,
-                       name: str = "live_metrics") -> StreamingQuery:
+                       name: str = "live_metrics", partitions: int | None = None) -> StreamingQuery:
     """Per-minute counts and revenue, emitted for changed windows and upserted by key.
 
     Update mode emits each changed window's running totals, which replace the stored
@@ -72,16 +94,17 @@ def start_live_metrics(messages: DataFrame, table: VersionedTable, checkpoint: s
     """
     valid = validation.valid_orders(_classified(messages, schema_id))
     windows = metrics.live_metrics(with_lateness(valid, "event_ts", lateness), size)
-    return (windows.writeStream.queryName(name).outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
-            .trigger(**(trigger or BOUNDED)).start())
+    with state_partitions(messages, partitions):
+        return (windows.writeStream.queryName(name).outputMode("update")
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
+                .trigger(**(trigger or BOUNDED)).start())
 
 
 def start_fulfillment(orders: DataFrame, shipments: DataFrame, path: str, checkpoint: str,
                       order_schema_id: int = ORDER_SCHEMA_ID, shipment_schema_id: int = SHIPMENT_SCHEMA_ID,
                       lateness: str = JOIN_LATENESS, trigger: dict | None = None,
-                      name: str = "fulfillment") -> StreamingQuery:
+                      name: str = "fulfillment", partitions: int | None = None) -> StreamingQuery:
     """Join valid orders to shipments within two minutes and append each match's duration.
 
     Both inputs carry a watermark, so join state is bounded: an order waits for its
@@ -90,27 +113,29 @@ def start_fulfillment(orders: DataFrame, shipments: DataFrame, path: str, checkp
     valid = with_lateness(validation.valid_orders(_classified(orders, order_schema_id)), "event_ts", lateness)
     ships = with_lateness(decode.valid_shipments(shipments, shipment_schema_id), "shipped_ts", lateness)
     matched = fulfillment.fulfillment(fulfillment.match_shipments(valid, ships))
-    return (matched.writeStream.queryName(name).format("parquet").outputMode("append")
-            .partitionBy("event_date").option("path", path)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or BOUNDED)).start())
+    with state_partitions(orders, partitions):
+        return (matched.writeStream.queryName(name).format("parquet").outputMode("append")
+                .partitionBy("event_date").option("path", path)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or BOUNDED)).start())
 
 
 def start_rejection_counts(messages: DataFrame, table: VersionedTable, checkpoint: str,
                            schema_id: int = ORDER_SCHEMA_ID, trigger: dict | None = None,
-                           name: str = "rejection_counts") -> StreamingQuery:
+                           name: str = "rejection_counts", partitions: int | None = None) -> StreamingQuery:
     """Running counts per outcome; the whole table is emitted after every trigger."""
     counts = validation.rejection_summary(_classified(messages, schema_id))
-    return (counts.writeStream.queryName(name).outputMode("complete")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: table.write_version(batch, batch_id))
-            .trigger(**(trigger or BOUNDED)).start())
+    with state_partitions(messages, partitions):
+        return (counts.writeStream.queryName(name).outputMode("complete")
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, batch_id: table.write_version(batch, batch_id))
+                .trigger(**(trigger or BOUNDED)).start())
 
 
 def start_ingest_job(orders: DataFrame, shipments: DataFrame, root: str, live: VersionedTable,
                      checkpoint_root: str, dead_letter_format: str = "parquet",
                      dead_letter_options: dict[str, str] | None = None,
-                     trigger: dict | None = None) -> list[StreamingQuery]:
+                     trigger: dict | None = None, partitions: int | None = None) -> list[StreamingQuery]:
     """The ingest job: stored orders, dead letters, live metrics and fulfillment, as four
     independent queries, each resuming from its own checkpoint below ``checkpoint_root``."""
     def ckpt(name: str) -> str:
@@ -120,8 +145,9 @@ def start_ingest_job(orders: DataFrame, shipments: DataFrame, root: str, live: V
         start_bronze_orders(orders, f"{root}/bronze_orders", ckpt("bronze_orders"), trigger=trigger),
         start_dead_letters(orders, f"{root}/dead_letters", ckpt("dead_letters"), fmt=dead_letter_format,
                            options=dead_letter_options, trigger=trigger),
-        start_live_metrics(orders, live, ckpt("live_metrics"), trigger=trigger),
-        start_fulfillment(orders, shipments, f"{root}/bronze_fulfillment", ckpt("fulfillment"), trigger=trigger),
+        start_live_metrics(orders, live, ckpt("live_metrics"), trigger=trigger, partitions=partitions),
+        start_fulfillment(orders, shipments, f"{root}/bronze_fulfillment", ckpt("fulfillment"), trigger=trigger,
+                          partitions=partitions),
     ]
 
 
