@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from orderlake.functions.framing import body_bytes, body_text, has_header
 from orderlake.functions.times import iso_instant
@@ -19,6 +19,29 @@ from orderlake.schemas import (ORDER_EVENT_AVRO, ORDER_EVENT_COLUMNS, ORDER_EVEN
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
 
+_CHECKED_TYPES = (T.StringType, T.DoubleType)
+
+
+def _json_schema(schema: T.StructType) -> T.StructType:
+    """The wire schema with text and money fields read as variants, which keep their JSON
+    type; integer fields already accept only JSON integers."""
+    return T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, _CHECKED_TYPES)
+                                       else f.dataType) for f in schema.fields])
+
+
+def _field(record: Column, field: T.StructField, fmt: str) -> Column:
+    """A decoded field, null unless the JSON value has the field's type: text must be a
+    JSON string and money a JSON number (NaN and infinities included)."""
+    value = record.getField(field.name)
+    if fmt != "json" or not isinstance(field.dataType, _CHECKED_TYPES):
+        return value
+    kind = F.schema_of_variant(value)
+    if isinstance(field.dataType, T.StringType):
+        return F.when(kind == "STRING", value.cast("string"))
+    number = kind.isin("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
+    return F.when(number, value.cast("double"))
+
+
 def all_present(columns: list[Column]) -> Column:
     """True when none of ``columns`` is null."""
     return reduce(lambda a, b: a & b, [c.isNotNull() for c in columns])
@@ -33,7 +56,7 @@ def decode_body(framed: DataFrame, schema, fmt: str = "json", avro_schema: str |
     if fmt == "avro":
         from pyspark.sql.avro.functions import from_avro
         return F.when(F.col("header_ok"), from_avro(body_bytes(F.col("value")), avro_schema, {"mode": "PERMISSIVE"}))
-    return F.from_json(F.col("body"), schema, _JSON_OPTIONS)
+    return F.from_json(F.col("body"), _json_schema(schema), _JSON_OPTIONS)
 
 
 def split_frame(messages: DataFrame, schema_id: int) -> DataFrame:
@@ -56,15 +79,16 @@ def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: st
 
     ``well_formed`` requires the header, a JSON object body and every field present
     with its type: order_id a 64-bit and units_sold a 32-bit integer, money a number
-    (NaN included), the rest text.
+    (NaN included), the rest JSON strings (a number where text belongs is malformed).
     """
     framed = split_frame(messages, schema_id)
-    decoded = framed.withColumn("record", decode_body(framed, ORDER_EVENT_SCHEMA, fmt, avro_schema))
-    fields = [F.col("record").getField(name).alias(name) for name in ORDER_EVENT_COLUMNS]
+    decoded = framed.withColumn("record", decode_body(framed, ORDER_EVENT_SCHEMA, fmt, avro_schema)).select(
+        "key", "value", "topic", "partition", "offset", "timestamp", "header_ok",
+        *[_field(F.col("record"), f, fmt).alias(f.name) for f in ORDER_EVENT_SCHEMA.fields])
     well_formed = F.col("header_ok") & F.coalesce(
-        all_present([F.col("record").getField(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
+        all_present([F.col(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
     return decoded.select("key", "value", "topic", "partition", "offset", "timestamp",
-                          well_formed.alias("well_formed"), *fields)
+                          well_formed.alias("well_formed"), *ORDER_EVENT_COLUMNS)
 
 
 SHIPMENT_CAUSES = ("bad_header", "bad_body", "bad_time", "valid")
@@ -81,7 +105,7 @@ def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, f
     framed = split_frame(messages, schema_id)
     decoded = framed.withColumn("record", decode_body(framed, SHIPMENT_EVENT_SCHEMA, fmt, avro_schema)).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "header_ok",
-        *[F.col("record").getField(f.name).alias(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields],
+        *[_field(F.col("record"), f, fmt).alias(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields],
     )
     body_ok = F.coalesce(all_present([F.col(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields]), F.lit(False))
     shipped_ts = iso_instant(F.col("shipped_at"))

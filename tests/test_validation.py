@@ -37,6 +37,9 @@ CASES = [
     ("units past 32 bits", order_body(units_sold=3_000_000_000), "malformed_bytes"),
     ("order id as text", order_body(order_id="443368995"), "malformed_bytes"),
     ("null event id", order_body(event_id=None), "malformed_bytes"),
+    ("region as a number", order_body(region=5), "malformed_bytes"),
+    ("date as a number", order_body(order_date=20120727), "malformed_bytes"),
+    ("money as text NaN", order_body(unit_price="NaN"), "malformed_bytes"),
 ]
 
 
@@ -102,3 +105,21 @@ def test_rejection_summary_counts_every_message(spark):
     values = [framed(order_body())] * 3 + [b""] * 2
     got = {r["dlq_reason"]: r["messages"] for r in validation.rejection_summary(_classify(spark, values)).collect()}
     assert got == {None: 3, "malformed_bytes": 2}
+
+
+SHIP = {"event_id": "s1", "placed_event_id": "evt-1", "order_id": 1, "shipped_at": "2024-05-06T00:00:10Z"}
+
+
+@pytest.mark.parametrize("label,value,cause", [
+    ("valid", framed(SHIP, schema_id=8), "valid"),
+    ("order schema id", framed(SHIP, schema_id=7), "bad_header"),
+    ("short value", b"\x00\x00", "bad_header"),
+    ("truncated body", framed(SHIP, schema_id=8)[:-5], "bad_body"),
+    ("placed id as a number", framed({**SHIP, "placed_event_id": 17}, schema_id=8), "bad_body"),
+    ("order id as text", framed({**SHIP, "order_id": "1"}, schema_id=8), "bad_body"),
+    ("missing shipped_at", framed({k: v for k, v in SHIP.items() if k != "shipped_at"}, schema_id=8), "bad_body"),
+    ("shipped_at not a time", framed({**SHIP, "shipped_at": "not a time"}, schema_id=8), "bad_time"),
+], ids=lambda x: x if isinstance(x, str) else None)
+def test_shipment_causes(spark, label, value, cause):
+    got = decode.decode_shipments(messages_df(spark, [value], topic="order_shipped")).select("cause").first()[0]
+    assert got == cause
