@@ -19,27 +19,26 @@ from orderlake.schemas import (ORDER_EVENT_AVRO, ORDER_EVENT_COLUMNS, ORDER_EVEN
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
 
-_CHECKED_TYPES = (T.StringType, T.DoubleType)
-
-
-def _json_schema(schema: T.StructType) -> T.StructType:
-    """The wire schema with text and money fields read as variants, which keep their JSON
-    type; integer fields already accept only JSON integers."""
-    return T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, _CHECKED_TYPES)
-                                       else f.dataType) for f in schema.fields])
+def type_violation(schema: T.StructType) -> str:
+    """A pattern that finds, in a flat JSON object, a text field holding something other
+    than a string, or a money field holding a quoted value.
+
+    Spark's JSON reader already nulls integers given as text or fractions, and money
+    given as arbitrary text; it accepts two things the event contract forbids: any JSON
+    value in a text field (kept as its JSON text) and the strings "NaN" or "Infinity" in
+    a number field. Both show in the raw body as ``"field": <value>``; inside a string
+    value a quote is escaped, so a field name cannot be matched there.
+    """
+    text = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    money = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType))
+    # One alternation behind a shared opening quote, with possessive spacing, keeps the
+    # scan to a single attempt per quote in the body.
+    branches = [rf'(?:{text})"\s*+:\s*+[^"\s]'] + ([rf'(?:{money})"\s*+:\s*+"'] if money else [])
+    return '"(?:' + "|".join(branches) + ")"
 
 
-def _field(record: Column, field: T.StructField, fmt: str) -> Column:
-    """A decoded field, null unless the JSON value has the field's type: text must be a
-    JSON string and money a JSON number (NaN and infinities included)."""
-    value = record.getField(field.name)
-    if fmt != "json" or not isinstance(field.dataType, _CHECKED_TYPES):
-        return value
-    kind = F.schema_of_variant(value)
-    if isinstance(field.dataType, T.StringType):
-        return F.when(kind == "STRING", value.cast("string"))
-    number = kind.isin("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
-    return F.when(number, value.cast("double"))
+ORDER_TYPE_VIOLATION = type_violation(ORDER_EVENT_SCHEMA)
+SHIPMENT_TYPE_VIOLATION = type_violation(SHIPMENT_EVENT_SCHEMA)
 
 
 def all_present(columns: list[Column]) -> Column:
@@ -56,7 +55,7 @@ def decode_body(framed: DataFrame, schema, fmt: str = "json", avro_schema: str |
     if fmt == "avro":
         from pyspark.sql.avro.functions import from_avro
         return F.when(F.col("header_ok"), from_avro(body_bytes(F.col("value")), avro_schema, {"mode": "PERMISSIVE"}))
-    return F.from_json(F.col("body"), _json_schema(schema), _JSON_OPTIONS)
+    return F.from_json(F.col("body"), schema, _JSON_OPTIONS)
 
 
 def split_frame(messages: DataFrame, schema_id: int) -> DataFrame:
@@ -79,16 +78,17 @@ def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: st
 
     ``well_formed`` requires the header, a JSON object body and every field present
     with its type: order_id a 64-bit and units_sold a 32-bit integer, money a number
-    (NaN included), the rest JSON strings (a number where text belongs is malformed).
+    (NaN included, but not the string "NaN"), the rest JSON strings.
     """
     framed = split_frame(messages, schema_id)
-    decoded = framed.withColumn("record", decode_body(framed, ORDER_EVENT_SCHEMA, fmt, avro_schema)).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "header_ok",
-        *[_field(F.col("record"), f, fmt).alias(f.name) for f in ORDER_EVENT_SCHEMA.fields])
+    decoded = framed.withColumn("record", decode_body(framed, ORDER_EVENT_SCHEMA, fmt, avro_schema))
     well_formed = F.col("header_ok") & F.coalesce(
-        all_present([F.col(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
+        all_present([F.col("record").getField(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
+    if fmt == "json":
+        well_formed = well_formed & ~F.coalesce(F.col("body").rlike(ORDER_TYPE_VIOLATION), F.lit(True))
     return decoded.select("key", "value", "topic", "partition", "offset", "timestamp",
-                          well_formed.alias("well_formed"), *ORDER_EVENT_COLUMNS)
+                          well_formed.alias("well_formed"),
+                          *[F.col("record").getField(n).alias(n) for n in ORDER_EVENT_COLUMNS])
 
 
 SHIPMENT_CAUSES = ("bad_header", "bad_body", "bad_time", "valid")
@@ -104,10 +104,12 @@ def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, f
     """
     framed = split_frame(messages, schema_id)
     decoded = framed.withColumn("record", decode_body(framed, SHIPMENT_EVENT_SCHEMA, fmt, avro_schema)).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "header_ok",
-        *[_field(F.col("record"), f, fmt).alias(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields],
+        "key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body",
+        *[F.col("record").getField(f.name).alias(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields],
     )
     body_ok = F.coalesce(all_present([F.col(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields]), F.lit(False))
+    if fmt == "json":
+        body_ok = body_ok & ~F.coalesce(F.col("body").rlike(SHIPMENT_TYPE_VIOLATION), F.lit(True))
     shipped_ts = iso_instant(F.col("shipped_at"))
     cause = (F.when(~F.col("header_ok"), F.lit("bad_header"))
              .when(~body_ok, F.lit("bad_body"))
