@@ -58,6 +58,18 @@ def decode_body(framed: DataFrame, schema, fmt: str = "json", avro_schema: str |
     return F.from_json(F.col("body"), schema, _JSON_OPTIONS)
 
 
+def unpack(framed: DataFrame, record: Column, keep: list[str]) -> DataFrame:
+    """``keep`` plus the fields of the decoded ``record``, one row per message.
+
+    The fields come out of a generator (``inline_outer`` over a one-element array, which
+    keeps a null record as a row of nulls). Spark does not push filters on generated
+    columns below the generator, so a later filter on validation results runs after
+    the single decode instead of being rewritten into the scan with the decoder
+    inlined at every field it reads.
+    """
+    return framed.select(*keep, F.inline_outer(F.array(record)))
+
+
 def split_frame(messages: DataFrame, schema_id: int) -> DataFrame:
     """Message columns plus ``header_ok`` and the UTF-8 ``body`` behind a matching header.
 
@@ -81,14 +93,13 @@ def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: st
     (NaN included, but not the string "NaN"), the rest JSON strings.
     """
     framed = split_frame(messages, schema_id)
-    decoded = framed.withColumn("record", decode_body(framed, ORDER_EVENT_SCHEMA, fmt, avro_schema))
-    well_formed = F.col("header_ok") & F.coalesce(
-        all_present([F.col("record").getField(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
+    decoded = unpack(framed, decode_body(framed, ORDER_EVENT_SCHEMA, fmt, avro_schema),
+                     ["key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body"])
+    well_formed = F.col("header_ok") & F.coalesce(all_present([F.col(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
     if fmt == "json":
         well_formed = well_formed & ~F.coalesce(F.col("body").rlike(ORDER_TYPE_VIOLATION), F.lit(True))
     return decoded.select("key", "value", "topic", "partition", "offset", "timestamp",
-                          well_formed.alias("well_formed"),
-                          *[F.col("record").getField(n).alias(n) for n in ORDER_EVENT_COLUMNS])
+                          well_formed.alias("well_formed"), *ORDER_EVENT_COLUMNS)
 
 
 SHIPMENT_CAUSES = ("bad_header", "bad_body", "bad_time", "valid")
@@ -103,10 +114,8 @@ def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, f
     8601 date-time), else ``valid``.
     """
     framed = split_frame(messages, schema_id)
-    decoded = framed.withColumn("record", decode_body(framed, SHIPMENT_EVENT_SCHEMA, fmt, avro_schema)).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body",
-        *[F.col("record").getField(f.name).alias(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields],
-    )
+    decoded = unpack(framed, decode_body(framed, SHIPMENT_EVENT_SCHEMA, fmt, avro_schema),
+                     ["key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body"])
     body_ok = F.coalesce(all_present([F.col(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields]), F.lit(False))
     if fmt == "json":
         body_ok = body_ok & ~F.coalesce(F.col("body").rlike(SHIPMENT_TYPE_VIOLATION), F.lit(True))
