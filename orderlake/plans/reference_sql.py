@@ -498,3 +498,11 @@ UNION ALL SELECT 'bronze_fulfillment', CAST((SELECT count(*) FROM matches) AS BI
 
 TOPIC_REGIONAL_SALES_SQL = (f"WITH {_CLASSIFIED}\n"
                             + REGIONAL_SALES_SQL.replace("FROM order_history", "FROM valid"))
+
+_REGIONS = ("Asia", "Australia and Oceania", "Central America and the Caribbean", "Europe",
+            "Middle East and North Africa", "North America", "Sub-Saharan Africa")
+
+REVENUE_PIVOT_SQL = ("SELECT window_start AT TIME ZONE 'UTC' AS window_start, "
+                     + ", ".join(f"CAST(coalesce(sum(revenue) FILTER (WHERE region = '{r}'), 0) AS DECIMAL(25,2)) "
+                                 f"AS \"{r}\"" for r in _REGIONS)
+                     + f" FROM {_RECENT} r GROUP BY window_start ORDER BY window_start")

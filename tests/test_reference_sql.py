@@ -40,6 +40,7 @@ PAIRS = [
     (history.recent_windows, sql.RECENT_WINDOWS_SQL),
     (history.live_kpis, sql.LIVE_KPIS_SQL),
     (history.orders_by_channel, sql.ORDERS_BY_CHANNEL_SQL),
+    (history.revenue_pivot, sql.REVENUE_PIVOT_SQL),
     (history.mart_listing, sql.MART_LISTING_SQL),
     (history.revenue_by_region, sql.REVENUE_BY_REGION_SQL),
     (history.top_items_by_revenue, sql.TOP_ITEMS_BY_REVENUE_SQL),
