@@ -145,3 +145,20 @@ def test_dead_letters_round_trip_through_the_sink(spark, tmp_path):
         ("42", "negative_value:unit_price", 3, 100), (None, "malformed_bytes", 3, 101)]
     assert [base64.b64decode(r["raw_value_base64"]) for r in letters] == values[:2]
     assert all(r["source_topic"] == "orders" and r["failed_at"] for r in letters)
+
+
+def test_one_failing_query_ends_the_ingest(spark, tmp_path):
+    import pytest
+    folder = data_dir("sf0.001")
+    run = IngestRun(spark, "failure-test")
+    run.publish(folder, "order_messages", "orders")
+    run.publish(folder, "shipment_messages", "order_shipped")
+    blocker = tmp_path / "not_a_folder"
+    blocker.write_text("a file where the live table folder should be")
+    broken_live = VersionedTable(str(blocker / "live"), LIVE_METRIC_KEYS)
+    queries = sq.start_ingest_job(run.stream("orders"), run.stream("order_shipped"), run.root, broken_live,
+                                  run.path("checkpoints"), partitions=4)
+    with pytest.raises(Exception):
+        sq.await_all(queries)
+    assert not any(q.isActive for q in queries)
+    assert queries[2].exception() is not None
