@@ -18,7 +18,7 @@ import datetime as dt
 import os
 import sys
 
-from orderlake.operators import marts, quality
+from orderlake.operators import quality
 from orderlake.plans import jobs
 from orderlake.schemas import LIVE_METRIC_KEYS, ORDERS_TOPIC, SHIPMENTS_TOPIC
 from orderlake.session import build_session
@@ -88,12 +88,14 @@ def main(argv: list[str] | None = None) -> int:
         report.show(truncate=False)
         return 0 if quality.gate_passed(report) else 1
     elif args.job == "export":
-        built = marts.build_marts(read_bronze_orders(spark, args.history),
-                                  read_bronze_fulfillment(spark, args.fulfillment))
+        built = jobs.build_marts_once(spark, read_bronze_orders(spark, args.history),
+                                      read_bronze_fulfillment(spark, args.fulfillment),
+                                      os.path.join(args.root, "_staging"))
         jobs.export_marts(spark, built, args.root, dt.date.fromisoformat(args.run_date))
     elif args.job == "replicate":
-        built = marts.build_marts(read_bronze_orders(spark, args.history),
-                                  read_bronze_fulfillment(spark, args.fulfillment))
+        built = jobs.build_marts_once(spark, read_bronze_orders(spark, args.history),
+                                      read_bronze_fulfillment(spark, args.fulfillment),
+                                      os.path.join(args.target, "_staging"))
         jobs.replicate(spark, spark.read.parquet(args.live), built, args.target, _instant(args.now)).show()
     elif args.job == "backfill":
         jobs.backfill(read_sales_csv(spark, args.csv), args.bronze, args.rejects, _instant(args.event_time))

@@ -97,16 +97,17 @@ def quality_by_partition(df: DataFrame, partition: str = "event_date",
     return _report(df.groupBy(partition).agg(*_aggregates(checks)), checks, [partition])
 
 
+def expect_fresh(now: dt.datetime, max_age: str = "6 hours", column: str = "event_ts") -> Check:
+    """Fails when there are no rows or the newest ``column`` is more than ``max_age`` before ``now``."""
+    n = F.count(F.lit(1))
+    too_old = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {max_age}") > F.max(column)
+    return Check("freshness", column, n, F.when(n == 0, F.lit(1)).when(too_old, F.lit(1)).otherwise(F.lit(0)))
+
+
 def check_freshness(df: DataFrame, now: dt.datetime, max_age: str = "6 hours",
                     column: str = "event_ts") -> DataFrame:
     """One report row: fails when ``df`` is empty or its newest ``column`` is older than ``max_age``."""
-    newest = F.max(column)
-    too_old = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {max_age}") > newest
-    stale = F.when(F.count(F.lit(1)) == 0, F.lit(1)).when(too_old, F.lit(1)).otherwise(F.lit(0))
-    return (df.agg(F.count(F.lit(1)).alias("element_count"), stale.alias("unexpected_count"))
-            .select(F.lit("freshness").alias("check"), F.lit(column).alias("column"),
-                    F.col("element_count").cast("bigint"), F.col("unexpected_count").cast("bigint"),
-                    (F.col("unexpected_count") == 0).alias("success")))
+    return quality_report(df, [expect_fresh(now, max_age, column)])
 
 
 def gate_passed(report: DataFrame) -> bool:

@@ -33,9 +33,19 @@ class GateFailed(RuntimeError):
 
 
 def gate_report(orders: DataFrame, now: dt.datetime) -> DataFrame:
-    """Freshness, then the 13 quality checks, over the newest stored partition."""
+    """Freshness, then the 13 quality checks, over the newest stored partition, as one
+    aggregation over one read of that partition."""
     newest = latest_partition(orders, allow_empty=True)
-    return quality.check_freshness(newest, now).unionByName(quality.quality_report(newest))
+    return quality.quality_report(newest, [quality.expect_fresh(now), *quality.bronze_checks()])
+
+
+def build_marts_once(spark: SparkSession, orders: DataFrame, fulfillment: DataFrame,
+                     staging: str) -> dict[str, DataFrame]:
+    """All five marts, with history read once: the finest-grain order aggregate is written
+    to ``staging`` (cutting lineage) and the four order marts roll up from it."""
+    cube_path = os.path.join(staging, "order_cube")
+    marts.order_cube(orders).write.mode("overwrite").parquet(cube_path)
+    return marts.build_marts(orders, fulfillment, cube=spark.read.parquet(cube_path))
 
 
 def mart_tests(built: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -59,9 +69,7 @@ def refresh(spark: SparkSession, orders: DataFrame, fulfillment: DataFrame, targ
     report = spark.createDataFrame(gate_report(orders, now).collect(), REPORT_SCHEMA)
     if not quality.gate_passed(report):
         return report
-    cube_path = os.path.join(staging, "order_cube")
-    marts.order_cube(orders).write.mode("overwrite").parquet(cube_path)
-    built = marts.build_marts(orders, fulfillment, cube=spark.read.parquet(cube_path))
+    built = build_marts_once(spark, orders, fulfillment, staging)
     for name, mart in built.items():
         mart.write.mode("overwrite").parquet(os.path.join(staging, name))
     staged = {name: spark.read.parquet(os.path.join(staging, name)) for name in built}
@@ -97,7 +105,8 @@ def export_marts(spark: SparkSession, built: dict[str, DataFrame], root: str, ru
 def export_mart_snapshots(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Export all five marts for ``run_date``; returns the loaded regional sales snapshot."""
     root = fresh_folder(spark, "export")
-    built = marts.build_marts(read_table(spark, folder, ORDER_HISTORY), read_table(spark, folder, FULFILLMENT_HISTORY))
+    built = build_marts_once(spark, read_table(spark, folder, ORDER_HISTORY),
+                             read_table(spark, folder, FULFILLMENT_HISTORY), os.path.join(root, "_staging"))
     return export_marts(spark, built, root, run_date)["regional_sales"]
 
 
@@ -116,7 +125,8 @@ def replicate(spark: SparkSession, live: DataFrame, built: dict[str, DataFrame],
 def replicate_serving(spark: SparkSession, folder: str, now: dt.datetime = REFRESH_TIME) -> DataFrame:
     """Replicate the serving store of the folder into a fresh target; rows per table."""
     target = fresh_folder(spark, "replica")
-    built = marts.build_marts(read_table(spark, folder, ORDER_HISTORY), read_table(spark, folder, FULFILLMENT_HISTORY))
+    built = build_marts_once(spark, read_table(spark, folder, ORDER_HISTORY),
+                             read_table(spark, folder, FULFILLMENT_HISTORY), f"{target}_staging")
     return replicate(spark, read_table(spark, folder, MINUTE_METRICS), built, target, now)
 
 
