@@ -136,7 +136,9 @@ class VersionedTable:
         return stored.filter(F.col("version") == F.lit(newest)).drop("version")
 
     def compact(self, spark: SparkSession, version: int) -> None:
-        """Fold every version into ``version``; older folders are then ignored by ``read``."""
+        """Fold every version into ``version``, which must be greater than every batch id
+        written so far; older folders are then superseded. Run it periodically so reads do
+        not grow with the number of micro-batches."""
         staged = os.path.join(os.path.dirname(self.path.rstrip("/")),
                               f"_{os.path.basename(self.path.rstrip('/'))}_compacted_{version}")
         self.read(spark).write.mode("overwrite").parquet(staged)
