@@ -6,7 +6,7 @@
     python -m orderlake replicate --live P --history P --fulfillment P --target OUT [--now ISO]
     python -m orderlake backfill  --csv P --bronze OUT --rejects OUT [--event-time ISO]
     python -m orderlake produce   --csv P --orders-log OUT --shipments-log OUT [--event-time ISO]
-    python -m orderlake compact   --live P --version N
+    python -m orderlake compact   --live P
 
 Paths may be any Hadoop-compatible URI. With ``--format kafka`` the sources are
 bootstrap server lists. Checkpoints go below ``--root``.
@@ -73,7 +73,6 @@ def main(argv: list[str] | None = None) -> int:
     produce.add_argument("--event-time")
     compact = sub.add_parser("compact")
     compact.add_argument("--live", required=True)
-    compact.add_argument("--version", type=int, required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"orderlake-{args.job}")
@@ -104,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "backfill":
         jobs.backfill(read_sales_csv(spark, args.csv), args.bronze, args.rejects, _instant(args.event_time))
     elif args.job == "compact":
-        VersionedTable(args.live, LIVE_METRIC_KEYS).compact(spark, args.version)
+        VersionedTable(args.live, LIVE_METRIC_KEYS).compact(spark)
     elif args.job == "produce":
         jobs.produce(spark, read_sales_csv(spark, args.csv), args.orders_log, args.shipments_log,
                      _instant(args.event_time))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from orderlake.operators.marts import conform
@@ -105,7 +106,8 @@ class VersionedTable:
 
     Each write lands in its own ``version=<n>`` folder (a micro-batch id), replacing
     that folder, so replaying a batch rewrites the same rows. Reading keeps, per key,
-    the row of the greatest version. ``compact`` folds all versions into one.
+    the row of the greatest version. ``compact`` folds all versions into the newest
+    one and records it, after which reads prune the older folders.
     """
 
     def __init__(self, path: str, keys: list[str]):
@@ -123,23 +125,41 @@ class VersionedTable:
         """Insert new keys and replace the values of existing ones."""
         self.write_version(df, version)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _stored(self, spark: SparkSession) -> DataFrame:
         stored = spark.read.parquet(self.path)
+        floor = self._compacted_version(spark)
+        return stored if floor is None else stored.filter(F.col("version") >= F.lit(floor))
+
+    def _compacted_version(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.json(os.path.join(self.path, "_compacted")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else int(row["version"])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        stored = self._stored(spark)
         values = [c for c in stored.columns if c not in self.keys and c != "version"]
         newest = F.max_by(F.struct(*values), F.col("version")).alias("row")
         return stored.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
 
     def read_latest_version(self, spark: SparkSession) -> DataFrame:
         """Rows of the newest version only, for tables rewritten whole on every batch."""
-        stored = spark.read.parquet(self.path)
+        stored = self._stored(spark)
         newest = stored.agg(F.max("version").alias("v")).first()["v"]
         return stored.filter(F.col("version") == F.lit(newest)).drop("version")
 
-    def compact(self, spark: SparkSession, version: int) -> None:
-        """Fold every version into ``version``, which must be greater than every batch id
-        written so far; older folders are then superseded. Run it periodically so reads do
-        not grow with the number of micro-batches."""
-        staged = os.path.join(os.path.dirname(self.path.rstrip("/")),
-                              f"_{os.path.basename(self.path.rstrip('/'))}_compacted_{version}")
+    def compact(self, spark: SparkSession) -> int:
+        """Fold every version into the newest one and prune older ones from later reads.
+
+        Run it while no batch with that id can be replayed: between bounded runs, or
+        with the writing stream stopped. Returns the version folded into.
+        """
+        version = self._stored(spark).agg(F.max("version")).first()[0]
+        base = self.path.rstrip("/")
+        staged = os.path.join(os.path.dirname(base), f"_{os.path.basename(base)}_compacted_{version}")
         self.read(spark).write.mode("overwrite").parquet(staged)
         self.write_version(spark.read.parquet(staged), version)
+        spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").json(
+            os.path.join(self.path, "_compacted"))
+        return version

@@ -64,8 +64,13 @@ def test_replayed_upsert_changes_nothing(spark, tmp_path):
     first = sorted(map(tuple, table.read(spark).collect()))
     table.upsert(batch, 0)
     assert sorted(map(tuple, table.read(spark).collect())) == first == [("a", 1), ("b", 5), ("c", 7)]
-    table.compact(spark, 1)
+    assert table.compact(spark) == 0
     assert sorted(map(tuple, table.read(spark).collect())) == first
+    table.upsert(spark.createDataFrame([("a", 9)], "k string, v int"), 1)
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 9), ("b", 5), ("c", 7)]
+    assert table.compact(spark) == 1
+    assert spark.read.parquet(table.path).filter("version < 1").count() > 0
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 9), ("b", 5), ("c", 7)]
 
 
 def _sink_counts(spark, run):
