@@ -21,7 +21,7 @@ import sys
 
 from orderlake.operators import quality
 from orderlake.plans import jobs
-from orderlake.schemas import LIVE_METRIC_KEYS, ORDERS_TOPIC, SHIPMENTS_TOPIC
+from orderlake.schemas import DEAD_LETTER_TOPIC, LIVE_METRIC_KEYS, ORDERS_TOPIC, SHIPMENTS_TOPIC
 from orderlake.session import build_session
 from orderlake.sinks.tables import VersionedTable
 from orderlake.sources.files import read_sales_csv
@@ -81,7 +81,12 @@ def main(argv: list[str] | None = None) -> int:
         ships = read_topic_stream(spark, args.shipments, SHIPMENTS_TOPIC, fmt=args.format)
         live = VersionedTable(os.path.join(args.root, "live_metrics"), LIVE_METRIC_KEYS)
         trigger = sq.BOUNDED if args.bounded else {"processingTime": args.trigger}
+        dlq_format, dlq_options = "parquet", None
+        if args.format == "kafka":
+            dlq_format = "kafka"
+            dlq_options = {"kafka.bootstrap.servers": args.orders, "topic": DEAD_LETTER_TOPIC}
         running = sq.start_ingest_job(orders, ships, args.root, live, os.path.join(args.root, "checkpoints"),
+                                      dead_letter_format=dlq_format, dead_letter_options=dlq_options,
                                       trigger=trigger, partitions=args.state_partitions)
         (sq.await_all if args.bounded else sq.await_any_failure)(running)
     elif args.job == "refresh":
