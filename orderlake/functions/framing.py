@@ -18,16 +18,16 @@ def has_header(value: Column, schema_id: int) -> Column:
     return F.coalesce(F.substring(value, 1, HEADER_LENGTH) == expected, F.lit(False))
 
 
-def body_text(value: Column) -> Column:
-    """The bytes after the header, read as UTF-8 text."""
-    return F.substring(value, HEADER_LENGTH + 1, 2_147_483_647).cast("string")
-
-
 def body_bytes(value: Column) -> Column:
     """The raw bytes after the header."""
     return F.substring(value, HEADER_LENGTH + 1, 2_147_483_647)
 
 
+def body_text(value: Column) -> Column:
+    """The bytes after the header, read as UTF-8 text."""
+    return body_bytes(value).cast("string")
+
+
 def frame_bytes(body: Column, schema_id: int) -> Column:
     """Header plus a binary body."""
     return F.concat(F.lit(bytearray(header_bytes(schema_id))), body)

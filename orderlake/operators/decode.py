@@ -46,8 +46,9 @@ def all_present(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, [c.isNotNull() for c in columns])
 
 
-def decode_body(framed: DataFrame, schema, fmt: str = "json", avro_schema: str | None = None) -> Column:
-    """The body as a struct: JSON text, or Avro binary (needs the spark-avro package).
+def decode_body(schema: T.StructType, fmt: str = "json", avro_schema: str | None = None) -> Column:
+    """The body of a framed message (see ``split_frame``) as a struct: JSON text, or Avro
+    binary (needs the spark-avro package).
 
     Both decoders are permissive: a body that does not parse gives a null struct or
     null fields instead of failing the query.
@@ -93,7 +94,7 @@ def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: st
     (NaN included, but not the string "NaN"), the rest JSON strings.
     """
     framed = split_frame(messages, schema_id)
-    decoded = unpack(framed, decode_body(framed, ORDER_EVENT_SCHEMA, fmt, avro_schema),
+    decoded = unpack(framed, decode_body(ORDER_EVENT_SCHEMA, fmt, avro_schema),
                      ["key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body"])
     well_formed = F.col("header_ok") & F.coalesce(all_present([F.col(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
     if fmt == "json":
@@ -114,7 +115,7 @@ def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, f
     8601 date-time), else ``valid``.
     """
     framed = split_frame(messages, schema_id)
-    decoded = unpack(framed, decode_body(framed, SHIPMENT_EVENT_SCHEMA, fmt, avro_schema),
+    decoded = unpack(framed, decode_body(SHIPMENT_EVENT_SCHEMA, fmt, avro_schema),
                      ["key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body"])
     body_ok = F.coalesce(all_present([F.col(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields]), F.lit(False))
     if fmt == "json":
