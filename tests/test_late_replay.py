@@ -87,3 +87,25 @@ def test_one_slice_keeps_every_match(spark):
     from orderlake.plans.streams import fulfillment_late_matches
     result = fulfillment_late_matches(spark, data_dir("sf0.001"), slices=1).collect()
     assert result and all(r["lost_matches"] == 0 and r["stream_matches"] == r["batch_matches"] for r in result)
+
+
+def test_in_order_topics_lose_no_match_across_batches(spark, tmp_path):
+    """Orders and shipments delivered in event-time order: the stream join across several
+    micro-batches finds exactly the batch join's matches. Rows are made up for the test."""
+    from orderlake.plans.streams import fulfillment_late_matches
+    rng = random.Random(5)
+    orders, ships = [], []
+    for i in range(240):
+        placed = BASE + dt.timedelta(seconds=60 * i + rng.randint(0, 50))
+        body = order_body(event_id=f"o{i}", event_time=placed.isoformat())
+        orders.append((b"1", framed(body), "orders", i % 2, i, placed.replace(tzinfo=None)))
+        shipped = placed + dt.timedelta(seconds=rng.choice([5, 30, 90, 119, 125]))
+        ship = {"event_id": f"s{i}", "placed_event_id": f"o{i}", "order_id": 1, "shipped_at": shipped.isoformat()}
+        ships.append((b"1", framed(ship, schema_id=8), "order_shipped", i % 2, i, shipped.replace(tzinfo=None)))
+    folder = str(tmp_path)
+    spark.createDataFrame(orders, MESSAGE_SCHEMA).write.parquet(table_path(folder, "order_messages"))
+    spark.createDataFrame(ships, MESSAGE_SCHEMA).write.parquet(table_path(folder, "shipment_messages"))
+    rows = fulfillment_late_matches(spark, folder, slices=4).collect()
+    expected = sum(1 for o, s in zip(orders, ships) if (s[5] - o[5]).total_seconds() <= 120)
+    assert sum(r["batch_matches"] for r in rows) == expected
+    assert all(r["lost_matches"] == 0 for r in rows)
