@@ -26,7 +26,7 @@ from orderlake.session import build_session
 from orderlake.sinks.tables import VersionedTable
 from orderlake.sources.files import read_sales_csv
 from orderlake.sources.messages import read_topic_stream
-from orderlake.sources.tables import read_bronze_fulfillment, read_bronze_orders
+from orderlake.sources.tables import read_bronze_fulfillment, read_bronze_orders, read_keyed_table
 from orderlake.streaming import queries as sq
 
 
@@ -104,7 +104,8 @@ def main(argv: list[str] | None = None) -> int:
         built = jobs.build_marts_once(spark, read_bronze_orders(spark, args.history),
                                       read_bronze_fulfillment(spark, args.fulfillment),
                                       os.path.join(args.target, "_staging"))
-        jobs.replicate(spark, spark.read.parquet(args.live), built, args.target, _instant(args.now)).show()
+        live = read_keyed_table(spark, args.live, LIVE_METRIC_KEYS)
+        jobs.replicate(spark, live, built, args.target, _instant(args.now)).show()
     elif args.job == "backfill":
         jobs.backfill(read_sales_csv(spark, args.csv), args.bronze, args.rejects, _instant(args.event_time))
     elif args.job == "compact":

@@ -47,6 +47,17 @@ def read_serving_table(spark: SparkSession, target: str, name: str, fmt: str = "
     return spark.read.format(fmt).options(**(options or {})).load(os.path.join(target, name))
 
 
+def read_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """A keyed serving table: the newest row per key when ``path`` holds upsert versions
+    (as the live-metrics stream writes it), else the table as stored."""
+    from orderlake.sinks.tables import VersionedTable
+    use_utc(spark)
+    stored = spark.read.parquet(path)
+    if "version" in stored.columns:
+        return VersionedTable(path, keys).read(spark)
+    return stored
+
+
 def latest_partition(df: DataFrame, column: str = "event_date", allow_empty: bool = False) -> DataFrame:
     """Rows of the newest value of ``column``.
 

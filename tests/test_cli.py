@@ -31,3 +31,10 @@ def test_sales_file_to_published_marts(spark, tmp_path):
     gate_ok = code == 0
     published = (tmp_path / "marts" / "regional_sales").exists()
     assert published == gate_ok
+    replica = str(tmp_path / "replica")
+    assert main(["replicate", "--live", f"{root}/live_metrics", "--history", f"{root}/bronze_orders",
+                 "--fulfillment", f"{root}/bronze_fulfillment", "--target", replica,
+                 "--now", "2024-05-10T01:00:00+00:00"]) == 0
+    live = spark.read.parquet(f"{replica}/live_order_metrics")
+    assert "version" not in live.columns
+    assert live.count() == live.select("window_start", "region", "sales_channel").distinct().count() > 0
