@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+import datetime as dt
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+POSITION_SCHEMA = ("group_id string, batch_id bigint, topic string, partition int, next_offset bigint, "
+                   "committed_at timestamp")
 
 
 def log_ends(messages: DataFrame) -> DataFrame:
@@ -71,3 +77,35 @@ def batch_progress(positions: DataFrame) -> DataFrame:
             .agg(F.sum("rows_read").cast("bigint").alias("rows_read"),
                  F.max("committed_at").alias("committed_at"),
                  F.count(F.lit(1)).alias("partitions")))
+
+
+def _get(obj, name):
+    return obj.get(name) if isinstance(obj, dict) else getattr(obj, name, None)
+
+
+def positions_from_progress(spark: SparkSession, progress: list, group_id: str) -> DataFrame:
+    """Consumer positions of a streaming query, one row per completed batch, topic and partition.
+
+    ``progress`` is the query's ``recentProgress`` (or saved progress JSON). Each entry
+    describes a batch that has completed; a Kafka source's ``endOffset`` maps topic to
+    partition to the next offset to read. Only this small metadata passes through the
+    driver; the rows match the stored consumer-position table, so ``consumer_lag`` and
+    ``batch_progress`` read them unchanged.
+    """
+    rows = []
+    for entry in progress:
+        if isinstance(entry, str):
+            entry = json.loads(entry)
+        when = dt.datetime.fromisoformat(str(_get(entry, "timestamp")).replace("Z", "+00:00"))
+        for source in _get(entry, "sources") or []:
+            end = _get(source, "endOffset")
+            offsets = json.loads(end) if isinstance(end, str) else end
+            if not isinstance(offsets, dict):
+                continue
+            for topic, partitions in offsets.items():
+                if not isinstance(partitions, dict):
+                    continue
+                for part, next_offset in partitions.items():
+                    rows.append((group_id, int(_get(entry, "batchId")), topic, int(part), int(next_offset),
+                                 when.astimezone(dt.timezone.utc).replace(tzinfo=None)))
+    return spark.createDataFrame(rows, POSITION_SCHEMA)

@@ -68,3 +68,24 @@ def test_previous_value_across_chunks(spark):
         for i, r in enumerate(ordered):
             want[(key, r[1])] = ordered[i - 1][2] if i else None
     assert got == want
+
+
+def test_positions_from_progress_feed_lag(spark):
+    from orderlake.operators.monitoring import positions_from_progress
+    # Progress entries shaped as a Kafka-backed query reports them; made up for the test.
+    progress = [
+        {"batchId": 0, "timestamp": "2024-05-06T00:00:10.000Z",
+         "sources": [{"description": "KafkaV2[Subscribe[orders]]", "endOffset": '{"orders":{"0":5,"1":3}}'}]},
+        {"batchId": 1, "timestamp": "2024-05-06T00:00:20.000Z",
+         "sources": [{"description": "KafkaV2[Subscribe[orders]]", "endOffset": {"orders": {"0": 9, "1": 3}}}]},
+        {"batchId": 2, "timestamp": "2024-05-06T00:00:30.000Z",
+         "sources": [{"description": "FileStreamSource[x]", "endOffset": '{"logOffset":4}'}]},
+    ]
+    positions = positions_from_progress(spark, progress, "live_metrics")
+    assert positions.count() == 4
+    steps = {r["batch_id"]: r["rows_read"] for r in monitoring.batch_progress(positions).collect()}
+    assert steps == {0: 8, 1: 4}
+    messages = spark.createDataFrame([("orders", 0, o) for o in range(12)] + [("orders", 1, o) for o in range(3)],
+                                     "topic string, partition int, offset bigint")
+    lag = monitoring.consumer_lag(messages, positions).first()
+    assert (lag["lag"], lag["partitions_behind"]) == (3, 1)
