@@ -47,8 +47,12 @@ class IngestRun:
 
     @property
     def partitions(self) -> int:
-        """State partitions for this run's stateful queries: one per core of the cluster."""
-        return self.spark.sparkContext.defaultParallelism
+        """State partitions for this run's stateful queries: one per core of the cluster
+        (the session's shuffle setting where the core count is not visible)."""
+        try:
+            return self.spark.sparkContext.defaultParallelism
+        except Exception:
+            return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def stream(self, topic: str) -> DataFrame:
         return read_topic_stream(self.spark, self.path("topics", topic))

@@ -25,11 +25,17 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan is narrower."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Round-robin ``df`` over the default parallelism when its scan is narrower.
+
+    Sessions without access to the cluster's partition counts (Spark Connect) leave
+    the scan as it is.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None,
