@@ -120,3 +120,19 @@ def test_enforce_contract_tags_every_row(spark):
     tagged = events.enforce_contract(df)
     assert tagged.count() == len(CASES)
     assert sorted(tuple(r["violations"]) for r in tagged.collect()) == sorted(tuple(v) for _, v in CASES)
+
+
+def test_sales_csv_with_a_missing_column_and_quoted_commas(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    headers = ["Region", "Country", "Item Type", "Sales Channel", "Order Priority", "Order Date",
+                           "Order ID", "Ship Date", "Units Sold", "Unit Price", "Unit Cost", "Total Revenue",
+                           "Total Cost"]
+    # Made-up rows: the second has a quoted comma inside the item type and a separator in units.
+    lines = [",".join(headers),
+             "Asia,Japan,Fruits,Online,M,7/27/2012,1,7/28/2012,10,9.33,6.92,93.30,69.20",
+             'Asia,Japan,"Fruits, dried",Online,M,7/27/2012,2,7/28/2012,"1,593",9.33,6.92,93.30,69.20']
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    df = read_sales_csv(spark, str(path))
+    assert df.filter("item_type = 'Fruits, dried'").count() == 1
+    got = sorted((r["order_id"], tuple(r["violations"])) for r in events.contract_violations(df).collect())
+    assert got == [("1", ("total_profit",)), ("2", ("units_sold", "total_profit"))]
