@@ -125,8 +125,7 @@ def test_enforce_contract_tags_every_row(spark):
 def test_sales_csv_with_a_missing_column_and_quoted_commas(spark, tmp_path):
     path = tmp_path / "sales.csv"
     headers = ["Region", "Country", "Item Type", "Sales Channel", "Order Priority", "Order Date",
-                           "Order ID", "Ship Date", "Units Sold", "Unit Price", "Unit Cost", "Total Revenue",
-                           "Total Cost"]
+               "Order ID", "Ship Date", "Units Sold", "Unit Price", "Unit Cost", "Total Revenue", "Total Cost"]
     # Made-up rows: the second has a quoted comma inside the item type and a separator in units.
     lines = [",".join(headers),
              "Asia,Japan,Fruits,Online,M,7/27/2012,1,7/28/2012,10,9.33,6.92,93.30,69.20",
