@@ -109,3 +109,61 @@ def test_in_order_topics_lose_no_match_across_batches(spark, tmp_path):
     expected = sum(1 for o, s in zip(orders, ships) if (s[5] - o[5]).total_seconds() <= 120)
     assert sum(r["batch_matches"] for r in rows) == expected
     assert all(r["lost_matches"] == 0 for r in rows)
+
+
+def _us(value: dt.datetime) -> int:
+    return int(value.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) if value.tzinfo is None \
+        else int(value.timestamp() * 1_000_000)
+
+
+def test_join_replay_follows_the_watermark_model(spark, tmp_path):
+    """Late orders and shipments across real micro-batches, against a model of the join:
+    the watermark is the smaller of the two inputs' (newest time of earlier slices minus
+    two minutes, in milliseconds); a row at or behind it is dropped on arrival; an order
+    waits in state while its time is after the watermark minus two minutes, a shipment
+    while its time is after the watermark. Rows are made up for the test."""
+    from orderlake.plans.streams import fulfillment_late_matches
+    rng = random.Random(21)
+    orders, ships, times = [], [], []
+    for i in range(400):
+        placed = BASE + dt.timedelta(seconds=30 * i + rng.randint(0, 20), microseconds=rng.randint(1, 999_999))
+        shipped = placed + dt.timedelta(seconds=rng.choice([5, 30, 90, 119]), microseconds=rng.randint(0, 999_999))
+        o_broker = placed + dt.timedelta(minutes=rng.choice([0, 0, 0, 0, 0, 3, 20, 45]))
+        s_broker = shipped + dt.timedelta(minutes=rng.choice([0, 0, 0, 0, 0, 2, 15, 40]))
+        orders.append((b"1", framed(order_body(event_id=f"o{i}", event_time=placed.isoformat())), "orders", 0, i,
+                       o_broker.replace(tzinfo=None)))
+        ship = {"event_id": f"s{i}", "placed_event_id": f"o{i}", "order_id": 1, "shipped_at": shipped.isoformat()}
+        ships.append((b"1", framed(ship, schema_id=8), "order_shipped", 0, i, s_broker.replace(tzinfo=None)))
+        times.append((_us(placed), _us(shipped), _us(o_broker), _us(s_broker)))
+    folder = str(tmp_path)
+    spark.createDataFrame(orders, MESSAGE_SCHEMA).write.parquet(table_path(folder, "order_messages"))
+    spark.createDataFrame(ships, MESSAGE_SCHEMA).write.parquet(table_path(folder, "shipment_messages"))
+
+    slices, bound, delay = 5, 120_000_000, 120_000_000
+    lo = min(min(t[2], t[3]) for t in times)
+    hi = max(max(t[2], t[3]) for t in times)
+    width = max(1, (hi - lo) // slices + 1)
+    slice_of = [((t[2] - lo) // width, (t[3] - lo) // width) for t in times]
+
+    def watermark(k):
+        olds = [t[0] for t, s in zip(times, slice_of) if s[0] < k]
+        ships_before = [t[1] for t, s in zip(times, slice_of) if s[1] < k]
+        if not olds or not ships_before:
+            return None
+        return min((max(olds) // 1000) * 1000, (max(ships_before) // 1000) * 1000) - delay
+
+    kept = 0
+    for (placed, shipped, _, _), (a, b) in zip(times, slice_of):
+        wa, wb = watermark(a), watermark(b)
+        if wa is not None and placed <= wa:
+            continue
+        if wb is not None and shipped <= wb:
+            continue
+        if a < b and wb is not None and placed <= wb - bound:
+            continue
+        if b < a and wa is not None and shipped <= wa:
+            continue
+        kept += 1
+    rows = fulfillment_late_matches(spark, folder, slices=slices).collect()
+    assert sum(r["batch_matches"] for r in rows) == 400
+    assert sum(r["stream_matches"] for r in rows) == kept < 400
