@@ -167,3 +167,16 @@ def test_one_failing_query_ends_the_ingest(spark, tmp_path):
         sq.await_all(queries)
     assert not any(q.isActive for q in queries)
     assert queries[2].exception() is not None
+
+
+def test_read_keyed_table_plain_and_versioned(spark, tmp_path):
+    from orderlake.sources.tables import read_keyed_table
+    plain = str(tmp_path / "plain")
+    spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int").write.parquet(plain)
+    assert sorted(map(tuple, read_keyed_table(spark, plain, ["k"]).collect())) == [("a", 1), ("b", 2)]
+    table = VersionedTable(str(tmp_path / "versioned"), ["k"])
+    table.seed(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"))
+    table.upsert(spark.createDataFrame([("a", 5)], "k string, v int"), 0)
+    got = read_keyed_table(spark, table.path, ["k"])
+    assert "version" not in got.columns
+    assert sorted(map(tuple, got.collect())) == [("a", 5), ("b", 2)]
