@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm import quality_classifier as quality, toxicity
+from orderlake.llm import (
+    near_dedup, packing, piece_encoding, quality_classifier as quality, quality_rules, secret_scan, toxicity, vector_search, warc,
+)
 from orderlake.llm.corpus import fold, staged
+from orderlake.session import fresh_folder
 from orderlake.sources.tables import read_table
 
 
@@ -34,3 +37,78 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"),
                         toxicity.toxicity_score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back, with its payload's size and digest.
+
+    The digest of a response is computed again from the payload that was read.
+    """
+    path = fresh_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    read_back = F.when(F.col("record_type") == "response", warc.payload_digest(F.col("payload")))
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", F.coalesce(read_back, F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's piece ids and of the text they decode to."""
+    encoded = read_table(spark, folder, "documents").select(
+        "doc_id", piece_encoding.encode_and_decode("text").alias("encoded"))
+    ids = F.array_join(F.col("encoded.ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("encoded.ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("encoded.decoded", 256).alias("decoded_sha256"), "encoded.matches_library")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures, base check and final verdict of the quality rules for every document."""
+    return quality_rules.apply_rules(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "broken_rules")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and spans of the secrets found in every document."""
+    found = read_table(spark, folder, "documents").select("doc_id", secret_scan.secrets("text").alias("found"))
+    base = F.filter("found", lambda f: f["kind"] != "literal")
+
+    def spans(findings):
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(spans(base), 256).alias("base_sha256"),
+                        spans(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by inner product of quantised components."""
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>"))
+    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    vectors = embeddings.filter(finite).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x * 256)).alias("vector"))
+    return (vector_search.exact_top_k(vectors.filter(F.col("id") % 50 == 0), vectors, k=5)
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of at most 2048 tokens."""
+    return packed_pieces(read_table(spark, folder, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document's tokens lies, with a checksum of its ids."""
+    examples = docs.select(F.col("doc_id").alias("key"), packing.token_ids("text").alias("tokens"),
+                           F.lit(0).alias("loss_from"))
+    return packing.pack(examples).select(
+        F.col("key").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"),
+        F.col("key_tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document; the smallest doc_id of each group is kept."""
+    groups = near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
