@@ -54,12 +54,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's piece ids and of the text they decode to."""
-    encoded = read_table(spark, folder, "documents").select(
-        "doc_id", piece_encoding.encode_and_decode("text").alias("encoded"))
-    ids = F.array_join(F.col("encoded.ids").cast("array<string>"), " ")
-    return encoded.select("doc_id", F.size("encoded.ids").cast("long").alias("n_tokens"),
-                          F.sha2(ids, 256).alias("ids_sha256"),
-                          F.sha2("encoded.decoded", 256).alias("decoded_sha256"), "encoded.matches_library")
+    encoded = piece_encoding.encode_and_decode(read_table(spark, folder, "documents"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "matches_library")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
