@@ -15,78 +15,69 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 _PART = re.compile(r"[^ \t-\r]+")
-_TAIL = re.compile(r"(?<=[A-Za-z])[.,]+$")
-_CACHE_LIMIT = 300_000
+_TAIL = re.compile(r"(?<=[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])[.,!?:;%&*#$]+$")
+_CACHE_LIMIT = 500_000
+_ROWS = 200
 
 
 class WordTokenizer:
     """Encodes texts part by part between white space, each distinct part once.
 
-    Only for tokenizers that drop white space and never join characters across it.
+    Only for tokenizers that lower-case, drop white space and never join characters across
+    it or across the end of a run of letters.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(definition)
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
 
     def _learn(self, parts: set[str]) -> None:
         cache = self.cache
-        split = {}
+        split, other = [], set()
         for part in parts:
             tail = _TAIL.search(part)
-            split[part] = (part[:tail.start()], tail.group()) if tail else (part,)
-        new = sorted({piece for pieces in split.values() for piece in pieces if piece not in cache})
-        for piece, encoded in zip(new, self.library.encode_batch(new, add_special_tokens=False)):
-            cache[piece] = encoded.ids
-        for part, pieces in split.items():
-            if len(pieces) > 1:
-                cache[part] = cache[pieces[0]] + cache[pieces[1]]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+            pieces = (part[:tail.start()], tail.group()) if tail else (part,)
+            for piece in pieces:
+                if piece not in cache:
+                    if piece.isascii() and piece.isalpha():  # a single word for the model
+                        cache[piece] = _packed([token.id for token in self.library.model.tokenize(piece.lower())])
+                    else:
+                        other.add(piece)
+            if tail:
+                split.append((part, *pieces))
+        other = list(other)
+        for piece, encoded in zip(other, self.library.encode_batch_fast(other, add_special_tokens=False)):
+            cache[piece] = _packed(encoded.ids)
+        for part, word, tail in split:
+            cache[part] = cache[word] + cache[tail]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.cache) > _CACHE_LIMIT:
             self.cache.clear()
         split = [_PART.findall(text) for text in texts]
-        self._learn({part for parts in split for part in parts if part not in self.cache})
-        cache = self.cache
-        return [[i for part in parts for i in cache[part]] for parts in split]
-
-
-def default_tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        self._learn(set().union(*split).difference(self.cache))
+        return [b"".join(map(self.cache.__getitem__, parts)) for parts in split]
 
 
-def token_ids(text: Column | str, tokenizer_path: str | None = None, end_id: int = 1) -> Column:
-    """Token ids of each text and the end id, as little-endian unsigned 32-bit integers.
-
-    The tokenizer file is read where this is called and sent along with the tasks.
-    """
-    with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as file:
-        definition = file.read()
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = WordTokenizer(definition)
-        for texts in batches:
-            values = [value or "" for value in texts]
-            packed = []
-            for start in range(0, len(values), 500):
-                packed += [np.array([*ids, end_id], dtype="<u4").tobytes()
-                           for ids in tokenizer.encode(values[start:start + 500])]
-            yield pd.Series(packed, dtype=object)
 
-    return encode(text)
+def default_tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 @dataclass(frozen=True)
@@ -213,37 +204,64 @@ class Packer:
         self.next_id += 1
 
 
-def pack(examples: DataFrame, limits: Limits = Limits(), window: int = 1024, min_piece: int = 16) -> DataFrame:
-    """Pack ``examples`` (key, tokens, loss_from) into sequences; one row per placed piece.
-
-    ``tokens`` holds little-endian unsigned 32-bit ids and ``loss_from`` the first token
-    that bears loss (0: all do). Sequence ids combine the task's number with a counter, so
-    they are unique without a global order. Spaces below ``min_piece`` tokens are padded
-    rather than filled with a scrap of an example.
-    """
-    examples = examples.select("key", "tokens", F.coalesce("loss_from", F.lit(0)).cast("long").alias("loss_from"))
-    key_type = examples.schema["key"].dataType.simpleString()
-    schema = (f"key {key_type}, start long, length long, tokens binary, key_tokens long, "
-              "sequence_id long, offset long")
+def _place(df: DataFrame, read: Callable[[], Callable[[pa.RecordBatch], Iterator[tuple]]], limits: Limits,
+           window: int, min_piece: int) -> DataFrame:
+    """Pack what ``read`` makes of each batch: (key, tokens, first token that bears loss)."""
+    names = ["key", "start", "length", "tokens", "key_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits, window, min_piece, TaskContext.get().partitionId() << 36)
-        names = ["key", "start", "length", "tokens", "key_tokens", "sequence_id", "offset"]
-        types = None
+        examples, types = read(), []
 
-        def flush() -> Iterator[pa.RecordBatch]:
+        def placed() -> Iterator[pa.RecordBatch]:
             if packer.rows:
-                columns = zip(*packer.rows)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packer.rows), types)], names=names)
                 packer.rows = []
 
         for batch in batches:
             types = [batch.schema.field(0).type, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3]
-            for key, tokens, loss_from in zip(*(column for column in batch.columns)):
-                packer.add(key.as_py(), np.frombuffer(tokens.as_py() or b"", dtype="<u4"), loss_from.as_py())
-                if len(packer.rows) >= 4096:
-                    yield from flush()
+            for start in range(0, batch.num_rows, _ROWS):
+                for key, tokens, loss_from in examples(batch.slice(start, _ROWS)):
+                    packer.add(key, np.frombuffer(tokens, dtype="<u4"), loss_from)
+                yield from placed()
         packer.finish()
-        yield from flush()
+        yield from placed()
+
+    return df.mapInArrow(run, f"key {df.schema[0].dataType.simpleString()}, start long, length long, tokens binary, "
+                              "key_tokens long, sequence_id long, offset long")
+
+
+def pack(examples: DataFrame, limits: Limits = Limits(), window: int = 1024, min_piece: int = 16) -> DataFrame:
+    """Pack ``examples`` (key, tokens, loss_from) into sequences; one row per placed piece.
+
+    ``tokens`` holds little-endian unsigned 32-bit ids and ``loss_from`` the first token
+    that bears loss (null or 0: all do). Sequence ids combine the task's number with a
+    counter, so they are unique without a global order. Spaces below ``min_piece`` tokens
+    are padded rather than filled with a scrap of an example.
+    """
+    def read():
+        return lambda rows: ((key, tokens or b"", loss_from or 0)
+                             for key, tokens, loss_from in zip(*(column.to_pylist() for column in rows.columns)))
+
+    return _place(examples.select("key", "tokens", "loss_from"), read, limits, window, min_piece)
+
+
+def pack_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_path: str | None = None,
+               end_id: int = 1, limits: Limits = Limits(), window: int = 1024, min_piece: int = 16) -> DataFrame:
+    """Tokenise texts, each with an end id, and pack them as ``pack`` does; all tokens bear loss.
+
+    The tokenizer file is read where this is called and sent along with the tasks.
+    """
+    with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as file:
+        definition = file.read()
+
+    def read():
+        tokenizer, end = WordTokenizer(definition), _packed([end_id])
+
+        def examples(rows: pa.RecordBatch) -> Iterator[tuple]:
+            texts = [value or "" for value in rows.column(1).to_pylist()]
+            return ((k, tokens + end, 0) for k, tokens in zip(rows.column(0).to_pylist(), tokenizer.encode(texts)))
+
+        return examples
 
-    return examples.mapInArrow(run, schema)
+    return _place(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), read, limits, window, min_piece)

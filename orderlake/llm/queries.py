@@ -99,9 +99,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each document's tokens lies, with a checksum of its ids."""
-    examples = docs.select(F.col("doc_id").alias("key"), packing.token_ids("text").alias("tokens"),
-                           F.lit(0).alias("loss_from"))
-    return packing.pack(examples).select(
+    return packing.pack_texts(docs).select(
         F.col("key").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"),
         F.col("key_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
