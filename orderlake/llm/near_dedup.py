@@ -21,7 +21,6 @@ without a key, is linked with nothing; repeated keys count as one document.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -40,23 +39,20 @@ SIMILARITY_PERCENT = 75
 LEAST_ESTIMATE = 0.57
 BLOCK = 2_000
 
-_WORD = re.compile(r"[^ \t-\r]+")
-_UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 _CACHE_LIMIT = 500_000
 
 
 def shingler() -> Callable[[str | None], np.ndarray]:
     """A function from a text to the sorted distinct 64-bit hashes of its shingles."""
     factors = np.random.default_rng(5).integers(1, 2 ** 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    cache: dict[str, int] = {}
+    cache: dict[bytes, int] = {}
 
     def shingles(text: str | None) -> np.ndarray:
-        words = _WORD.findall((text or "").translate(_UPPER) if text and not text.islower() else text or "")
+        words = (text or "").encode().lower().split()  # on bytes, both touch ASCII alone
         if len(cache) > _CACHE_LIMIT:
             cache.clear()
-        for word in set(words):
-            if word not in cache:
-                cache[word] = xxhash.xxh64_intdigest(word)
+        for word in set(words).difference(cache):
+            cache[word] = xxhash.xxh64_intdigest(word)
         codes = np.fromiter(map(cache.__getitem__, words), dtype=np.uint64, count=len(words))
         size = min(SHINGLE_WORDS, len(codes))
         if size == 0:
@@ -70,23 +66,29 @@ def shingler() -> Callable[[str | None], np.ndarray]:
     return shingles
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """Least value of each universal hash function over the shingles."""
+def hasher() -> Callable[[np.ndarray], np.ndarray]:
+    """A function from shingles to the least value of each universal hash function."""
     random = np.random.default_rng(7)
-    count = BANDS * ROWS
-    factor = random.integers(1, 2 ** 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    shift = random.integers(0, 2 ** 63, count, dtype=np.uint64)
-    least = np.full(count, np.uint64(2 ** 64 - 1))
-    for start in range(0, len(shingles), 1024):
-        np.minimum(least, (factor[:, None] * shingles[None, start:start + 1024] + shift[:, None]).min(axis=1), out=least)
-    return least
+    factor = random.integers(0, 2 ** 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    shift = random.integers(0, 2 ** 32, (BANDS * ROWS, 1), dtype=np.uint32)
+
+    def minima(shingles: np.ndarray) -> np.ndarray:
+        values = (shingles >> np.uint64(32)).astype(np.uint32)
+        least = np.full(BANDS * ROWS, np.uint32(2 ** 32 - 1))
+        for start in range(0, len(values), 256):
+            hashed = factor * values[start:start + 256]
+            hashed += shift
+            np.minimum(least, hashed.min(axis=1), out=least)
+        return least
+
+    return minima
 
 
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document (id, text): shingle count, set digest, band keys and a byte per minimum."""
     @F.pandas_udf("n long, digest binary, bands array<bigint>, sketch binary")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        shingles = shingler()
+        shingles, minima = shingler(), hasher()
         for texts in batches:
             rows = []
             for text in texts:
@@ -95,7 +97,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 bands = [xxhash.xxh64_intdigest(least[i:i + ROWS].tobytes(), seed=i) - 2 ** 63
                          for i in range(0, len(least), ROWS)] if len(found) else []
                 rows.append((len(found), xxhash.xxh128_digest(found.tobytes()), bands,
-                             (least >> np.uint64(32)).astype(np.uint8).tobytes()))
+                             (least >> np.uint32(4)).astype(np.uint8).tobytes()))
             yield pd.DataFrame(rows, columns=["n", "digest", "bands", "sketch"])
 
     return docs.select("id", sign("text").alias("s")).select("id", "s.*")

@@ -14,7 +14,6 @@ separate examples; a null key stays null.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,8 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-_PART = re.compile(r"[^ \t-\r]+")
-_TAIL = re.compile(r"(?<=[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])[.,!?:;%&*#$]+$")
+_MARKS = b".,!?:;%&*#$"
 _CACHE_LIMIT = 500_000
 _ROWS = 200
 
@@ -41,25 +39,30 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(definition)
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[bytes, bytes] = {}
 
-    def _learn(self, parts: set[str]) -> None:
+    def _learn(self, parts: set[bytes]) -> None:
         cache = self.cache
+        tokenize = self.library.model.tokenize
         split, other = [], set()
         for part in parts:
-            tail = _TAIL.search(part)
-            pieces = (part[:tail.start()], tail.group()) if tail else (part,)
-            for piece in pieces:
-                if piece not in cache:
-                    if piece.isascii() and piece.isalpha():  # a single word for the model
-                        cache[piece] = _packed([token.id for token in self.library.model.tokenize(piece.lower())])
-                    else:
-                        other.add(piece)
-            if tail:
-                split.append((part, *pieces))
+            if part.isalpha():  # ASCII letters alone: a single word for the model
+                cache[part] = _packed([token.id for token in tokenize(part.decode().lower())])
+                continue
+            word = part.rstrip(_MARKS)
+            if word != part and word.isalpha():
+                tail = part[len(word):]
+                split.append((part, word, tail))
+                if word not in cache:
+                    cache[word] = _packed([token.id for token in tokenize(word.decode().lower())])
+                if tail not in cache:
+                    other.add(tail)
+            else:
+                other.add(part)
         other = list(other)
-        for piece, encoded in zip(other, self.library.encode_batch_fast(other, add_special_tokens=False)):
-            cache[piece] = _packed(encoded.ids)
+        texts = [part.decode() for part in other]
+        for part, encoded in zip(other, self.library.encode_batch_fast(texts, add_special_tokens=False)):
+            cache[part] = _packed(encoded.ids)
         for part, word, tail in split:
             cache[part] = cache[word] + cache[tail]
 
@@ -67,7 +70,10 @@ class WordTokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.cache) > _CACHE_LIMIT:
             self.cache.clear()
-        split = [_PART.findall(text) for text in texts]
+        # Bytes are split and lower-cased at ASCII characters only. Texts that may hold the
+        # name of a special token keep their case, which matters there.
+        raw = [text.encode() for text in texts]
+        split = [(text if b"<|" in text else text.lower()).split() for text in raw]
         self._learn(set().union(*split).difference(self.cache))
         return [b"".join(map(self.cache.__getitem__, parts)) for parts in split]
 
