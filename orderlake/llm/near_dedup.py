@@ -148,8 +148,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                       .filter(similar("text_u", "text_v")).select("u", "v"), "links")
 
 
+def _confirmed_by_part(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (part, u, v) whose full shingle sets are similar enough.
+
+    Where many texts are nearly similar, pairs far outnumber texts. So each part gets every
+    text it needs once, and the pairs are formed in its task.
+    """
+    needed = pairs.select(F.col("part").alias("place"), F.explode(F.array("u", "v")).alias("id")).distinct()
+
+    def compare(links: pd.DataFrame, bodies: pd.DataFrame) -> pd.DataFrame:
+        shingles = shingler()
+        sets = {key: shingles(text) for key, text in zip(bodies["id"], bodies["text"])}
+        kept = []
+        for u, v in zip(links["u"], links["v"]):
+            x, y = sets[u], sets[v]
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            if 100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared):
+                kept.append((u, v))
+        return pd.DataFrame(kept, columns=["u", "v"], dtype="int64")
+
+    return staged(pairs.groupBy("part").cogroup(needed.join(texts.toDF("id", "text"), "id").groupBy("place"))
+                  .applyInPandas(compare, "u long, v long"), "links")
+
+
 def _mixed_bucket_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Likely pairs between different components that still share a bucket.
+    """Likely pairs (part, u, v) between different components that still share a bucket.
 
     ``members`` (bucket, id). Buckets above ``BLOCK`` members are split into blocks, and each
     pair of blocks is a task's work of its own, so no bucket is ever gathered whole.
@@ -178,7 +201,8 @@ def _mixed_bucket_pairs(members: DataFrame, components: DataFrame, sketches: Dat
             if len(others):
                 close = others[(sketch[others] == sketch[i]).mean(axis=1) >= LEAST_ESTIMATE]
                 if len(close):
-                    found.append(pd.DataFrame({"u": np.maximum(ids[close], ids[i]), "v": np.minimum(ids[close], ids[i])}))
+                    found.append(pd.DataFrame({"part": group["part"].iloc[0], "u": np.maximum(ids[close], ids[i]),
+                                               "v": np.minimum(ids[close], ids[i])}))
         return found
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,7 +218,7 @@ def _mixed_bucket_pairs(members: DataFrame, components: DataFrame, sketches: Dat
             yield from compare(waiting)
 
     return (parts.repartition("part").sortWithinPartitions("part")
-            .mapInPandas(run, "u long, v long").distinct())
+            .mapInPandas(run, "part long, u long, v long").groupBy("u", "v").agg(F.min("part").alias("part")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -212,7 +236,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = _confirmed(_likely(stars, sketches), docs)
     components = staged(connected_components(links), "components")
     rest = staged(_mixed_bucket_pairs(members.select("bucket", "id"), components, sketches), "mixed-pairs")
-    more = _confirmed(rest, docs)
+    more = _confirmed_by_part(rest, docs)
     if not more.isEmpty():
         components = staged(connected_components(links.unionAll(more)), "components")
     groups = (distinct.select("digest", F.col("id").alias("node")).join(components, "node", "left")
