@@ -16,7 +16,7 @@ from orderlake.functions.times import iso_instant
 from orderlake.schemas import (ORDER_EVENT_AVRO, ORDER_EVENT_COLUMNS, ORDER_EVENT_SCHEMA, ORDER_SCHEMA_ID,
                                SHIPMENT_EVENT_AVRO, SHIPMENT_EVENT_SCHEMA, SHIPMENT_SCHEMA_ID)
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def type_violation(schema: T.StructType) -> str:
@@ -56,7 +56,11 @@ def decode_body(schema: T.StructType, fmt: str = "json", avro_schema: str | None
     if fmt == "avro":
         from pyspark.sql.avro.functions import from_avro
         return F.when(F.col("header_ok"), from_avro(body_bytes(F.col("value")), avro_schema, {"mode": "PERMISSIVE"}))
-    return F.from_json(F.col("body"), schema, _JSON_OPTIONS)
+    # The reader ignores what follows a first value. As an array's only element, a body with
+    # text or another object after it is no single record.
+    is_object = F.col("body").rlike(r"^\s*+\{") & F.col("body").rlike(r"\}\s*$")
+    items = F.from_json(F.concat(F.lit("["), F.when(is_object, F.col("body")), F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def unpack(framed: DataFrame, record: Column, keep: list[str]) -> DataFrame:

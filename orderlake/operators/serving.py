@@ -25,9 +25,15 @@ def live_kpis(recent: DataFrame) -> DataFrame:
 
 
 def revenue_pivot(recent: DataFrame, regions: list[str]) -> DataFrame:
-    """One row per window, one revenue column per listed region, gaps filled with 0."""
-    pivot = recent.groupBy("window_start").pivot("region", regions).agg(F.sum("revenue"))
-    return pivot.fillna(0, subset=list(regions)).orderBy("window_start")
+    """One row per window, one revenue column per listed region, gaps filled with 0.
+
+    Revenue of every other region or spelling is in the column ``Other``, so the columns
+    of a window add up to its revenue.
+    """
+    columns = [*regions, "Other"]
+    region = F.when(F.col("region").isin(*regions), F.col("region")).otherwise("Other")
+    pivot = recent.withColumn("region", region).groupBy("window_start").pivot("region", columns).agg(F.sum("revenue"))
+    return pivot.fillna(0, subset=columns).orderBy("window_start")
 
 
 def orders_by_channel(recent: DataFrame) -> DataFrame:

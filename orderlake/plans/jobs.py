@@ -28,8 +28,8 @@ BACKFILL_TIME = dt.datetime(2024, 5, 10, 0, 0, tzinfo=UTC)
 REPORT_SCHEMA = "check string, column string, element_count bigint, unexpected_count bigint, success boolean"
 
 
-class GateFailed(RuntimeError):
-    """The newest partition failed freshness or quality; nothing was built."""
+class MartTestFailed(RuntimeError):
+    """A built mart holds null or repeated keys; nothing was published."""
 
 
 def gate_report(orders: DataFrame, now: dt.datetime) -> DataFrame:
@@ -64,7 +64,8 @@ def refresh(spark: SparkSession, orders: DataFrame, fulfillment: DataFrame, targ
     History is resolved once, so every mart sees the same files. The order marts roll
     up from one aggregation of history at the finest grain. Marts are staged, the 19
     tests run on the staged copies, and only when all pass is each mart replaced in
-    ``target``. A failed gate builds nothing; a failed test publishes nothing.
+    ``target``. A failed gate builds nothing; a failed test publishes nothing and
+    raises ``MartTestFailed``, so that stale marts don't pass for fresh ones.
     """
     report = spark.createDataFrame(gate_report(orders, now).collect(), REPORT_SCHEMA)
     if not quality.gate_passed(report):
@@ -74,10 +75,10 @@ def refresh(spark: SparkSession, orders: DataFrame, fulfillment: DataFrame, targ
         mart.write.mode("overwrite").parquet(os.path.join(staging, name))
     staged = {name: spark.read.parquet(os.path.join(staging, name)) for name in built}
     nulls, dups = mart_tests(staged)
-    failed_nulls = nulls.filter(~F.col("passed")).count()
-    failed_dups = dups.count()
-    if failed_nulls or failed_dups:
-        return report
+    failed = [f"{r['mart']}.{r['column']} is null" for r in nulls.filter(~F.col("passed")).collect()]
+    failed += [f"{r['mart']} repeats a key" for r in dups.select("mart").distinct().collect()]
+    if failed:
+        raise MartTestFailed("; ".join(sorted(failed)))
     for name, mart in staged.items():
         sinks.publish_mart(mart, target, name, marts.MARTS[name].schema)
     return report

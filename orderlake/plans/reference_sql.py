@@ -505,4 +505,6 @@ _REGIONS = ("Asia", "Australia and Oceania", "Central America and the Caribbean"
 REVENUE_PIVOT_SQL = ("SELECT window_start AT TIME ZONE 'UTC' AS window_start, "
                      + ", ".join(f"CAST(coalesce(sum(revenue) FILTER (WHERE region = '{r}'), 0) AS DECIMAL(25,2)) "
                                  f"AS \"{r}\"" for r in _REGIONS)
+                     + ", CAST(coalesce(sum(revenue) FILTER (WHERE region IS NULL OR region NOT IN ("
+                     + ", ".join(f"'{r}'" for r in _REGIONS) + ")), 0) AS DECIMAL(25,2)) AS \"Other\""
                      + f" FROM {_RECENT} r GROUP BY window_start ORDER BY window_start")

@@ -14,28 +14,9 @@ from orderlake.session import use_utc
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A message log at rest, as a batch DataFrame.
-
-    Decoding JSON bodies costs far more per row than reading them, so a log that
-    arrives in fewer scan partitions than the cluster has cores (one large row group,
-    say) is spread round-robin first. A log of many files is left as it is.
-    """
+    """A message log at rest, as a batch DataFrame, scanned as it is stored."""
     use_utc(spark)
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan is narrower.
-
-    Sessions without access to the cluster's partition counts (Spark Connect) leave
-    the scan as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        return df
-    return df.repartition(cores) if narrow else df
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None,

@@ -46,3 +46,14 @@ def test_match_rate_is_an_existence_join(spark):
 def test_duplicate_ids_group_full_rows_only_for_repeated_ids(spark):
     text = plan_text(history.duplicate_event_ids(spark, data_dir("sf0.001")))
     assert "LeftSemi" in text
+
+
+def test_pivot_columns_add_up_to_the_revenue_of_all_regions(spark):
+    folder = data_dir("sf0.01")
+    windows = history.revenue_pivot(spark, folder).drop("window_start").collect()
+    assert sum(sum(row) for row in windows) == history.live_kpis(spark, folder).first()["total_revenue"]
+
+
+def test_topics_are_decoded_without_a_shuffle(spark):
+    plan = messages.classified_orders(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

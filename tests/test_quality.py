@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from orderlake.operators import marts, quality
-from orderlake.plans.jobs import refresh
+from orderlake.plans.jobs import MartTestFailed, refresh
 from orderlake.sources.tables import latest_partition
 from tests.conftest import data_dir
 
@@ -78,7 +81,8 @@ def test_failed_gate_publishes_nothing(spark, tmp_path):
     assert not quality.gate_passed(report) and not target.exists()
 
 
-def test_refresh_publishes_identical_marts_twice(spark, tmp_path):
+def clean_history(spark):
+    """History that passes the gate, and all fulfillment rows."""
     folder = data_dir("sf0.001")
     history = spark.read.parquet(f"{folder}/order_history.parquet").filter("region is not null")
     fulfillment = spark.read.parquet(f"{folder}/fulfillment_history.parquet")
@@ -88,6 +92,11 @@ def test_refresh_publishes_identical_marts_twice(spark, tmp_path):
                            "'Europe','Middle East and North Africa','North America','Sub-Saharan Africa') "
                            "and order_id is not null and units_sold is not null and unit_price is not null "
                            "and total_revenue is not null")
+    return clean, fulfillment
+
+
+def test_refresh_publishes_identical_marts_twice(spark, tmp_path):
+    clean, fulfillment = clean_history(spark)
     now = dt.datetime(2024, 5, 10, 0, 30, tzinfo=UTC)
     for run in ("one", "two"):
         report = refresh(spark, clean, fulfillment, str(tmp_path / run), now, str(tmp_path / f"staging-{run}"))
@@ -99,6 +108,16 @@ def test_refresh_publishes_identical_marts_twice(spark, tmp_path):
         assert quality.snapshot_diff(a, b).count() == 0
 
 
+def test_a_null_key_in_an_older_partition_is_an_error(spark, tmp_path):
+    clean, fulfillment = clean_history(spark)
+    oldest = clean.orderBy("event_ts").limit(1).withColumn("region", F.lit(None).cast("string"))
+    target = tmp_path / "marts"
+    with pytest.raises(MartTestFailed, match="regional_sales.region is null"):
+        refresh(spark, clean.unionByName(oldest), fulfillment, str(target), dt.datetime(2024, 5, 10, 0, 30, tzinfo=UTC),
+                str(tmp_path / "staging"))
+    assert not target.exists()
+
+
 def test_empty_history_fails_the_gate_without_building(spark, tmp_path):
     empty = spark.createDataFrame([], HISTORY)
     fulfillment = spark.createDataFrame([], "event_date date, region string, sales_channel string, "

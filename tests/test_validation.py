@@ -63,6 +63,11 @@ def test_bad_frames_are_malformed(spark):
         None,                               # no value at all
         framed("[1, 2, 3]"),                # not an object
         b"\x00\x00",                        # shorter than a header
+        good + b" and more",                # text after the object
+        good + good[5:],                    # two objects in a row
+        good + b"," + good[5:],             # two objects as a list
+        good + b"]",                        # a stray bracket
+        good.replace(b'"', b"'"),           # single quotes
     ]
     reasons = [r["dlq_reason"] for r in _classify(spark, values).orderBy("offset").collect()]
     assert reasons == ["malformed_bytes"] * len(values)
@@ -117,6 +122,8 @@ SHIP = {"event_id": "s1", "placed_event_id": "evt-1", "order_id": 1, "shipped_at
     ("truncated body", framed(SHIP, schema_id=8)[:-5], "bad_body"),
     ("placed id as a number", framed({**SHIP, "placed_event_id": 17}, schema_id=8), "bad_body"),
     ("order id as text", framed({**SHIP, "order_id": "1"}, schema_id=8), "bad_body"),
+    ("text after the object", framed(SHIP, schema_id=8) + b" more", "bad_body"),
+    ("two objects", framed(SHIP, schema_id=8) + framed(SHIP, schema_id=8)[5:], "bad_body"),
     ("missing shipped_at", framed({k: v for k, v in SHIP.items() if k != "shipped_at"}, schema_id=8), "bad_body"),
     ("shipped_at not a time", framed({**SHIP, "shipped_at": "not a time"}, schema_id=8), "bad_time"),
 ], ids=lambda x: x if isinstance(x, str) else None)
