@@ -8,8 +8,10 @@ least 0.75, and groups are the connected components of these links.
 2. In every bucket of equal band keys, members are compared with the bucket's least member
    only. Signatures sort out unlikely pairs, full shingle sets confirm the rest, and
    components join what is linked. A large group of copies costs one comparison a copy.
-3. Only buckets that still hold several components are compared pair by pair, signatures
-   against signatures in blocks of bounded size; likely pairs are confirmed on full sets.
+3. Only buckets that still hold several components are compared pair by pair, in blocks of
+   bounded size. Signatures tell which members may have a partner in another component;
+   these are compared on full sets inside the block's task, which returns only links that
+   join components. So no step lists the pairs of a family, however many are nearly similar.
 
 With 40 bands of 5 minima, a pair at the limit shares no bucket with a probability of 2e-5,
 and a closer pair with less.
@@ -37,7 +39,7 @@ BANDS, ROWS = 40, 5
 SIMILARITY_PERCENT = 75
 # Estimates from 200 minima stray by 0.03 at the limit; six times that loses no real pair.
 LEAST_ESTIMATE = 0.57
-BLOCK = 2_000
+BLOCK = 1_000
 
 _CACHE_LIMIT = 500_000
 
@@ -148,31 +150,46 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                       .filter(similar("text_u", "text_v")).select("u", "v"), "links")
 
 
-def _confirmed_by_part(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (part, u, v) whose full shingle sets are similar enough.
+def _joining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (u, v) on full shingle sets that join different components within a part.
 
-    Where many texts are nearly similar, pairs far outnumber texts. So each part gets every
-    text it needs once, and the pairs are formed in its task.
+    ``members`` (part, id, component). Links that would close a circle are left out, so a
+    part returns fewer links than it has members.
     """
-    needed = pairs.select(F.col("part").alias("place"), F.explode(F.array("u", "v")).alias("id")).distinct()
-
-    def compare(links: pd.DataFrame, bodies: pd.DataFrame) -> pd.DataFrame:
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
         shingles = shingler()
-        sets = {key: shingles(text) for key, text in zip(bodies["id"], bodies["text"])}
-        kept = []
-        for u, v in zip(links["u"], links["v"]):
-            x, y = sets[u], sets[v]
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            if 100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared):
-                kept.append((u, v))
-        return pd.DataFrame(kept, columns=["u", "v"], dtype="int64")
-
-    return staged(pairs.groupBy("part").cogroup(needed.join(texts.toDF("id", "text"), "id").groupBy("place"))
-                  .applyInPandas(compare, "u long, v long"), "links")
-
-
-def _mixed_bucket_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Likely pairs (part, u, v) between different components that still share a bucket.
+        # Members of the largest component come last and need no comparison with each other.
+        group = group.assign(weight=group.groupby("component")["id"].transform("size")).sort_values(["weight", "component"])
+        sets = [shingles(text) for text in group.pop("text")]
+        sizes = np.array([len(found) for found in sets])
+        ids, label = (group[c].to_numpy()[sizes > 0] for c in ("id", "component"))
+        sizes = sizes[sizes > 0]
+        links = []
+        if len(sizes) > 1:
+            _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+            marked = np.zeros(len(codes), dtype=np.int32)
+            label = label.copy()
+        for i in range(len(sizes) - 1):
+            if (label[i + 1:] == label[i]).all():
+                continue
+            own, first = codes[starts[i]:starts[i] + sizes[i]], starts[i + 1]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[codes[first:]], starts[i + 1:] - first)
+            marked[own] = 0
+            similar = 100 * shared >= SIMILARITY_PERCENT * (sizes[i] + sizes[i + 1:] - shared)
+            for j in np.flatnonzero(similar) + i + 1:
+                if label[j] != label[i]:
+                    links.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                    label[label == label[j]] = label[i]
+        return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+
+    return staged(members.join(texts.toDF("id", "text"), "id").groupBy("part").applyInPandas(compare, "u long, v long"),
+                  "links")
+
+
+def _mixed_bucket_members(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Members (part, id, component) that may be similar to one of another component.
 
     ``members`` (bucket, id). Buckets above ``BLOCK`` members are split into blocks, and each
     pair of blocks is a task's work of its own, so no bucket is ever gathered whole.
@@ -190,20 +207,18 @@ def _mixed_bucket_pairs(members: DataFrame, components: DataFrame, sketches: Dat
                      (F.col("own") <= F.col("other")).alias("first"), (F.col("own") >= F.col("other")).alias("second"),
                      "id", "component", "n", "sketch"))
 
-    def compare(group: pd.DataFrame) -> list[pd.DataFrame]:
-        found = []
-        ids, component, n = (group[c].to_numpy() for c in ("id", "component", "n"))
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        component, n = group["component"].to_numpy(), group["n"].to_numpy()
         sketch = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(len(group), -1)
         second = np.flatnonzero(group["second"].to_numpy())
+        likely = np.zeros(len(group), dtype=bool)
         for i in np.flatnonzero(group["first"].to_numpy()):
             others = second[(component[second] != component[i])
                             & (100 * np.minimum(n[second], n[i]) >= SIMILARITY_PERCENT * np.maximum(n[second], n[i]))]
-            if len(others):
-                close = others[(sketch[others] == sketch[i]).mean(axis=1) >= LEAST_ESTIMATE]
-                if len(close):
-                    found.append(pd.DataFrame({"part": group["part"].iloc[0], "u": np.maximum(ids[close], ids[i]),
-                                               "v": np.minimum(ids[close], ids[i])}))
-        return found
+            close = others[(sketch[others] == sketch[i]).mean(axis=1) >= LEAST_ESTIMATE]
+            if len(close):
+                likely[i] = likely[close] = True
+        return group.loc[likely, ["part", "id", "component"]]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
@@ -212,13 +227,13 @@ def _mixed_bucket_pairs(members: DataFrame, components: DataFrame, sketches: Dat
             part = rows["part"].to_numpy()
             edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)]
             for start, end in zip(edges[:-2], edges[1:-1]):
-                yield from compare(rows.iloc[start:end])
+                yield compare(rows.iloc[start:end].reset_index(drop=True))
             waiting = rows.iloc[edges[-2]:] if len(part) else None
         if waiting is not None:
-            yield from compare(waiting)
+            yield compare(waiting.reset_index(drop=True))
 
     return (parts.repartition("part").sortWithinPartitions("part")
-            .mapInPandas(run, "part long, u long, v long").groupBy("u", "v").agg(F.min("part").alias("part")))
+            .mapInPandas(run, "part long, id long, component long"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -235,8 +250,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     stars = members.filter("id != v").select(F.col("id").alias("u"), "v").distinct()
     links = _confirmed(_likely(stars, sketches), docs)
     components = staged(connected_components(links), "components")
-    rest = staged(_mixed_bucket_pairs(members.select("bucket", "id"), components, sketches), "mixed-pairs")
-    more = _confirmed_by_part(rest, docs)
+    more = _joining_links(_mixed_bucket_members(members.select("bucket", "id"), components, sketches), docs)
     if not more.isEmpty():
         components = staged(connected_components(links.unionAll(more)), "components")
     groups = (distinct.select("digest", F.col("id").alias("node")).join(components, "node", "left")

@@ -3,6 +3,7 @@
 import random
 import re
 
+from orderlake.llm import near_dedup
 from orderlake.llm.components import connected_components
 from orderlake.llm.near_dedup import near_duplicates
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -55,6 +56,18 @@ def test_groups_equal_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == dict(enumerate(map(len, sets)))
 
 
+def test_a_family_just_under_the_limit_in_small_blocks(spark, monkeypatch):
+    """Texts that share a passage, nearly all too different to be linked, over many blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    shared = " ".join(f"{w}{i}" for i, w in enumerate(prose(120, 5).split()))
+    texts = [shared + " " + " ".join(f"own{n}x{i}" for i in range(14 + n % 12)) for n in range(60)]
+    sets = [shingles(t) for t in texts]
+    links = [(a, b) for a in range(60) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    expected = groups(links, range(60))
+    assert 1 < len(set(expected.values())) < 60
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()} == expected
+
+
 def test_rows_without_a_key_are_linked_with_nothing(spark):
     text = prose(40, 1)
     docs = spark.createDataFrame([(None, text), (5, text), (9, text), (3, None)], "doc_id long, text string")
