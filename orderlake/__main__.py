@@ -2,8 +2,8 @@
 
     python -m orderlake ingest    --orders SRC --shipments SRC --root OUT [--format kafka] [--bounded]
     python -m orderlake refresh   --history P --fulfillment P --target OUT [--now ISO]
-    python -m orderlake export    --history P --fulfillment P --root OUT [--run-date YYYY-MM-DD]
-    python -m orderlake replicate --live P --history P --fulfillment P --target OUT [--now ISO]
+    python -m orderlake export    --marts P --root OUT [--run-date YYYY-MM-DD]
+    python -m orderlake replicate --live P --marts P --target OUT [--now ISO]
     python -m orderlake backfill  --csv P --bronze OUT --rejects OUT [--event-time ISO]
     python -m orderlake produce   --csv P --orders-log OUT --shipments-log OUT [--event-time ISO]
     python -m orderlake compact   --live P
@@ -51,9 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh")
     export = sub.add_parser("export")
     replicate = sub.add_parser("replicate")
-    for p in (refresh, export, replicate):
-        p.add_argument("--history", required=True)
-        p.add_argument("--fulfillment", required=True)
+    refresh.add_argument("--history", required=True)
+    refresh.add_argument("--fulfillment", required=True)
+    for p in (export, replicate):
+        p.add_argument("--marts", required=True, help="the target that refresh publishes to")
     refresh.add_argument("--target", required=True)
     refresh.add_argument("--now")
     export.add_argument("--root", required=True)
@@ -96,16 +97,10 @@ def main(argv: list[str] | None = None) -> int:
         report.show(truncate=False)
         return 0 if quality.gate_passed(report) else 1
     elif args.job == "export":
-        built = jobs.build_marts_once(spark, read_bronze_orders(spark, args.history),
-                                      read_bronze_fulfillment(spark, args.fulfillment),
-                                      os.path.join(args.root, "_staging"))
-        jobs.export_marts(spark, built, args.root, dt.date.fromisoformat(args.run_date))
+        jobs.export_marts(spark, jobs.published_marts(spark, args.marts), args.root, dt.date.fromisoformat(args.run_date))
     elif args.job == "replicate":
-        built = jobs.build_marts_once(spark, read_bronze_orders(spark, args.history),
-                                      read_bronze_fulfillment(spark, args.fulfillment),
-                                      os.path.join(args.target, "_staging"))
         live = read_keyed_table(spark, args.live, LIVE_METRIC_KEYS)
-        jobs.replicate(spark, live, built, args.target, _instant(args.now)).show()
+        jobs.replicate(spark, live, jobs.published_marts(spark, args.marts), args.target, _instant(args.now)).show()
     elif args.job == "backfill":
         jobs.backfill(read_sales_csv(spark, args.csv), args.bronze, args.rejects, _instant(args.event_time))
     elif args.job == "compact":

@@ -19,11 +19,6 @@ def cents(amount: Column, dtype=MONEY) -> Column:
     return F.when(finite, amount).cast(dtype)
 
 
-def sum_cents(amount: Column, dtype=MONEY) -> Column:
-    """Exact sum of amounts in cents; null when the group has no finite amount."""
-    return F.sum(cents(amount)).cast(dtype)
-
-
 def ratio_half_up(num: Column, num_scale: int, den: Column, den_scale: int,
                   out_scale: int, factor: int = 1) -> Column:
     """``factor * num / den`` rounded half up (away from zero) to ``out_scale`` places.

@@ -107,7 +107,6 @@ def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: st
                           well_formed.alias("well_formed"), *ORDER_EVENT_COLUMNS)
 
 
-SHIPMENT_CAUSES = ("bad_header", "bad_body", "bad_time", "valid")
 
 
 def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, fmt: str = "json",

@@ -54,16 +54,17 @@ def fulfillment(matched: DataFrame) -> DataFrame:
 def shipment_match_rate(orders: DataFrame, shipments: DataFrame, within: str = MATCH_WINDOW) -> DataFrame:
     """Per order date: valid order rows, those in at least one match, and the percentage.
 
-    Each order row gets a ``matched`` flag from a correlated ``EXISTS``, which Spark
-    plans as an existence join: one pass over the orders, and a row with several
-    shipments is still counted once. Re-sent copies are separate rows and count
-    separately.
+    Copies of an order or a shipment are folded before the join, with the orders' number
+    kept, so an event id with very many copies costs one row. A correlated ``EXISTS``,
+    planned as an existence join, then flags each order once however many shipments match.
     """
-    s = shipments.select("placed_event_id", "shipped_ts").alias("s")
+    sent = orders.groupBy("event_date", "event_id", "event_ts").agg(F.count(F.lit(1)).alias("copies"))
+    s = shipments.select("placed_event_id", "shipped_ts").distinct().alias("s")
     cond = ((F.col("s.placed_event_id") == F.col("event_id").outer())
             & (F.col("s.shipped_ts") >= F.col("event_ts").outer())
             & (F.col("s.shipped_ts") <= F.col("event_ts").outer() + F.expr(f"INTERVAL {within}")))
-    flagged = orders.select("event_date", "event_id", "event_ts").withColumn("matched", s.where(cond).exists())
+    flagged = sent.withColumn("matched", s.where(cond).exists())
     return (flagged.groupBy("event_date")
-            .agg(F.count(F.lit(1)).alias("valid_orders"), F.count_if("matched").alias("matched_orders"))
+            .agg(F.sum("copies").alias("valid_orders"),
+                 F.sum(F.when(F.col("matched"), F.col("copies")).otherwise(0)).alias("matched_orders"))
             .withColumn("match_pct", F.col("matched_orders") * 100.0 / F.col("valid_orders")))

@@ -152,6 +152,18 @@ def duplicate_event_ids(history: DataFrame, key: str = "event_id") -> DataFrame:
     return repeated.join(copies, key).select(key, F.col("n").cast("bigint").alias("n"), "distinct_rows")
 
 
+def distinct_history(history: DataFrame, key: str = "event_id") -> DataFrame:
+    """History with rows stored more than once kept once.
+
+    Equal rows share an event id, so only rows with a repeated id are compared whole.
+    """
+    repeated = (history.groupBy(F.col(key).alias("repeated")).agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") > 1).select("repeated"))
+    same = F.col(key).eqNullSafe(F.col("repeated"))
+    return (history.join(repeated, same, "left_anti")
+            .unionByName(history.join(repeated, same, "left_semi").distinct()))
+
+
 def snapshot_diff(a: DataFrame, b: DataFrame, places: int = 6) -> DataFrame:
     """Rows of ``a`` not matched in ``b`` (side 'a') and of ``b`` not in ``a`` (side 'b').
 

@@ -49,7 +49,6 @@ ORDER_RULES: tuple[Rule, ...] = (
     Rule("invalid_timestamp", lambda: iso_instant(F.col("event_time")).isNull()),
 )
 
-REJECTION_REASONS = tuple(dict.fromkeys(rule.label for rule in ORDER_RULES))
 
 
 def rejection_reason(rules: tuple[Rule, ...] = ORDER_RULES) -> Column:

@@ -108,7 +108,7 @@ def mart_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def mart_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Regional sales built from all stored rows against one built from distinct rows."""
     rows = history(spark, folder)
-    return quality.snapshot_diff(marts.regional_sales(rows), marts.regional_sales(rows.distinct()))
+    return quality.snapshot_diff(marts.regional_sales(rows), marts.regional_sales(quality.distinct_history(rows)))
 
 
 def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from orderlake.schemas import (BRONZE_ORDER_COLUMNS, ORDER_EVENT_COLUMNS, ORDERS
 from orderlake.session import fresh_folder
 from orderlake.sinks import tables as sinks
 from orderlake.sources.messages import read_topic
-from orderlake.sources.tables import latest_partition, read_table
+from orderlake.sources.tables import latest_partition, read_bronze_orders, read_serving_table, read_table
 
 RUN_DATE = dt.date(2024, 5, 10)
 BACKFILL_TIME = dt.datetime(2024, 5, 10, 0, 0, tzinfo=UTC)
@@ -91,6 +91,11 @@ def refresh_marts(spark: SparkSession, folder: str, now: dt.datetime = REFRESH_T
                    os.path.join(root, "marts"), now, os.path.join(root, "staging"))
 
 
+def published_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The five marts as ``refresh`` last published them in ``target``."""
+    return {name: read_serving_table(spark, target, name) for name in marts.MARTS}
+
+
 def export_marts(spark: SparkSession, built: dict[str, DataFrame], root: str, run_date: dt.date,
                  database: str = "warehouse") -> dict[str, DataFrame]:
     """Export every mart as a dated snapshot and load each into ``database.<mart>``."""
@@ -155,7 +160,7 @@ def backfill_bronze_from_csv(spark: SparkSession, folder: str, event_time: dt.da
     bronze = os.path.join(root, "bronze_orders")
     backfill(read_table(spark, folder, SALES_ROWS).select(*SALES_COLUMNS), bronze,
              os.path.join(root, "rejects"), event_time)
-    return spark.read.parquet(bronze).select(*BRONZE_ORDER_COLUMNS)
+    return read_bronze_orders(spark, bronze)
 
 
 # Shipments follow their order by 5 to 30 seconds.
@@ -165,19 +170,21 @@ MAX_SHIP_DELAY_SECONDS = 30
 
 def produce(spark: SparkSession, sales: DataFrame, order_log: str, shipment_log: str,
             event_time: dt.datetime | None = None) -> None:
-    """Publish one order message per accepted sales row, then one shipment per order message.
+    """Publish one order message per accepted sales row, and one shipment per order message.
 
-    Order messages are written first; shipments are derived from the written log, so
-    each names the ``event_id`` its order was published with. Each shipment follows
-    its order by a delay in [5, 30] seconds taken from a hash of the order's event id.
+    The typed events are stored first and both kinds of message come from them, so each
+    shipment names the ``event_id`` its order was published with, and earlier runs into the
+    same logs are left alone. Each shipment follows its order by a delay in [5, 30] seconds
+    taken from a hash of the order's event id.
     """
-    orders = events.normalize_orders(sales, event_time)
+    staged = fresh_folder(spark, "produced-events")
+    events.normalize_orders(sales, event_time).write.parquet(staged)
+    orders = spark.read.parquet(staged)
     sinks.write_messages(events.encode_order_messages(orders), order_log, ORDERS_TOPIC)
-    published = decode.decode_orders(read_topic(spark, order_log)).filter("well_formed")
     spread = MAX_SHIP_DELAY_SECONDS - MIN_SHIP_DELAY_SECONDS + 1
     delay = F.lit(MIN_SHIP_DELAY_SECONDS) + F.pmod(F.xxhash64("event_id"), F.lit(spread))
-    shipped_at = F.timestamp_seconds(F.unix_seconds(F.col("event_time").try_cast("timestamp")) + delay)
-    ships = events.shipment_events(published, shipped_at)
+    shipped_at = F.timestamp_seconds(F.unix_seconds("event_ts") + delay)
+    ships = events.shipment_events(orders, shipped_at)
     sinks.write_messages(events.encode_shipment_messages(ships), shipment_log, SHIPMENTS_TOPIC)
 
 

@@ -1,8 +1,8 @@
 """Streaming ingest over stored topics.
 
-Each query first publishes the stored topic tables to message logs (the offline
-stand-in for the broker), then runs the streaming queries with bounded triggers in a
-fresh folder below the shared checkpoint root, and returns what the sinks hold.
+Each query streams the stored topic tables (the offline stand-in for the broker) where
+they lie, with bounded triggers and a fresh folder below the shared checkpoint root, and
+returns what the sinks hold.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from orderlake.functions.times import utc_date
 from orderlake.operators import metrics
 from orderlake.plans import messages as message_plans
 from orderlake.plans.history import MINUTE_METRICS
-from orderlake.schemas import BRONZE_FULFILLMENT_COLUMNS, BRONZE_ORDER_COLUMNS, DEAD_LETTER_SCHEMA, LIVE_METRIC_KEYS
+from orderlake.schemas import DEAD_LETTER_SCHEMA, LIVE_METRIC_KEYS
 from orderlake.session import fresh_folder
-from orderlake.sinks.tables import VersionedTable, write_messages_as_is
-from orderlake.sources.messages import read_topic, read_topic_stream
-from orderlake.sources.tables import read_table, table_path
+from orderlake.sinks.tables import VersionedTable
+from orderlake.sources.messages import read_stored_topic_stream, read_topic, read_topic_stream
+from orderlake.sources.tables import read_bronze_fulfillment, read_bronze_orders, read_table, table_path
 from orderlake.streaming import queries as sq
 from orderlake.streaming.replay import replay_in_slices
 
@@ -32,6 +32,7 @@ class IngestRun:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.root = fresh_folder(spark, purpose)
+        self.stored: dict[str, tuple[str, str]] = {}
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -39,11 +40,9 @@ class IngestRun:
     def checkpoint(self, query: str) -> str:
         return self.path("checkpoints", query)
 
-    def publish(self, folder: str, table: str, topic: str) -> str:
-        """Copy a stored topic table into this run's message log for ``topic``."""
-        log = self.path("topics", topic)
-        write_messages_as_is(read_topic(self.spark, table_path(folder, table)), log)
-        return log
+    def subscribe(self, folder: str, table: str, topic: str) -> None:
+        """Stream ``topic`` from a stored table instead of this run's own message log."""
+        self.stored[topic] = (folder, table)
 
     @property
     def partitions(self) -> int:
@@ -55,6 +54,8 @@ class IngestRun:
             return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def stream(self, topic: str) -> DataFrame:
+        if topic in self.stored:
+            return read_stored_topic_stream(self.spark, *self.stored[topic])
         return read_topic_stream(self.spark, self.path("topics", topic))
 
     def live_table(self, folder: str) -> VersionedTable:
@@ -64,33 +65,25 @@ class IngestRun:
         return table
 
 
-def _bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*BRONZE_ORDER_COLUMNS)
-
-
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     """Dead letters stored as keyed JSON messages, with the JSON fields as columns."""
     stored = spark.read.parquet(path)
     return stored.select("key", F.from_json("value", DEAD_LETTER_SCHEMA).alias("v")).select("key", "v.*")
 
 
-def _fulfillment(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*BRONZE_FULFILLMENT_COLUMNS)
-
-
 def ingest_bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Stored order history after streaming the whole order topic."""
     run = IngestRun(spark, "bronze-orders")
-    run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
+    run.subscribe(folder, message_plans.ORDER_MESSAGES, "orders")
     q = sq.start_bronze_orders(run.stream("orders"), run.path("bronze_orders"), run.checkpoint("bronze_orders"))
     sq.await_all([q])
-    return _bronze(spark, run.path("bronze_orders"))
+    return read_bronze_orders(spark, run.path("bronze_orders"))
 
 
 def ingest_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters published while streaming the whole order topic."""
     run = IngestRun(spark, "dead-letters")
-    run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
+    run.subscribe(folder, message_plans.ORDER_MESSAGES, "orders")
     q = sq.start_dead_letters(run.stream("orders"), run.path("dead_letters"), run.checkpoint("dead_letters"))
     sq.await_all([q])
     return read_dead_letters(spark, run.path("dead_letters"))
@@ -99,7 +92,7 @@ def ingest_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_live_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The live serving table after upserting per-minute metrics of the whole order topic."""
     run = IngestRun(spark, "live-metrics")
-    run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
+    run.subscribe(folder, message_plans.ORDER_MESSAGES, "orders")
     table = run.live_table(folder)
     q = sq.start_live_metrics(run.stream("orders"), table, run.checkpoint("live_metrics"), partitions=run.partitions)
     sq.await_all([q])
@@ -109,12 +102,12 @@ def ingest_live_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_fulfillment(spark: SparkSession, folder: str) -> DataFrame:
     """Stored fulfillment durations after streaming both topics through the interval join."""
     run = IngestRun(spark, "fulfillment")
-    run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
-    run.publish(folder, message_plans.SHIPMENT_MESSAGES, "order_shipped")
+    run.subscribe(folder, message_plans.ORDER_MESSAGES, "orders")
+    run.subscribe(folder, message_plans.SHIPMENT_MESSAGES, "order_shipped")
     q = sq.start_fulfillment(run.stream("orders"), run.stream("order_shipped"),
                              run.path("bronze_fulfillment"), run.checkpoint("fulfillment"), partitions=run.partitions)
     sq.await_all([q])
-    return _fulfillment(spark, run.path("bronze_fulfillment"))
+    return read_bronze_fulfillment(spark, run.path("bronze_fulfillment"))
 
 
 def start_ingest(run: IngestRun, folder: str) -> list:
@@ -126,15 +119,15 @@ def start_ingest(run: IngestRun, folder: str) -> list:
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole ingest job over both topics and report rows per sink."""
     run = IngestRun(spark, "ingest")
-    run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
-    run.publish(folder, message_plans.SHIPMENT_MESSAGES, "order_shipped")
+    run.subscribe(folder, message_plans.ORDER_MESSAGES, "orders")
+    run.subscribe(folder, message_plans.SHIPMENT_MESSAGES, "order_shipped")
     sq.await_all(start_ingest(run, folder))
     table = VersionedTable(run.path("live_metrics"), LIVE_METRIC_KEYS)
     counts = [
-        ("bronze_orders", spark.read.parquet(run.path("bronze_orders")).count()),
+        ("bronze_orders", read_bronze_orders(spark, run.path("bronze_orders")).count()),
         ("dead_letters", spark.read.parquet(run.path("dead_letters")).count()),
         ("live_metrics", table.read(spark).count()),
-        ("bronze_fulfillment", spark.read.parquet(run.path("bronze_fulfillment")).count()),
+        ("bronze_fulfillment", read_bronze_fulfillment(spark, run.path("bronze_fulfillment")).count()),
     ]
     return spark.createDataFrame(counts, "sink string, rows bigint")
 
@@ -142,7 +135,7 @@ def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running outcome counts after streaming the whole order topic."""
     run = IngestRun(spark, "rejection-counts")
-    run.publish(folder, message_plans.ORDER_MESSAGES, "orders")
+    run.subscribe(folder, message_plans.ORDER_MESSAGES, "orders")
     table = VersionedTable(run.path("rejection_counts"), ["dlq_reason"])
     q = sq.start_rejection_counts(run.stream("orders"), table, run.checkpoint("rejection_counts"),
                                   partitions=run.partitions)
@@ -199,7 +192,7 @@ def fulfillment_late_matches(spark: SparkSession, folder: str, slices: int = REP
                                            partitions=run.partitions)])
 
     replay_in_slices(topics, run.path("topics"), slices, run_slice)
-    kept = (spark.read.parquet(run.path("bronze_fulfillment"))
+    kept = (read_bronze_fulfillment(spark, run.path("bronze_fulfillment"))
             .groupBy("event_date").agg(F.count(F.lit(1)).alias("stream_matches")))
     batch = (message_plans.shipment_matches(spark, folder)
              .groupBy(utc_date(F.col("event_ts")).alias("event_date"))

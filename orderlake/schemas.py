@@ -71,13 +71,17 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 # Stored order history: the event fields with typed dates, plus the instant and its UTC date.
-BRONZE_ORDER_COLUMNS = [
-    "event_id", "event_time", "order_id", "region", "country", "item_type",
-    "sales_channel", "order_priority", "order_date", "ship_date", "units_sold",
-    "unit_price", "unit_cost", "total_revenue", "total_cost", "total_profit",
-    "event_ts", "event_date",
-]
-BRONZE_FULFILLMENT_COLUMNS = ["event_date", "region", "sales_channel", "fulfillment_seconds"]
+BRONZE_ORDER_SCHEMA = T.StructType(
+    [T.StructField(n, T.DateType() if n in ("order_date", "ship_date") else t) for n, t in ORDER_EVENT_FIELDS]
+    + [T.StructField("event_ts", T.TimestampType()), T.StructField("event_date", T.DateType())])
+BRONZE_ORDER_COLUMNS = BRONZE_ORDER_SCHEMA.names
+BRONZE_FULFILLMENT_SCHEMA = T.StructType([
+    T.StructField("event_date", T.DateType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("sales_channel", T.StringType()),
+    T.StructField("fulfillment_seconds", T.LongType()),
+])
+BRONZE_FULFILLMENT_COLUMNS = BRONZE_FULFILLMENT_SCHEMA.names
 
 DEAD_LETTER_SCHEMA = T.StructType([
     T.StructField("dlq_reason", T.StringType()),

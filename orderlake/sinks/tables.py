@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from orderlake.operators.marts import conform
-from orderlake.schemas import BRONZE_ORDER_COLUMNS
+from orderlake.schemas import BRONZE_ORDER_COLUMNS, MESSAGE_SCHEMA
+from orderlake.sources.tables import backfill_root, is_stored
 
 
 def write_messages(messages: DataFrame, target: str, topic: str, fmt: str = "parquet",
@@ -22,17 +23,20 @@ def write_messages(messages: DataFrame, target: str, topic: str, fmt: str = "par
 
     With ``fmt="kafka"`` the broker assigns partitions and offsets. A Parquet message
     log is written with the log's columns: the partition comes from the key's hash,
-    so one key stays in one partition; offsets are unique and increasing within each
-    writing task, but not contiguous; ``timestamp`` is the write time.
+    so one key stays in one partition; offsets go on from the log's end, unique and
+    increasing within each writing task, but not contiguous; ``timestamp`` is the write time.
     """
     if fmt == "kafka":
         (messages.select("key", "value").withColumn("topic", F.lit(topic))
          .write.format("kafka").options(**(options or {})).save())
         return
+    spark, end = messages.sparkSession, None
+    if is_stored(spark, target):
+        end = spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(target).agg(F.max("offset")).first()[0]
     log = messages.select(
         "key", "value", F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(0 if end is None else end + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     log.write.mode("append").format(fmt).options(**(options or {})).save(target)
@@ -45,8 +49,11 @@ def write_messages_as_is(messages: DataFrame, target: str) -> None:
 
 
 def append_bronze_orders(valid: DataFrame, path: str) -> None:
-    """Append valid order events to stored history, partitioned by ``event_date``."""
-    valid.select(*BRONZE_ORDER_COLUMNS).write.mode("append").partitionBy("event_date").parquet(path)
+    """Append valid order events to the history at ``path``, partitioned by ``event_date``.
+
+    They go to the folder for backfills beside it, which ``read_bronze_orders`` reads too.
+    """
+    valid.select(*BRONZE_ORDER_COLUMNS).write.mode("append").partitionBy("event_date").parquet(backfill_root(path))
 
 
 def publish_mart(mart: DataFrame, target: str, name: str, schema=None, fmt: str = "parquet",
@@ -104,10 +111,10 @@ def replace_counted(df: DataFrame, target: str, name: str, fmt: str = "parquet",
 class VersionedTable:
     """A keyed table on plain Parquet that supports idempotent upserts.
 
-    Each write lands in its own ``version=<n>`` folder (a micro-batch id), replacing
-    that folder, so replaying a batch rewrites the same rows. Reading keeps, per key,
-    the row of the greatest version. ``compact`` folds all versions into the newest
-    one and records it, after which reads prune the older folders.
+    Each write lands in its own ``version=<n>`` folder, replacing that folder, so
+    replaying a batch rewrites the same rows. Reading keeps, per key, the row of the
+    greatest version. ``compact`` folds all versions but the last into one table, after
+    which reads skip their folders.
     """
 
     def __init__(self, path: str, keys: list[str]):
@@ -125,41 +132,60 @@ class VersionedTable:
         """Insert new keys and replace the values of existing ones."""
         self.write_version(df, version)
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.parquet(self.path)
-        floor = self._compacted_version(spark)
-        return stored if floor is None else stored.filter(F.col("version") >= F.lit(floor))
+    def first_version(self, spark: SparkSession, checkpoint: str) -> int:
+        """The version of a stream's batch 0, kept with the stream's checkpoint.
 
-    def _compacted_version(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.json(os.path.join(self.path, "_compacted")).first()
-        except AnalysisException:
-            return None
-        return None if row is None else int(row["version"])
+        Batch ids start again with a new checkpoint. Its versions then follow those
+        already stored, so that newer values replace older ones.
+        """
+        note = os.path.join(checkpoint, "first_version")
+        saved = spark.read.schema("version bigint").json(note).first() if is_stored(spark, note) else None
+        if saved is not None:
+            return saved["version"]
+        newest = self._stored(spark).agg(F.max("version")).first()[0] if is_stored(spark, self.path) else None
+        first = 0 if newest is None else newest + 1
+        spark.createDataFrame([(first,)], "version bigint").write.mode("append").json(note)
+        return first
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        stored = self._stored(spark)
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        stored = spark.read.parquet(self.path)
+        notes = os.path.join(self.path, "_compacted")
+        last = None
+        if is_stored(spark, notes):
+            last = spark.read.schema("version bigint, folder string").json(notes).orderBy(F.desc("version")).first()
+        if last is None:
+            return stored
+        folded = spark.read.parquet(os.path.join(self.path, last["folder"]))
+        return stored.filter(F.col("version") > last["version"]).unionByName(folded)
+
+    def _newest_rows(self, stored: DataFrame) -> DataFrame:
         values = [c for c in stored.columns if c not in self.keys and c != "version"]
         newest = F.max_by(F.struct(*values), F.col("version")).alias("row")
         return stored.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._newest_rows(self._stored(spark))
+
     def read_latest_version(self, spark: SparkSession) -> DataFrame:
         """Rows of the newest version only, for tables rewritten whole on every batch."""
         stored = self._stored(spark)
         newest = stored.agg(F.max("version").alias("v")).first()["v"]
         return stored.filter(F.col("version") == F.lit(newest)).drop("version")
 
-    def compact(self, spark: SparkSession) -> int:
-        """Fold every version into the newest one and prune older ones from later reads.
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold every version but the last into one table; returns the newest one folded.
 
-        Run it while no batch with that id can be replayed: between bounded runs, or
-        with the writing stream stopped. Returns the version folded into.
+        The last version stays as it is, since a stream that was stopped replays its last
+        batch. Folded folders stay on disk, unread, for readers that began before.
         """
-        version = self._stored(spark).agg(F.max("version")).first()[0]
-        base = self.path.rstrip("/")
-        staged = os.path.join(os.path.dirname(base), f"_{os.path.basename(base)}_compacted_{version}")
-        self.read(spark).write.mode("overwrite").parquet(staged)
-        self.write_version(spark.read.parquet(staged), version)
-        spark.createDataFrame([(version,)], "version bigint").write.mode("overwrite").json(
+        stored = self._stored(spark)
+        last = stored.agg(F.max("version")).first()[0]
+        older = stored.filter(F.col("version") < F.lit(last))
+        version = older.agg(F.max("version")).first()[0]
+        if version is None:
+            return None
+        folder = f"_folded-{uuid.uuid4().hex[:12]}"
+        self._newest_rows(older).withColumn("version", F.lit(version)).write.parquet(os.path.join(self.path, folder))
+        spark.createDataFrame([(version, folder)], "version bigint, folder string").write.mode("append").json(
             os.path.join(self.path, "_compacted"))
         return version

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.schemas import MESSAGE_SCHEMA, ORDERS_TOPIC, SHIPMENTS_TOPIC
 from orderlake.session import use_utc
+from orderlake.sources.tables import table_path
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -44,6 +45,15 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | None = None
     return reader.format(fmt).load(source)
 
 
+def read_stored_topic_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stored topic table of ``folder`` as a stream, read where it lies.
+
+    File streams start from folders. A pattern that only this table matches lets the table
+    be a single file as well.
+    """
+    return read_topic_stream(spark, table_path(folder, f"{{{table}}}"))
+
+
 def read_order_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                       options: dict[str, str] | None = None) -> DataFrame:
     """The order topic as a stream, from its earliest offset."""

@@ -9,9 +9,13 @@ point Spark at the dataset root, so only committed files are read and filters on
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from orderlake.schemas import (BRONZE_FULFILLMENT_COLUMNS, BRONZE_FULFILLMENT_SCHEMA, BRONZE_ORDER_COLUMNS,
+                               BRONZE_ORDER_SCHEMA)
 from orderlake.session import use_utc
 
 
@@ -26,16 +30,39 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def backfill_root(path: str) -> str:
+    """Where batch jobs append to the order history at ``path``.
+
+    Of a folder that a stream writes, Spark reads only the files in the stream's own log,
+    so other writers need a folder of their own.
+    """
+    return f"{path.rstrip('/')}_backfill"
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, in whatever store it is."""
+    try:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def read_bronze_orders(spark: SparkSession, path: str) -> DataFrame:
-    """All stored order history at ``path`` (a file or an ``event_date``-partitioned root)."""
+    """All stored order history at ``path`` (a file or an ``event_date``-partitioned root),
+    with the rows backfilled beside it."""
     use_utc(spark)
-    return spark.read.parquet(path)
+    roots = [root for root in (path, backfill_root(path)) if is_stored(spark, root)]
+    read = spark.read.schema(BRONZE_ORDER_SCHEMA).parquet
+    return reduce(DataFrame.unionByName, [read(root).select(*BRONZE_ORDER_COLUMNS) for root in roots or [path]])
 
 
 def read_bronze_fulfillment(spark: SparkSession, path: str) -> DataFrame:
     """All stored order-to-shipment durations at ``path``."""
     use_utc(spark)
-    return spark.read.parquet(path)
+    return spark.read.schema(BRONZE_FULFILLMENT_SCHEMA).parquet(path).select(*BRONZE_FULFILLMENT_COLUMNS)
 
 
 def read_serving_table(spark: SparkSession, target: str, name: str, fmt: str = "parquet",

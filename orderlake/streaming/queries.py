@@ -94,10 +94,11 @@ def start_live_metrics(messages: DataFrame, table: VersionedTable, checkpoint: s
     """
     valid = validation.valid_orders(_classified(messages, schema_id))
     windows = metrics.live_metrics(with_lateness(valid, "event_ts", lateness), size)
+    first = table.first_version(messages.sparkSession, checkpoint)
     with state_partitions(messages, partitions):
         return (windows.writeStream.queryName(name).outputMode("update")
                 .option("checkpointLocation", checkpoint)
-                .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
+                .foreachBatch(lambda batch, batch_id: table.upsert(batch, first + batch_id))
                 .trigger(**(trigger or BOUNDED)).start())
 
 
@@ -125,10 +126,11 @@ def start_rejection_counts(messages: DataFrame, table: VersionedTable, checkpoin
                            name: str = "rejection_counts", partitions: int | None = None) -> StreamingQuery:
     """Running counts per outcome; the whole table is emitted after every trigger."""
     counts = validation.rejection_summary(_classified(messages, schema_id))
+    first = table.first_version(messages.sparkSession, checkpoint)
     with state_partitions(messages, partitions):
         return (counts.writeStream.queryName(name).outputMode("complete")
                 .option("checkpointLocation", checkpoint)
-                .foreachBatch(lambda batch, batch_id: table.write_version(batch, batch_id))
+                .foreachBatch(lambda batch, batch_id: table.write_version(batch, first + batch_id))
                 .trigger(**(trigger or BOUNDED)).start())
 
 
@@ -167,19 +169,20 @@ def await_any_failure(queries: list[StreamingQuery]) -> None:
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; the first failure stops the others and is raised."""
+    """Wait for every query; the first failure of any stops the others and is raised."""
+    running = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
-    except Exception:
-        for q in queries:
+        while running:
+            running[0].awaitTermination(1)
+            running = [q for q in running if q.isActive]
+            for q in queries:
+                error = q.exception()
+                if error is not None:
+                    raise error
+    finally:
+        for q in running:
             if q.isActive:
                 q.stop()
-        raise
-    for q in queries:
-        error = q.exception()
-        if error is not None:
-            raise error
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:

@@ -4,6 +4,7 @@ the bounded ingest stores them, and the refresh gates and publishes the marts.""
 import datetime as dt
 
 from orderlake.__main__ import main
+from orderlake.operators.marts import MARTS
 from orderlake.schemas import SALES_COLUMNS, SALES_CSV_HEADERS
 from tests.conftest import data_dir
 
@@ -28,13 +29,13 @@ def test_sales_file_to_published_marts(spark, tmp_path):
     target = str(tmp_path / "marts")
     code = main(["refresh", "--history", f"{root}/bronze_orders", "--fulfillment", f"{root}/bronze_fulfillment",
                  "--target", target, "--now", "2024-05-10T01:00:00+00:00"])
-    gate_ok = code == 0
-    published = (tmp_path / "marts" / "regional_sales").exists()
-    assert published == gate_ok
+    assert code == 0
     replica = str(tmp_path / "replica")
-    assert main(["replicate", "--live", f"{root}/live_metrics", "--history", f"{root}/bronze_orders",
-                 "--fulfillment", f"{root}/bronze_fulfillment", "--target", replica,
+    assert main(["replicate", "--live", f"{root}/live_metrics", "--marts", target, "--target", replica,
                  "--now", "2024-05-10T01:00:00+00:00"]) == 0
     live = spark.read.parquet(f"{replica}/live_order_metrics")
     assert "version" not in live.columns
     assert live.count() == live.select("window_start", "region", "sales_channel").distinct().count() > 0
+    for name in MARTS:
+        published, copied = (spark.read.parquet(f"{place}/{name}") for place in (target, replica))
+        assert published.count() > 0 and published.exceptAll(copied).isEmpty() and copied.exceptAll(published).isEmpty()

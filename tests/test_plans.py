@@ -43,6 +43,14 @@ def test_match_rate_is_an_existence_join(spark):
     assert "ExistenceJoin" in text
 
 
+def test_copies_are_folded_before_the_match_and_only_repeated_ids_compared_whole(spark):
+    rate = messages.shipment_match_rate(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    join = rate.index("ExistenceJoin")
+    assert rate.index("Aggregate", join) > join and rate.count("Aggregate") == 3
+    diff = history.mart_snapshot_diff(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in diff and "LeftSemi" in diff
+
+
 def test_duplicate_ids_group_full_rows_only_for_repeated_ids(spark):
     text = plan_text(history.duplicate_event_ids(spark, data_dir("sf0.001")))
     assert "LeftSemi" in text

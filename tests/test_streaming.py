@@ -64,11 +64,11 @@ def test_replayed_upsert_changes_nothing(spark, tmp_path):
     first = sorted(map(tuple, table.read(spark).collect()))
     table.upsert(batch, 0)
     assert sorted(map(tuple, table.read(spark).collect())) == first == [("a", 1), ("b", 5), ("c", 7)]
-    assert table.compact(spark) == 0
+    assert table.compact(spark) == -1
     assert sorted(map(tuple, table.read(spark).collect())) == first
     table.upsert(spark.createDataFrame([("a", 9)], "k string, v int"), 1)
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 9), ("b", 5), ("c", 7)]
-    assert table.compact(spark) == 1
+    assert table.compact(spark) == 0
     assert spark.read.parquet(table.path).filter("version < 1").count() > 0
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 9), ("b", 5), ("c", 7)]
 
@@ -156,8 +156,8 @@ def test_one_failing_query_ends_the_ingest(spark, tmp_path):
     import pytest
     folder = data_dir("sf0.001")
     run = IngestRun(spark, "failure-test")
-    run.publish(folder, "order_messages", "orders")
-    run.publish(folder, "shipment_messages", "order_shipped")
+    run.subscribe(folder, "order_messages", "orders")
+    run.subscribe(folder, "shipment_messages", "order_shipped")
     blocker = tmp_path / "not_a_folder"
     blocker.write_text("a file where the live table folder should be")
     broken_live = VersionedTable(str(blocker / "live"), LIVE_METRIC_KEYS)
