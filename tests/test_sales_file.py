@@ -9,6 +9,7 @@ from orderlake.plans.jobs import backfill, produce
 from orderlake.schemas import SALES_COLUMNS
 from orderlake.sources.files import read_sales_csv
 from orderlake.sources.messages import read_topic
+from orderlake.sources.tables import read_bronze_orders
 
 UTC = dt.timezone.utc
 GOOD = dict(region="Sub-Saharan Africa", country="South Africa", item_type="Fruits", sales_channel="Offline",
@@ -71,7 +72,7 @@ def test_backfill_sets_refused_and_rejected_rows_aside(spark, tmp_path):
     rows = [c for c, _ in CASES] + [{"units_sold": "-5", "total_revenue": "-46.65"}]
     bronze, rejects = str(tmp_path / "bronze"), str(tmp_path / "rejects")
     backfill(_sales(spark, rows), bronze, rejects, dt.datetime(2024, 5, 10, tzinfo=UTC))
-    stored = spark.read.parquet(bronze)
+    stored = read_bronze_orders(spark, bronze)
     assert stored.count() == sum(1 for _, v in CASES if not v)
     assert {r["event_date"] for r in stored.collect()} == {dt.date(2024, 5, 10)}
     reasons = sorted(r["reason"] for r in spark.read.parquet(rejects).collect())
