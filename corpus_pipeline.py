@@ -18,9 +18,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm import near_dedup, quality_classifier, secret_scan, toxicity
+from orderlake.llm import near_dedup, packing, quality_classifier, secret_scan, toxicity
 from orderlake.llm.corpus import staged
-from orderlake.llm.queries import packed_pieces, training_labels
+from orderlake.llm.queries import training_labels
 from orderlake.session import build_session
 from orderlake.sources.tables import read_table
 
@@ -56,8 +56,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document's tokens lies in the training sequences."""
-    return packed_pieces(docs)
+    """Each piece of each document's tokens, and where it lies in the training sequences.
+
+    ``tokens`` holds the ids as little-endian unsigned 32-bit integers; the pieces with one
+    ``sequence_id``, in the order of ``offset``, are a training sequence.
+    """
+    return packing.pack_texts(docs).withColumnsRenamed({"key": "doc_id", "key_tokens": "doc_tokens"})
 
 
 STAGES = [
