@@ -2,8 +2,8 @@
 
 Fixed patterns find credential assignments, access keys and long hexadecimal strings. On
 top of them, assignments are lexed into name-literal pairs in the usual syntaxes (``name =
-"x"``, ``name: x``, ``"name": "x"``, ``name := x``, ``name => x``). A value that is itself
-an assigned name takes that name's literal, so ``blob = "..."`` followed by ``db_password =
+"x"``, ``name: x``, ``"name": "x"``, ``name := x``, ``name => x``), with or without a type
+(``name: Type = "x"``, ``name Type = "x"``, ``Type name = "x"``). A value that is itself an assigned name takes that name's literal, so ``blob = "..."`` followed by ``db_password =
 blob`` reports the first literal. Literals are scored by how sensitive the names they reach
 are and by how random they look.
 
@@ -25,12 +25,30 @@ KINDS = ("assign", "access", "hex", "literal")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
+_ASSIGNED_LENGTH = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
+# A declared type: words with up to one number each ("uint8"), with brackets up to three deep.
+_BRACKETED = r"[^\[\]<>\n]{0,100}+"
+for _ in range(3):
+    _BRACKETED = rf"(?:[^\[\]<>\n]{{1,100}}+|[\[<]{_BRACKETED}[\]>]){{0,20}}+"
+_TYPE_WORD = r"[A-Za-z_]++(?:\d{1,3}[A-Za-z_]*+)?+(?!\w)"
+_TYPE_PART = (rf"""(?:[&*]*+(?:'\w++[ \t]++)?+(?:(?:mut|const|dyn|readonly|unsigned)[ \t]++)?+(?:\[\d*\])*+"""
+              rf"""{_TYPE_WORD}(?:(?:\.|::){_TYPE_WORD})*+|["']{_TYPE_WORD}["']|(?=[\[<]))"""
+              rf"""(?:[\[<]{_BRACKETED}[\]>])*+[?!*&]*+""")
+_TYPE = rf"{_TYPE_PART}(?:[ \t]*+[|&][ \t]*+{_TYPE_PART})*+"
+
+# name = "x", and with a type: name: Type = "x", name Type = "x" or Type name = "x".
 _PAIR = re.compile(
-    r"""(?<![\w.\-])([A-Za-z_][\w.\-]*+)["']?\]?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
-    r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"',;()\[\]{}]++))""", re.ASCII)
+    r"""(?<![\w.\-])(?P<name>[A-Za-z_][\w.\-]*+)["']?\]?"""
+    rf"""(?:[?!]?[ \t]*+:[ \t]*+(?P<type>{_TYPE})(?:[ \t]++(?==(?![=>]))|(?==[ \t]*+["']))"""
+    r"""|[ \t]++(?:[*&]|\[\d*\])*+(?P<second>[A-Za-z_][\w.\-]*+)(?:\(\d+\)|\[\d*\])?(?=[ \t]*+:?=(?![=>])))?"""
+    r"""[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
+    r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[^\s"',;()\[\]{}]++))""", re.ASCII)
+# Words beside a declared name that can't be the name themselves.
+_NO_NAMES = frozenset("string str text char byte bytes rune any object auto var let val const static final private "
+                      "public protected export local declare set def".split())
 _NAME = re.compile(r"[A-Za-z_][\w.\-]*", re.ASCII)
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(r"^(?:<.*>|\$\{.*\}|\{\{.*\}\}|%\(.*|x+|\*+|.*(?:example|changeme|placeholder|your[_-]).*)$",
@@ -45,7 +63,10 @@ SENSITIVE_WORDS = {
 
 
 class Finding(NamedTuple):
-    """A secret from ``start`` to ``end``; its value starts at ``value_start``."""
+    """A secret from ``start`` to ``end``; its value starts at ``value_start``.
+
+    An assignment pattern that met only a declared type has no value: it starts at ``end``.
+    """
 
     kind: str
     start: int
@@ -65,23 +86,38 @@ def randomness(literal: str) -> float:
     return entropy + 0.5 * kinds
 
 
-def _literals(text: str, min_score: float, min_length: int) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through other names."""
-    pairs = []
+def _names(match: re.Match) -> list[str]:
+    """The names a pair declares; of two words either may be the name, the other its type."""
+    words = [match["name"], match["second"]]
+    if words[1] is None:
+        return words[:1]
+    return [word for word in words if word.lower() not in _NO_NAMES] or words[1:]
+
+
+def _literals(text: str, min_score: float, min_length: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Spans of literals that reach a sensitive name, directly or through other names, and
+    spans of declared types."""
+    constants: dict[str, tuple[str, tuple[int, int], bool]] = {}
+    found, types = set(), []
     for match in _PAIR.finditer(text):
-        group = next(g for g in (2, 3, 4) if match.group(g) is not None)
-        pairs.append((match.group(1), match.group(group), match.span(group), group == 4))
-    constants: dict[str, tuple[str, tuple[int, int]]] = {}
-    found = set()
-    for name, value, span, bare in pairs:
+        group = next(g for g in ("double", "single", "bare") if match[g] is not None)
+        value, span, bare = match[group], match.span(group), group == "bare"
         if bare and value in constants and _NAME.fullmatch(value):
-            value, span = constants[value]
-        constants[name] = (value, span)
-        sensitivity = name_sensitivity(name)
-        if (sensitivity > 0 and len(value) >= min_length and " " not in value and not _PLACEHOLDER.match(value)
-                and sensitivity + randomness(value) >= min_score):
-            found.add(span)
-    return sorted(found)
+            value, span, bare = constants[value]
+        if match["type"] is not None:
+            types.append(match.span("type"))
+        declared = match["type"] is not None or match["second"] is not None
+        for name in _names(match):
+            constants[name] = (value, span, bare)
+            sensitivity = name_sensitivity(name)
+            if (sensitivity > 0 and len(value) >= min_length and " " not in value and not _PLACEHOLDER.match(value)
+                    and sensitivity + randomness(value) >= min_score):
+                found.add(span)
+            elif declared and not bare:  # what the fixed pattern finds where no type is between
+                assigned = _ASSIGN.search(f'{name}="{value}')
+                if assigned and len(assigned[2]) >= _ASSIGNED_LENGTH:
+                    found.add(span)
+    return sorted(found), types
 
 
 def find_secrets(text: str | None, min_score: float = 6.5, min_length: int = 8) -> list[Finding]:
@@ -89,12 +125,16 @@ def find_secrets(text: str | None, min_score: float = 6.5, min_length: int = 8)
     if not text:
         return []
     found = [Finding("assign", m.start(), m.end(), m.start(2)) for m in _ASSIGN.finditer(text)
-             if m.end(2) - m.start(2) >= 6]
+             if m.end(2) - m.start(2) >= _ASSIGNED_LENGTH]
     found += [Finding("access", m.start(), m.end(), m.start()) for m in _ACCESS.finditer(text)]
     found += [Finding("hex", m.start(), m.end(), m.start()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
+        literals, types = _literals(text, min_score, min_length)
+        if types:
+            found = [f._replace(value_start=f.end) if any(start <= f.value_start < end for start, end in types) else f
+                     for f in found]
         base = list(found)
-        for start, end in _literals(text, min_score, min_length):
+        for start, end in literals:
             if not any(f.value_start < end and start < f.end for f in base):
                 found.append(Finding("literal", start, end, start))
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
@@ -106,6 +146,8 @@ def redact(text: str | None, mask: str = "[secret]") -> str | None:
         return text
     parts, done = [], 0
     for finding in sorted(find_secrets(text), key=lambda f: f.value_start):
+        if finding.value_start == finding.end:
+            continue
         if finding.value_start >= done:
             parts += [text[done:finding.value_start], mask]
         done = max(done, finding.end)
