@@ -43,10 +43,35 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(score >= MIN_QUALITY)
 
 
+def with_text_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``text_key`` that differs between different texts.
+
+    It is the doc_id; where one doc_id has several texts, the least keeps it and the others
+    get keys above every doc_id. Equal rows of doc_id and text are folded into one.
+    """
+    repeated = staged(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
+                      "repeated-keys")
+    if repeated.isEmpty():
+        return docs.withColumn("text_key", F.col("doc_id"))
+    texts = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    least = texts.groupBy("doc_id").agg(F.min("text").alias("least"))
+    top = docs.agg(F.max("doc_id")).first()[0]
+    keys = F.when(F.col("text").eqNullSafe(F.col("least")), F.col("doc_id")).otherwise(
+        F.lit(top) + 1 + F.monotonically_increasing_id())
+    keyed = staged(texts.join(least, "doc_id").select(*docs.columns, keys.alias("text_key")), "repeated-documents")
+    return docs.join(repeated, "doc_id", "left_anti").select("*", F.col("doc_id").alias("text_key")).unionByName(keyed)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group; rows without a key stay."""
-    groups = near_dedup.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of each group; rows without a key stay.
+
+    Of rows that repeat both doc_id and text one stays. Different texts under one doc_id are
+    documents of their own: each is dropped only if it has a near duplicate that stays.
+    """
+    keyed = with_text_keys(docs)
+    groups = near_dedup.near_duplicates(keyed, key="text_key")
+    dropped = groups.filter("text_key != component_id").select("text_key")
+    return keyed.join(dropped, "text_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,3 +19,15 @@ def test_packed_output_holds_the_training_sequences(spark):
     for doc_id, text in enumerate(texts):
         ids = np.frombuffer(b"".join(tokens for _, tokens in sorted(pieces[doc_id])), dtype="<u4").tolist()
         assert ids == [*library.encode(text or "", add_special_tokens=False).ids, 1]
+
+
+def test_repeated_keys_lose_copies_but_no_text(spark):
+    first, second, third = (" ".join(f"{w}{n}" for w in prose(60, n).split()) for n in (1, 2, 3))
+    rows = [(1, first), (1, first), (1, first), (2, second), (3, second), (3, third), (4, third + " end"), (5, None),
+            (5, None), (5, ""), (None, first), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(row) for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert [row for row in kept if row[0] is None] == [(None, first)] * 2
+    kept = [row for row in kept if row[0] is not None]
+    assert len(kept) == len(set(kept)) and {(1, first), (2, second), (5, None), (5, "")} <= set(kept)
+    assert len([row for row in kept if row[1] in (third, third + " end")]) == 1 and len(kept) == 5
