@@ -5,9 +5,9 @@ keeps a mean and the Cholesky factor of a covariance shrunk towards its diagonal
 is the logistic of the difference of the two Gaussian log densities.
 
 Defined results: a null text counts as empty, an empty text gets the statistics of zero
-words and a normal score, and repeated rows are scored alike. Training needs at least one
-labelled document; a class without examples falls back to the pooled moments, so that the
-score is the (smoothed) share of label 1.
+words and a normal score, and repeated rows are scored alike. A class without examples falls
+back to the pooled moments, so that the score is the (smoothed) share of label 1; without any
+labelled document every score is 0.5.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def fit_quality(examples: DataFrame, statistics: str = "statistics", label: str
             .agg(F.count(F.lit(1)).alias("n"), F.array(*sums).alias("sums"),
                  F.array(*products).alias("products")).collect())
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return QualityModel(np.full(2, math.log(0.5)), np.zeros((2, d)), np.stack([np.eye(d)] * 2))
     upper = np.triu_indices(d)
     moments = {}
     for row in rows:

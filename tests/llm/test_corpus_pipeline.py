@@ -3,10 +3,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from orderlake.llm import packing
+from orderlake.llm import packing, queries
 from tests.llm.texts import documents, prose
 
 
@@ -31,3 +33,17 @@ def test_repeated_keys_lose_copies_but_no_text(spark):
     kept = [row for row in kept if row[0] is not None]
     assert len(kept) == len(set(kept)) and {(1, first), (2, second), (5, None), (5, "")} <= set(kept)
     assert len([row for row in kept if row[1] in (third, third + " end")]) == 1 and len(kept) == 5
+
+
+@pytest.mark.parametrize("texts", [[], [prose(80, 1), prose(90, 2)]])
+def test_all_stages_without_labels(spark, tmp_path, texts):
+    docs = documents(spark, [*texts, ""]).filter(f"doc_id < {len(texts)}").select(
+        "doc_id", "text", F.length("text").cast("long").alias("n_chars"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = queries.quality_scores(spark, str(tmp_path)).collect()
+    assert [row["score"] for row in scores] == [0.5] * len(texts)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.select("doc_id").distinct().count() == len(texts)
+    assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(texts)
