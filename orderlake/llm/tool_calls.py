@@ -14,6 +14,8 @@ are left out; `orphan_results` lists them.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from orderlake.llm.corpus import staged
@@ -23,30 +25,105 @@ JSON_TYPES = {
     "string": "STRING", "boolean": "BOOLEAN", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*",
     "object": "OBJECT<.*", "array": "ARRAY<.*", "null": "VOID",
 }
+# Keywords that set no condition, and those that are checked.
+NOTES = {"title", "description", "default", "examples", "deprecated", "$schema", "$id", "$comment"}
+CHECKED = {"type", "enum", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minLength", "maxLength",
+           "minItems", "maxItems", "items", "properties", "required", "additionalProperties"}
 KEY = ["conversation", "call_id"]
 
 
+def _check_keywords(schema: dict) -> None:
+    if unknown := set(schema) - NOTES - CHECKED:
+        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+    if not isinstance(schema.get("additionalProperties", False), bool):
+        raise ValueError("additionalProperties is supported as true or false only")
+
+
+def _texts(*items: Column) -> Column:
+    return F.array_compact(F.array(*items)).cast("array<string>")
+
+
+def _equals(value: Column, kind: Column, option: object) -> Column:
+    if isinstance(option, (int, float)) and not isinstance(option, bool):
+        return kind.rlike(f"^(?:{JSON_TYPES['number']})$") & (F.try_variant_get(value, "$", "double") == float(option))
+    return F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(option))))
+
+
+def _value_problems(value: Column, schema: dict, name: Column) -> Column:
+    """What is wrong with one value, which messages call ``name``; a missing value has no problems."""
+    _check_keywords(schema)
+    kind = F.schema_of_variant(value)
+    checks = []
+
+    def check(broken: Column, message: str) -> None:
+        checks.append(F.when(broken, F.concat(name, F.lit(f" {message}"))))
+
+    if "type" in schema:
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        if unknown := set(types) - set(JSON_TYPES):
+            raise ValueError(f"unknown schema types: {', '.join(sorted(unknown))}")
+        check(~kind.rlike(f"^(?:{'|'.join(JSON_TYPES[t] for t in types)})$"), f"is no {' or '.join(types)}")
+    if "enum" in schema:
+        allowed = F.lit(False)
+        for option in schema["enum"]:
+            allowed = allowed | _equals(value, kind, option)
+        check(~allowed, f"is none of {json.dumps(schema['enum'])}")
+    number = F.when(kind.rlike(f"^(?:{JSON_TYPES['number']})$"), F.try_variant_get(value, "$", "double"))
+    length = F.length(F.when(kind == "STRING", F.try_variant_get(value, "$", "string")))
+    items = F.when(kind.startswith("ARRAY<"), F.try_variant_get(value, "$", "array<variant>"))
+    size = F.when(items.isNotNull(), F.size(items))
+    for keyword, broken, message in (
+            ("minimum", lambda x: number < x, "is below"), ("maximum", lambda x: number > x, "is above"),
+            ("exclusiveMinimum", lambda x: number <= x, "is not above"),
+            ("exclusiveMaximum", lambda x: number >= x, "is not below"),
+            ("minLength", lambda x: length < x, "is shorter than"), ("maxLength", lambda x: length > x, "is longer than"),
+            ("minItems", lambda x: size < x, "has fewer items than"), ("maxItems", lambda x: size > x, "has more items than")):
+        if keyword in schema:
+            check(broken(schema[keyword]), f"{message} {schema[keyword]}")
+    found = [_texts(*checks)]
+    if "items" in schema:
+        found.append(F.flatten(F.transform(items, lambda item, i: _value_problems(
+            item, schema["items"], F.concat(name, F.lit("["), i.cast("string"), F.lit("]"))))))
+    if schema.keys() & {"properties", "required", "additionalProperties"}:
+        found.append(F.when(kind.startswith("OBJECT<"),
+                            _object_problems(value, F.json_object_keys(F.to_json(value)), schema, name)))
+    return F.concat(*(F.coalesce(part, _texts()) for part in found))
+
+
+def _object_problems(value: Column, keys: Column, schema: dict, name: Column | None = None) -> Column:
+    """Missing, wrong and unexpected fields of an object; without ``name``, of the arguments themselves.
+
+    Fields beside the listed properties are unexpected unless ``additionalProperties`` is true;
+    a nested object that lists none may hold any.
+    """
+    def full(field: Column) -> Column:
+        return field if name is None else F.concat(name, F.lit("."), field)
+
+    properties = schema.get("properties", {})
+    missing = _texts(*(F.when(~F.coalesce(F.array_contains(keys, field), F.lit(False)),
+                              F.concat(F.lit("missing "), full(F.lit(field)))) for field in schema.get("required", ())))
+    wrong = [_value_problems(F.try_variant_get(value, f"$['{field}']", "variant"), rule, full(F.lit(field)))
+             for field, rule in properties.items()]
+    if schema.get("additionalProperties", name is not None and "properties" not in schema):
+        return F.concat(missing, *wrong)
+    extra = F.transform(F.array_except(keys, F.array(*map(F.lit, properties)).cast("array<string>")),
+                        lambda key: F.concat(F.lit("unexpected "), full(key)))
+    return F.concat(missing, *wrong, F.coalesce(extra, _texts()))
+
+
 def argument_problems(tools: dict[str, dict], name: Column, arguments: Column) -> Column:
     """What is wrong with a call's JSON arguments, from the tools' schemas.
 
-    ``tools`` maps a tool's name to its JSON schema with ``properties`` and ``required``.
-    The schemas compile into one expression.
+    ``tools`` maps a tool's name to its JSON schema. The schemas compile into one expression,
+    nested objects and array items included; a keyword that isn't supported raises ValueError.
     """
     parsed = F.try_parse_json(arguments)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT<"), F.lit(False))
     keys = F.json_object_keys(arguments)
     verdict = F.array(F.lit("unknown tool"))
     for tool, schema in tools.items():
-        properties = schema.get("properties", {})
-        checks = [F.when(~F.coalesce(F.array_contains(keys, field), F.lit(False)), F.lit(f"missing {field}"))
-                  for field in schema.get("required", ())]
-        for field, rule in properties.items():
-            kind = F.schema_of_variant(F.try_variant_get(parsed, f"$['{field}']", "variant"))
-            checks.append(F.when(~kind.rlike(f"^(?:{JSON_TYPES[rule['type']]})$"), F.lit(f"{field} is no {rule['type']}")))
-        extra = F.transform(F.array_except(keys, F.array(*map(F.lit, properties)).cast("array<string>")),
-                            lambda key: F.concat(F.lit("unexpected "), key))
-        found = F.concat(F.array_compact(F.array(*checks)).cast("array<string>"), F.coalesce(extra, F.array().cast("array<string>")))
-        verdict = F.when(name == tool, found).otherwise(verdict)
+        _check_keywords(schema)
+        verdict = F.when(name == tool, _object_problems(parsed, keys, schema)).otherwise(verdict)
     return F.when(is_object, verdict).otherwise(F.array(F.lit("arguments are no JSON object")))
 
 

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import quality_classifier, tool_calls, toxicity, vector_search
@@ -47,6 +48,28 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert tool_calls.orphan_results(calls, results).count() == 1
 
 
+def test_arguments_are_checked_against_whole_schemas(spark):
+    place = {"type": "object", "properties": {"city": {"type": "string", "minLength": 2}}, "required": ["city"]}
+    tools = {"find": {"type": "object", "properties": {
+        "unit": {"enum": ["km", 1, None]}, "limit": {"type": ["integer", "null"], "minimum": 1, "exclusiveMaximum": 9},
+        "tags": {"type": "array", "items": {"type": "string"}, "maxItems": 2}, "place": place,
+        "stops": {"type": "array", "items": place}, "free": {"type": "object"}}}}
+    cases = {  # made-up arguments
+        '{"unit": "km", "limit": null, "tags": ["a"], "place": {"city": "Ulm"}, "stops": [], "free": {"x": 1}}': [],
+        '{"unit": 1.0, "limit": 8}': [], '{"unit": null}': [],
+        '{"unit": "mi", "limit": 0}': ['unit is none of ["km", 1, null]', "limit is below 1"],
+        '{"limit": 9}': ["limit is not below 9"], '{"limit": "9"}': ["limit is no integer or null"],
+        '{"tags": ["a", 2, "c"]}': ["tags has more items than 2", "tags[1] is no string"],
+        '{"place": {"town": 1}}': ["missing place.city", "unexpected place.town"],
+        '{"stops": [{"city": "Ulm"}, {"city": "U"}, 3]}': ["stops[1].city is shorter than 2", "stops[2] is no object"],
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "arguments string").select(
+        "arguments", tool_calls.argument_problems(tools, F.lit("find"), F.col("arguments")).alias("problems")).collect()
+    assert {row["arguments"]: row["problems"] for row in rows} == cases
+    with pytest.raises(ValueError, match="pattern"):
+        tool_calls.argument_problems({"find": {"properties": {"a": {"pattern": "x"}}}}, F.lit("find"), F.lit("{}"))
+
+
 def test_quality_classifier_on_unseen_texts(spark):
     def text(i):
         good = prose(80 + i, i)
