@@ -11,12 +11,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words: English, French, German, Spanish, and then one line a language.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "as", "was", "on", "are", "be",
     "de", "la", "le", "et", "les", "des", "un", "une", "du", "que", "en", "est", "pour", "dans", "par",
     "der", "die", "und", "den", "von", "zu", "das", "mit", "sich", "auf", "ist", "im", "dem", "nicht",
     "el", "los", "las", "y", "a", "del", "se", "por", "con", "una", "su", "para", "al", "lo",
+    "o", "os", "as", "e", "do", "da", "dos", "em", "um", "uma", "não", "com", "mais", "na", "no",  # Portuguese
+    "il", "di", "che", "è", "per", "non", "sono", "della", "del", "gli", "nel", "si", "più", "da",  # Italian
+    "het", "een", "van", "dat", "niet", "op", "te", "zijn", "voor", "met", "ook", "maar", "er",  # Dutch
+    "och", "att", "det", "som", "på", "är", "av", "för", "inte", "till", "ett", "om", "han",  # Swedish
+    "og", "at", "af", "til", "ikke", "er", "jeg", "har", "på", "som", "den", "et", "å", "var",  # Danish, Norwegian
+    "i", "w", "z", "na", "nie", "się", "że", "do", "jest", "to", "o", "jak", "od", "po", "ale",  # Polish
+    "se", "že", "je", "v", "s", "ve", "by", "jako", "která", "který", "jsou", "ale", "pro", "za",  # Czech
+    "și", "în", "nu", "cu", "este", "care", "pe", "mai", "sau", "din", "să", "o", "la",  # Romanian
+    "az", "és", "hogy", "nem", "egy", "ez", "meg", "is", "volt", "mint", "csak", "még",  # Hungarian
+    "ja", "on", "ei", "että", "se", "oli", "hän", "mutta", "ovat", "kun", "myös", "tai",  # Finnish
+    "ve", "bir", "bu", "için", "ile", "da", "de", "çok", "olarak", "daha", "gibi", "ama", "ne",  # Turkish
+    "yang", "dan", "di", "ini", "itu", "untuk", "dengan", "tidak", "dari", "pada", "ke", "adalah",  # Indonesian
+    "và", "của", "là", "có", "không", "được", "cho", "một", "các", "những", "trong", "đã", "với",  # Vietnamese
+    "и", "в", "не", "на", "что", "с", "по", "как", "это", "к", "у", "из", "за", "он", "от", "но",  # Russian
+    "і", "й", "та", "що", "з", "до", "як", "це", "є", "від", "його", "для", "або",  # Ukrainian
+    "да", "се", "е", "от", "за", "са", "като", "ще", "си", "това", "су", "је", "у",  # Bulgarian, Serbian
+    "και", "το", "να", "η", "ο", "της", "του", "με", "για", "την", "είναι", "που", "στο", "από",  # Greek
+    "في", "من", "على", "إلى", "أن", "عن", "هذا", "ما", "التي", "لا", "مع", "كان",  # Arabic
+    "و", "به", "از", "که", "این", "را", "با", "است", "در", "برای", "آن",  # Persian
+    "של", "את", "על", "לא", "הוא", "זה", "עם", "גם", "אני", "כי", "היא", "או",  # Hebrew
+    "के", "में", "की", "है", "और", "से", "का", "को", "पर", "यह", "हैं", "नहीं",  # Hindi
 )
 
 # Measure, least value kept, greatest value kept (None: no bound).
