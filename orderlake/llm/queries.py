@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.llm import (
-    near_dedup, packing, piece_encoding, quality_classifier as quality, quality_rules, secret_scan, toxicity, vector_search, warc,
+    best_fit_packing, near_dedup, packing, periodic_runs, piece_encoding, quality_classifier as quality, quality_rules,
+    secret_scan, toxicity, vector_search, warc, whitening,
 )
 from orderlake.llm.corpus import fold, staged
 from orderlake.session import fresh_folder
@@ -108,3 +109,45 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document; the smallest doc_id of each group is kept."""
     groups = near_dedup.near_duplicates(read_table(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed whole, where they fit, in sequences of at most 4096 tokens."""
+    pieces = best_fit_packing.token_pieces(read_table(spark, folder, "documents"))
+    return best_fit_packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the strongest, and digests of all
+    runs and of the text that is left when each run is reduced to its first period."""
+    found = periodic_runs.repeated_words(docs)
+    nothing = F.lit(None).cast("struct<start: long, length: long, period: long>")
+
+    def stronger(best, run):  # compared as exact fractions; the earlier run wins ties
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", F.reduce("runs", nothing, stronger)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every vector, with the fit's own measures.
+
+    Entries are quantised to whole numbers first. ``deviation`` is null where it exceeds 64 bits.
+    """
+    entries = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 1024) + 100_000)
+    vectors = read_table(spark, folder, "embeddings").filter(whitening.usable(F.col("embedding"))).select("vec_id", entries.alias("vector"))
+    model = whitening.fit_whitening(vectors)
+    found = staged(vectors.withColumn("whitened", whitening.whitened("vector", model)).filter("whitened IS NOT NULL"), "whitened")
+    wide = "decimal(38,0)"
+    sums = F.array(*[F.lit(str(int(total))).cast(wide) for total in model.sums])
+    distances = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(x.cast(wide), F.lit(model.rows)), total).cast(wide))
+    deviation = F.reduce(distances, F.lit(0).cast(wide), lambda total, x: F.try_add(total, F.try_multiply(x, x)).cast(wide))
+    explained = F.array(*[F.lit(share) for share in model.explained()]).cast("array<double>")
+    error = whitening.identity_error(found.select("whitened"), model)
+    return found.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("pos", "whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "pos").alias("explained"), F.lit(error).cast("double").alias("identity_error"))
