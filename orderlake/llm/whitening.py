@@ -197,6 +197,6 @@ def identity_error(components: DataFrame, model: Whitening) -> float | None:
     width = int((model.variances > LEAST_VARIANCE * model.total_variance).sum())
     if not width:
         return None
-    column = components.columns[0]
-    spread = covariance(components.filter(F.col(column).isNotNull()).select(F.slice(column, 1, width)), width)[2]
+    components = components.toDF("components").filter("components IS NOT NULL")
+    spread = covariance(components.select(F.slice("components", 1, width)), width)[2]
     return float(np.abs(spread - np.eye(width)).max())
