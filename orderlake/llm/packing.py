@@ -40,31 +40,43 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(definition)
         self.cache: dict[bytes, bytes] = {}
+        # How the model writes the letters of western European languages beyond ASCII.
+        accented = [chr(code) for code in range(0xC0, 0x100) if chr(code).isalpha()]
+        self.symbols = {ord(letter): self.library.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in accented}
+
+    def _word(self, part: bytes) -> bytes | None:
+        """Ids of a part that is a single word for the model; None if it may be more or other than that."""
+        if part.isalpha():  # ASCII letters alone
+            word = part.decode().lower()
+        else:
+            word = part.decode().lower()
+            if not word.isalpha() or any(letter > "z" and ord(letter) not in self.symbols for letter in word):
+                return None
+            word = word.translate(self.symbols)
+        return _packed([token.id for token in self.library.model.tokenize(word)])
 
     def _learn(self, parts: set[bytes]) -> None:
         cache = self.cache
-        tokenize = self.library.model.tokenize
         split, other = [], set()
         for part in parts:
-            if part.isalpha():  # ASCII letters alone: a single word for the model
-                cache[part] = _packed([token.id for token in tokenize(part.decode().lower())])
-                continue
             word = part.rstrip(_MARKS)
-            if word != part and word.isalpha():
+            ids = (cache.get(word) or self._word(word)) if word else None
+            if ids is None:
+                other.add(part)
+            elif word == part:
+                cache[part] = ids
+            else:
+                cache[word] = ids
                 tail = part[len(word):]
-                split.append((part, word, tail))
-                if word not in cache:
-                    cache[word] = _packed([token.id for token in tokenize(word.decode().lower())])
+                split.append((part, ids, tail))
                 if tail not in cache:
                     other.add(tail)
-            else:
-                other.add(part)
         other = list(other)
         texts = [part.decode() for part in other]
         for part, encoded in zip(other, self.library.encode_batch_fast(texts, add_special_tokens=False)):
             cache[part] = _packed(encoded.ids)
-        for part, word, tail in split:
-            cache[part] = cache[word] + cache[tail]
+        for part, ids, tail in split:
+            cache[part] = ids + cache[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
