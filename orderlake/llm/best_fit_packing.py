@@ -21,7 +21,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -117,22 +116,11 @@ def pack(items: DataFrame, size: str = "length", capacity: int = CAPACITY) -> Da
 
     Bins are numbered from 0, and offsets have no gaps. Columns of these names are replaced.
     """
-    @F.pandas_udf("struct<block int, number long>")
-    def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        seen, block = np.zeros(capacity + 1, dtype=np.int64), TaskContext.get().partitionId()
-        for batch in batches:
-            values = batch.to_numpy()
-            order = np.argsort(values, kind="stable")
-            ordered = values[order]
-            number = np.empty(len(values), dtype=np.int64)
-            number[order] = np.arange(len(values)) - np.searchsorted(ordered, ordered) + seen[ordered]
-            seen += np.bincount(values, minlength=capacity + 1)
-            yield pd.DataFrame({"block": block, "number": number})
-
+    # Stored with their ids, since another run could number the rows otherwise. A block is what one task stored.
     fits = F.col("item")[size].between(1, capacity)
-    sized = items.select(F.struct("*").alias("item")).withColumn("size", F.when(fits, F.col("item")[size]).otherwise(0).cast("int"))
-    # Stored, since a second run of the numbering could meet the rows in another order.
-    sized = staged(sized.withColumn("place", numbered.asNondeterministic()("size")).select("item", "size", "place.*"), "sized-items")
+    sized = staged(items.select(F.struct("*").alias("item"), F.monotonically_increasing_id().alias("id")).withColumn(
+        "size", F.when(fits, F.col("item")[size]).otherwise(0).cast("int")), "sized-items")
+    sized = sized.withColumn("block", F.shiftright("id", 33))
     blocks = staged(sized.filter("size > 0").groupBy("size", "block").agg(F.count("*").alias("n")), "size-counts")
     counts = blocks.groupBy("size").agg(F.sum("n").alias("n")).collect()  # one row a size, so at most `capacity`
     places = _places(plan_bins({row["size"]: row["n"] for row in counts}, capacity))
@@ -149,7 +137,8 @@ def pack(items: DataFrame, size: str = "length", capacity: int = CAPACITY) -> Da
     before = blocks.select("size", "block", F.coalesce(earlier, F.lit(0)).alias("before"))
     if not len(places):
         return items.withColumns({name: F.lit(None).cast("long") for name in ("sequence_id", "offset")})
-    found = sized.join(before, ["size", "block"], "left").select(
+    number = F.row_number().over(Window.partitionBy("size", "block").orderBy("id")) - 1
+    found = sized.withColumn("number", number).join(before, ["size", "block"], "left").select(
         "item", placed("size", F.col("before") + F.col("number")).alias("place"))
     kept = [F.col("item")[name].alias(name) for name in items.columns if name not in ("sequence_id", "offset")]
     return found.select(*kept, "place.*")
