@@ -142,12 +142,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").filter(whitening.usable(F.col("embedding"))).select("vec_id", entries.alias("vector"))
     model = whitening.fit_whitening(vectors)
     found = staged(vectors.withColumn("whitened", whitening.whitened("vector", model)).filter("whitened IS NOT NULL"), "whitened")
-    wide = "decimal(38,0)"
-    sums = F.array(*[F.lit(str(int(total))).cast(wide) for total in model.sums])
-    distances = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(x.cast(wide), F.lit(model.rows)), total).cast(wide))
-    deviation = F.reduce(distances, F.lit(0).cast(wide), lambda total, x: F.try_add(total, F.try_multiply(x, x)).cast(wide))
+    sums = F.array(*[F.lit(int(total)).cast("long") for total in model.sums])
+    distances = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.rows).cast("long")), total))
+    deviation = F.reduce(distances, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     explained = F.array(*[F.lit(share) for share in model.explained()]).cast("array<double>")
     error = whitening.identity_error(found.select("whitened"), model)
-    return found.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("pos", "whitened")).select(
+    return found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("pos", "whitened")).select(
         "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, "pos").alias("explained"), F.lit(error).cast("double").alias("identity_error"))
