@@ -15,14 +15,17 @@ from orderlake.functions.times import whole_seconds_between
 MATCH_WINDOW = "120 seconds"
 
 
-def match_shipments(orders: DataFrame, shipments: DataFrame, within: str = MATCH_WINDOW) -> DataFrame:
+def match_shipments(orders: DataFrame, shipments: DataFrame, within: str = MATCH_WINDOW,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per matching (order, shipment) pair; copies on either side pair separately.
 
+    ``keep`` names further shipment columns to carry along.
+
     ``orders`` are valid order events (``event_id``, ``order_id``, ``event_ts``, ...),
     ``shipments`` valid shipments (``event_id``, ``placed_event_id``, ``shipped_ts``).
     """
     o = orders.alias("o")
-    s = shipments.select(F.col("event_id").alias("shipment_event_id"), "placed_event_id", "shipped_ts").alias("s")
+    s = shipments.select(F.col("event_id").alias("shipment_event_id"), "placed_event_id", "shipped_ts", *keep).alias("s")
     cond = ((F.col("s.placed_event_id") == F.col("o.event_id"))
             & (F.col("s.shipped_ts") >= F.col("o.event_ts"))
             & (F.col("s.shipped_ts") <= F.col("o.event_ts") + F.expr(f"INTERVAL {within}")))

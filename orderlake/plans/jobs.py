@@ -8,6 +8,7 @@ checkpoint root, and returns its report or what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from functools import reduce
 
@@ -20,11 +21,13 @@ from orderlake.schemas import (BRONZE_ORDER_COLUMNS, ORDER_EVENT_COLUMNS, ORDERS
                                SHIPMENTS_TOPIC)
 from orderlake.session import fresh_folder
 from orderlake.sinks import tables as sinks
+from orderlake.sinks.releases import Releases
 from orderlake.sources.messages import read_topic
-from orderlake.sources.tables import latest_partition, read_bronze_orders, read_serving_table, read_table
+from orderlake.sources.tables import latest_partition, read_bronze_orders, read_table
 
 RUN_DATE = dt.date(2024, 5, 10)
 BACKFILL_TIME = dt.datetime(2024, 5, 10, 0, 0, tzinfo=UTC)
+COVERED = "_covered_files"
 REPORT_SCHEMA = "check string, column string, element_count bigint, unexpected_count bigint, success boolean"
 
 
@@ -57,33 +60,92 @@ def mart_tests(built: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     return nulls, dups
 
 
-def refresh(spark: SparkSession, orders: DataFrame, fulfillment: DataFrame, target: str,
-            now: dt.datetime, staging: str) -> DataFrame:
-    """Gate, rebuild, test and publish the five marts; returns the gate report.
+def release_marts(spark: SparkSession, built: dict[str, DataFrame], target: str,
+                  covered: DataFrame) -> None:
+    """Write all marts, test them as written and publish them together.
 
-    History is resolved once, so every mart sees the same files. The order marts roll
-    up from one aggregation of history at the finest grain. Marts are staged, the 19
-    tests run on the staged copies, and only when all pass is each mart replaced in
-    ``target``. A failed gate builds nothing; a failed test publishes nothing and
-    raises ``MartTestFailed``, so that stale marts don't pass for fresh ones.
+    ``covered`` lists the stored files they were built from. A failed test publishes nothing
+    and raises ``MartTestFailed``, so that stale marts don't pass for fresh ones.
     """
-    report = spark.createDataFrame(gate_report(orders, now).collect(), REPORT_SCHEMA)
-    if not quality.gate_passed(report):
-        return report
-    built = build_marts_once(spark, orders, fulfillment, staging)
+    releases = Releases(target)
+    folder = releases.new_folder()
     for name, mart in built.items():
-        mart.write.mode("overwrite").parquet(os.path.join(staging, name))
-    staged = {name: spark.read.parquet(os.path.join(staging, name)) for name in built}
+        mart.write.parquet(os.path.join(folder, name))
+    covered.write.parquet(os.path.join(folder, COVERED))
+    staged = {name: spark.read.schema(marts.MARTS[name].schema).parquet(os.path.join(folder, name)) for name in built}
     nulls, dups = mart_tests(staged)
     failed = [f"{r['mart']}.{r['column']} is null" for r in nulls.filter(~F.col("passed")).collect()]
-    failed += [f"{r['mart']} repeats a key" for r in dups.select("mart").distinct().collect()]
+    failed += [f"{r['mart']} repeats a key ({', '.join(marts.MARTS[r['mart']].keys)})"
+               for r in dups.select("mart").distinct().collect()]
     if failed:
         raise MartTestFailed("; ".join(sorted(failed)))
-    for name, mart in staged.items():
-        sinks.publish_mart(mart, target, name, marts.MARTS[name].schema)
+    releases.publish(spark, folder)
+
+
+def refresh(spark: SparkSession, orders: DataFrame, fulfillment: DataFrame, target: str,
+            now: dt.datetime, staging: str) -> DataFrame:
+    """Gate, rebuild, test and publish the five marts; returns the gate report.
+
+    History is resolved once, so every mart sees the same files. The order marts roll
+    up from one aggregation of history at the finest grain. A failed gate builds nothing;
+    readers of ``target`` go from the old marts to the new ones in one step.
+    """
+    report = spark.createDataFrame(gate_report(orders, now).collect(), REPORT_SCHEMA)
+    if quality.gate_passed(report):
+        release_marts(spark, build_marts_once(spark, orders, fulfillment, staging), target,
+                      stored_files(spark, {"orders": orders, "fulfillment": fulfillment}))
     return report
 
 
+def stored_files(spark: SparkSession, histories: dict[str, DataFrame]) -> DataFrame:
+    """The files each history is read from: names alone, as its own file index holds them."""
+    rows = [(source, file) for source, history in histories.items() for file in history.inputFiles()]
+    return spark.createDataFrame(rows, "source string, file string")
+
+
+def changed_dates(spark: SparkSession, histories: dict[str, DataFrame], folder: str) -> dict[str, list | None]:
+    """Per history, the dates whose files are no longer those that the marts in ``folder`` cover.
+
+    None stands for all dates: some file doesn't belong to a single one.
+    """
+    covered = spark.read.parquet(os.path.join(folder, COVERED))
+    now = stored_files(spark, histories)
+    date = F.regexp_extract("file", r"event_date=(\d{4}-\d{2}-\d{2})/", 1)
+    differing = now.exceptAll(covered).unionAll(covered.exceptAll(now)).select("source", date.alias("date")).distinct().collect()
+    found: dict[str, list | None] = {source: [] for source in histories}
+    for source, date in differing:
+        if not date:
+            found[source] = None
+        elif found[source] is not None:
+            found[source].append(dt.date.fromisoformat(date))
+    return found
+
+
+def update_marts(spark: SparkSession, orders: DataFrame, fulfillment: DataFrame, target: str,
+                 staging: str) -> dict[str, list | None]:
+    """Bring the published marts up to date; returns the dates rebuilt per history (None: all).
+
+    Only history of dates with new or replaced files is read. The mart rows of other dates
+    are taken over as they are, and nothing is published if no file changed. The result is
+    that of a full rebuild.
+    """
+    histories = {"orders": orders, "fulfillment": fulfillment}
+    current = Releases(target).current(spark)
+    changed = changed_dates(spark, histories, current) if current else dict.fromkeys(histories)
+    if not any(dates is None or dates for dates in changed.values()):
+        return changed
+    parts = {source: history if changed[source] is None else history.filter(F.col("event_date").isin(changed[source]))
+             for source, history in histories.items()}
+    built = build_marts_once(spark, parts["orders"], parts["fulfillment"], staging)
+    for name, spec in marts.MARTS.items():
+        dates = changed[spec.source]
+        if dates is not None:
+            kept = spark.read.schema(spec.schema).parquet(os.path.join(current, name))
+            built[name] = kept.filter(~F.col("event_date").isin(dates)).unionByName(built[name])
+    release_marts(spark, built, target, stored_files(spark, histories))
+    return changed
+
+
 def refresh_marts(spark: SparkSession, folder: str, now: dt.datetime = REFRESH_TIME) -> DataFrame:
     """The hourly refresh over the folder's history: the gate report, one row per check."""
     root = fresh_folder(spark, "refresh")
@@ -92,8 +154,11 @@ def refresh_marts(spark: SparkSession, folder: str, now: dt.datetime = REFRESH_T
 
 
 def published_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The five marts as ``refresh`` last published them in ``target``."""
-    return {name: read_serving_table(spark, target, name) for name in marts.MARTS}
+    """The five marts of the release that is current in ``target``, all of the same refresh."""
+    folder = Releases(target).current(spark)
+    if folder is None:
+        raise ValueError(f"no marts have been published in {target}")
+    return {name: spark.read.schema(spec.schema).parquet(os.path.join(folder, name)) for name, spec in marts.MARTS.items()}
 
 
 def export_marts(spark: SparkSession, built: dict[str, DataFrame], root: str, run_date: dt.date,
@@ -116,18 +181,39 @@ def export_mart_snapshots(spark: SparkSession, folder: str, run_date: dt.date =
     return export_marts(spark, built, root, run_date)["regional_sales"]
 
 
-def replicate(spark: SparkSession, live: DataFrame, built: dict[str, DataFrame], target: str,
+def replicate(spark: SparkSession, live: DataFrame | None, built: dict[str, DataFrame], target: str,
               now: dt.datetime, lookback: str = "24 hours") -> DataFrame:
-    """Replace the target's live metrics (last ``lookback``) and five marts; rows per table.
+    """Replace the target's live metrics (last ``lookback``), if given, and five marts; rows per table.
 
     Each table is replaced and committed on its own; an empty source empties its target.
     """
     since = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {lookback}")
-    tables = {"live_order_metrics": live.filter(F.col("window_start") >= since), **built}
+    recent = {} if live is None else {"live_order_metrics": live.filter(F.col("window_start") >= since)}
+    tables = {**recent, **built}
     counts = [(name, sinks.replace_counted(df, target, name)) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def publish_cycle(spark: SparkSession, orders: DataFrame, fulfillment: DataFrame, live: DataFrame | None, target: str,
+                  root: str, replica: str, now: dt.datetime, database: str = "warehouse") -> str:
+    """The hourly refresh, then export and replication of the marts last published.
+
+    Returns ``published``, ``gate_failed`` or ``test_failed``. After a failure the copies are
+    made from the older release, so they stay as they were.
+    """
+    try:
+        report = refresh(spark, orders, fulfillment, target, now, f"{fresh_folder(spark, 'cycle')}")
+        outcome = "published" if quality.gate_passed(report) else "gate_failed"
+    except MartTestFailed as error:
+        logging.getLogger(__name__).error("marts not published: %s", error)
+        outcome = "test_failed"
+    if Releases(target).current(spark):
+        last = published_marts(spark, target)
+        export_marts(spark, last, root, now.date(), database)
+        replicate(spark, live, last, replica, now)
+    return outcome
+
+
 def replicate_serving(spark: SparkSession, folder: str, now: dt.datetime = REFRESH_TIME) -> DataFrame:
     """Replicate the serving store of the folder into a fresh target; rows per table."""
     target = fresh_folder(spark, "replica")

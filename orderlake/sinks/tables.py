@@ -10,10 +10,11 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from orderlake.operators.marts import conform
 from orderlake.schemas import BRONZE_ORDER_COLUMNS, MESSAGE_SCHEMA
+from orderlake.session import fresh_folder
 from orderlake.sources.tables import backfill_root, is_stored
 
 
@@ -22,24 +23,41 @@ def write_messages(messages: DataFrame, target: str, topic: str, fmt: str = "par
     """Publish keyed messages to a topic.
 
     With ``fmt="kafka"`` the broker assigns partitions and offsets. A Parquet message
-    log is written with the log's columns: the partition comes from the key's hash,
-    so one key stays in one partition; offsets go on from the log's end, unique and
-    increasing within each writing task, but not contiguous; ``timestamp`` is the write time.
+    log is written with the log's columns: the partition comes from the key's hash, so one
+    key stays in one partition; offsets go on from the partition's end without gaps;
+    ``timestamp`` is the write time. One writer at a time may append to a log.
     """
     if fmt == "kafka":
         (messages.select("key", "value").withColumn("topic", F.lit(topic))
          .write.format("kafka").options(**(options or {})).save())
         return
-    spark, end = messages.sparkSession, None
+    spark = messages.sparkSession
+    keyed = messages.select("key", "value", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"))
+    numbered = numbered_rows(keyed, "partition")
     if is_stored(spark, target):
-        end = spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(target).agg(F.max("offset")).first()[0]
-    log = messages.select(
-        "key", "value", F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.monotonically_increasing_id() + F.lit(0 if end is None else end + 1)).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-    )
-    log.write.mode("append").format(fmt).options(**(options or {})).save(target)
+        log = spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(target)
+        ends = log.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+        numbered = numbered.join(ends, "partition", "left").withColumn("number", F.col("number") + F.coalesce("end", F.lit(0)))
+    numbered.select("key", "value", F.lit(topic).alias("topic"), "partition", F.col("number").alias("offset"),
+                    F.current_timestamp().alias("timestamp")) \
+        .write.mode("append").format(fmt).options(**(options or {})).save(target)
+
+
+def numbered_rows(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` with their ``number`` within ``group``, from 0 and without gaps.
+
+    No task sees a whole group: rows are stored first, then each is numbered among those that
+    its task stored, and running totals over these blocks are added.
+    """
+    path = fresh_folder(rows.sparkSession, "numbered-rows")
+    rows.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    stored = rows.sparkSession.read.parquet(path).withColumn("_block", F.shiftright("_id", 33))
+    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (stored.groupBy(group, "_block").agg(F.count("*").alias("_n"))
+              .select(group, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    inside = F.row_number().over(Window.partitionBy(group, "_block").orderBy("_id")) - 1
+    return (stored.withColumn("_inside", inside).join(before, [group, "_block"])
+            .withColumn("number", F.col("_before") + F.col("_inside")).select(*rows.columns, "number"))
 
 
 def write_messages_as_is(messages: DataFrame, target: str) -> None:

@@ -12,7 +12,7 @@ import os
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from orderlake.schemas import (BRONZE_FULFILLMENT_COLUMNS, BRONZE_FULFILLMENT_SCHEMA, BRONZE_ORDER_COLUMNS,
                                BRONZE_ORDER_SCHEMA)
@@ -39,6 +39,11 @@ def backfill_root(path: str) -> str:
     return f"{path.rstrip('/')}_backfill"
 
 
+def recovered_root(path: str) -> str:
+    """Where events recovered from dead letters are kept beside the order history at ``path``."""
+    return f"{path.rstrip('/')}_recovered"
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at ``path``, in whatever store it is."""
     try:
@@ -50,13 +55,77 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return True
 
 
+class Journal:
+    """Records in a folder, of which the newest counts. Each is a single file, so it appears
+    whole or not at all. One writer at a time."""
+
+    def __init__(self, path: str, fields: str):
+        self.path = path
+        self.fields = fields
+
+    def newest(self, spark: SparkSession) -> Row | None:
+        if not is_stored(spark, self.path):
+            return None
+        return spark.read.schema(f"number bigint, {self.fields}").json(self.path).orderBy(F.desc("number")).first()
+
+    def add(self, spark: SparkSession, *values) -> None:
+        last = self.newest(spark)
+        number = 0 if last is None else last["number"] + 1
+        (spark.createDataFrame([(number, *values)], f"number bigint, {self.fields}").coalesce(1)
+         .write.mode("append").json(self.path))
+
+
+class HistoryFiles:
+    """Which files make up the order history at ``path``.
+
+    Streams, backfills and recovered dead letters append files to folders of their own.
+    Upkeep replaces some of these by tidier ones in yet another folder; its newest record
+    lists the files replaced and, for each date it tidied, which rewrite counts.
+    """
+
+    def __init__(self, path: str):
+        self.appended = [path, backfill_root(path), recovered_root(path)]
+        self.upkeep = f"{path.rstrip('/')}_upkeep"
+        self.journal = Journal(os.path.join(self.upkeep, "_records"), "record string")
+
+    def record(self, spark: SparkSession) -> tuple[set[str], dict]:
+        """File names replaced so far, and the counting rewrite of each tidied date."""
+        newest = self.journal.newest(spark)
+        if newest is None:
+            return set(), {}
+        rows = spark.read.parquet(os.path.join(self.upkeep, newest["record"])).collect()
+        return {r["replaced"] for r in rows if r["replaced"]}, {r["event_date"]: r["rewrite"] for r in rows if r["rewrite"]}
+
+    def read_appended(self, spark: SparkSession, replaced: set[str]) -> list[DataFrame]:
+        """What was appended and not replaced since, one DataFrame for each folder that has any."""
+        reader = spark.read.schema(BRONZE_ORDER_SCHEMA)
+        found = []
+        for root in self.appended:
+            if is_stored(spark, root):
+                rows = reader.parquet(root)
+                if replaced:
+                    files = [file for file in rows.inputFiles() if file not in replaced]
+                    rows = spark.read.schema(BRONZE_ORDER_SCHEMA).option("basePath", root).parquet(*files) if files else None
+                if rows is not None:
+                    found.append(rows.select(*BRONZE_ORDER_COLUMNS))
+        return found
+
+    def read_tidied(self, spark: SparkSession, rewrites: dict) -> list[DataFrame]:
+        root = os.path.join(self.upkeep, "orders")
+        folders = [os.path.join(root, f"event_date={date}", f"rewrite={rewrite}") for date, rewrite in rewrites.items()]
+        if not folders:
+            return []
+        return [spark.read.schema(BRONZE_ORDER_SCHEMA).option("basePath", root).parquet(*folders).select(*BRONZE_ORDER_COLUMNS)]
+
+
 def read_bronze_orders(spark: SparkSession, path: str) -> DataFrame:
     """All stored order history at ``path`` (a file or an ``event_date``-partitioned root),
-    with the rows backfilled beside it."""
+    with the rows backfilled or recovered beside it, and as upkeep last left it."""
     use_utc(spark)
-    roots = [root for root in (path, backfill_root(path)) if is_stored(spark, root)]
-    read = spark.read.schema(BRONZE_ORDER_SCHEMA).parquet
-    return reduce(DataFrame.unionByName, [read(root).select(*BRONZE_ORDER_COLUMNS) for root in roots or [path]])
+    files = HistoryFiles(path)
+    replaced, rewrites = files.record(spark)
+    parts = files.read_appended(spark, replaced) + files.read_tidied(spark, rewrites)
+    return reduce(DataFrame.unionByName, parts or [spark.createDataFrame([], BRONZE_ORDER_SCHEMA)])
 
 
 def read_bronze_fulfillment(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 
 from orderlake.__main__ import main
 from orderlake.operators.marts import MARTS
+from orderlake.plans.jobs import published_marts
 from orderlake.schemas import SALES_COLUMNS, SALES_CSV_HEADERS
 from tests.conftest import data_dir
 
@@ -37,5 +38,5 @@ def test_sales_file_to_published_marts(spark, tmp_path):
     assert "version" not in live.columns
     assert live.count() == live.select("window_start", "region", "sales_channel").distinct().count() > 0
     for name in MARTS:
-        published, copied = (spark.read.parquet(f"{place}/{name}") for place in (target, replica))
+        published, copied = published_marts(spark, target)[name], spark.read.parquet(f"{replica}/{name}")
         assert published.count() > 0 and published.exceptAll(copied).isEmpty() and copied.exceptAll(published).isEmpty()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import marts, quality
-from orderlake.plans.jobs import MartTestFailed, refresh
+from orderlake.plans.jobs import MartTestFailed, published_marts, refresh
+from orderlake.sinks.releases import Releases
 from orderlake.sources.tables import latest_partition
 from tests.conftest import data_dir
 
@@ -78,7 +79,7 @@ def test_failed_gate_publishes_nothing(spark, tmp_path):
     target = tmp_path / "marts"
     report = refresh(spark, history, fulfillment, str(target), dt.datetime(2030, 1, 1, tzinfo=UTC),
                      str(tmp_path / "staging"))
-    assert not quality.gate_passed(report) and not target.exists()
+    assert not quality.gate_passed(report) and Releases(str(target)).current(spark) is None
 
 
 def clean_history(spark):
@@ -102,8 +103,7 @@ def test_refresh_publishes_identical_marts_twice(spark, tmp_path):
         report = refresh(spark, clean, fulfillment, str(tmp_path / run), now, str(tmp_path / f"staging-{run}"))
         assert quality.gate_passed(report)
     for name, spec in marts.MARTS.items():
-        a = spark.read.parquet(str(tmp_path / "one" / name))
-        b = spark.read.parquet(str(tmp_path / "two" / name))
+        a, b = (published_marts(spark, str(tmp_path / run))[name] for run in ("one", "two"))
         assert a.schema == spec.schema
         assert quality.snapshot_diff(a, b).count() == 0
 
@@ -115,7 +115,7 @@ def test_a_null_key_in_an_older_partition_is_an_error(spark, tmp_path):
     with pytest.raises(MartTestFailed, match="regional_sales.region is null"):
         refresh(spark, clean.unionByName(oldest), fulfillment, str(target), dt.datetime(2024, 5, 10, 0, 30, tzinfo=UTC),
                 str(tmp_path / "staging"))
-    assert not target.exists()
+    assert Releases(str(target)).current(spark) is None
 
 
 def test_empty_history_fails_the_gate_without_building(spark, tmp_path):
