@@ -28,6 +28,7 @@ from orderlake.sources.files import read_sales_csv
 from orderlake.sources.messages import read_topic_stream
 from orderlake.sources.tables import read_bronze_fulfillment, read_bronze_orders, read_keyed_table
 from orderlake.streaming import queries as sq
+from orderlake.streaming.progress import ProgressRecorder
 
 
 def _instant(text: str | None) -> dt.datetime:
@@ -86,10 +87,11 @@ def main(argv: list[str] | None = None) -> int:
         if args.format == "kafka":
             dlq_format = "kafka"
             dlq_options = {"kafka.bootstrap.servers": args.orders, "topic": DEAD_LETTER_TOPIC}
-        running = sq.start_ingest_job(orders, ships, args.root, live, os.path.join(args.root, "checkpoints"),
-                                      dead_letter_format=dlq_format, dead_letter_options=dlq_options,
-                                      trigger=trigger, partitions=args.state_partitions)
-        (sq.await_all if args.bounded else sq.await_any_failure)(running)
+        with ProgressRecorder(spark, os.path.join(args.root, "progress")):
+            running = sq.start_ingest_job(orders, ships, args.root, live, os.path.join(args.root, "checkpoints"),
+                                          dead_letter_format=dlq_format, dead_letter_options=dlq_options,
+                                          trigger=trigger, partitions=args.state_partitions)
+            (sq.await_all if args.bounded else sq.await_any_failure)(running)
     elif args.job == "refresh":
         report = jobs.refresh(spark, read_bronze_orders(spark, args.history),
                               read_bronze_fulfillment(spark, args.fulfillment), args.target,

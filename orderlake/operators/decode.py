@@ -19,26 +19,58 @@ from orderlake.schemas import (ORDER_EVENT_AVRO, ORDER_EVENT_COLUMNS, ORDER_EVEN
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
-def type_violation(schema: T.StructType) -> str:
-    """A pattern that finds, in a flat JSON object, a text field holding something other
-    than a string, or a money field holding a quoted value.
-
-    Spark's JSON reader already nulls integers given as text or fractions, and money
-    given as arbitrary text; it accepts two things the event contract forbids: any JSON
-    value in a text field (kept as its JSON text) and the strings "NaN" or "Infinity" in
-    a number field. Both show in the raw body as ``"field": <value>``; inside a string
-    value a quote is escaped, so a field name cannot be matched there.
+# A whole JSON object without nested ones: its only brackets outside of strings are the outer two.
+FLAT_OBJECT = r'^\s*+\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+\}\s*+$'
+
+
+def _fields(schema: T.StructType, kind: type) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, kind)]
+
+
+def _evaluated_once(value: Column, use) -> Column:
+    """``use(value)`` without repeating the expression wherever ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def mistyped(schema: T.StructType) -> Column:
+    """True if a text field of the JSON ``body`` holds something other than a string, or a
+    money field a quoted value.
+
+    Spark's JSON reader nulls every other wrong type itself, but keeps any value of a text
+    field as its JSON text and takes the strings "NaN" and "Infinity" for numbers. In a flat
+    object one pattern finds both: inside a string value quotes are escaped, so a field name
+    can't be matched there. Objects with nested ones are read again with typed values, since
+    names may recur below the top level.
     """
-    text = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
-    money = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType))
+    text, money = _fields(schema, T.StringType), _fields(schema, T.DoubleType)
     # One alternation behind a shared opening quote, with possessive spacing, keeps the
     # scan to a single attempt per quote in the body.
-    branches = [rf'(?:{text})"\s*+:\s*+[^"\s]'] + ([rf'(?:{money})"\s*+:\s*+"'] if money else [])
-    return '"(?:' + "|".join(branches) + ")"
+    branches = [rf'(?:{"|".join(text)})"\s*+:\s*+[^"\s]'] + ([rf'(?:{"|".join(money)})"\s*+:\s*+"'] if money else [])
+    pattern = '"(?:' + "|".join(branches) + ")"
+    typed = F.from_json("body", T.StructType([T.StructField(name, T.VariantType()) for name in text + money]), _JSON_OPTIONS)
 
+    def wrong(record: Column) -> Column:
+        quoted = {name: F.schema_of_variant(record[name]) == "STRING" for name in text + money}
+        return reduce(lambda a, b: a | b, [~quoted[name] for name in text] + [quoted[name] for name in money])
 
-ORDER_TYPE_VIOLATION = type_violation(ORDER_EVENT_SCHEMA)
-SHIPMENT_TYPE_VIOLATION = type_violation(SHIPMENT_EVENT_SCHEMA)
+    body = F.col("body")
+    return F.coalesce(F.when(body.rlike(FLAT_OBJECT), body.rlike(pattern)).otherwise(_evaluated_once(typed, wrong)), F.lit(True))
+
+
+def single_object(schema: T.StructType) -> Column:
+    """The JSON ``body`` as a struct if it is one object and nothing else.
+
+    The reader ignores what follows a first value. An object with nested ones is therefore
+    read as an array's first element, before a mark made from the body: anything after the
+    object, closing brackets included, breaks the array or shifts the mark.
+    """
+    body = F.col("body")
+    mark = F.xxhash64(body).cast("string")
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_mark", T.StringType())]))
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_mark":"'), mark, F.lit('"}]')), marked, _JSON_OPTIONS)
+    alone = _evaluated_once(items, lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1))["_mark"] == mark), F.get(found, F.lit(0)).dropFields("_mark")))
+    return F.when(body.rlike(FLAT_OBJECT), F.from_json(body, schema, _JSON_OPTIONS)).when(body.rlike(r"^\s*+\{"), alone)
 
 
 def all_present(columns: list[Column]) -> Column:
@@ -56,11 +88,7 @@ def decode_body(schema: T.StructType, fmt: str = "json", avro_schema: str | None
     if fmt == "avro":
         from pyspark.sql.avro.functions import from_avro
         return F.when(F.col("header_ok"), from_avro(body_bytes(F.col("value")), avro_schema, {"mode": "PERMISSIVE"}))
-    # The reader ignores what follows a first value. As an array's only element, a body with
-    # text or another object after it is no single record.
-    is_object = F.col("body").rlike(r"^\s*+\{") & F.col("body").rlike(r"\}\s*$")
-    items = F.from_json(F.concat(F.lit("["), F.when(is_object, F.col("body")), F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
-    return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+    return single_object(schema)
 
 
 def unpack(framed: DataFrame, record: Column, keep: list[str]) -> DataFrame:
@@ -75,12 +103,13 @@ def unpack(framed: DataFrame, record: Column, keep: list[str]) -> DataFrame:
     return framed.select(*keep, F.inline_outer(F.array(record)))
 
 
-def split_frame(messages: DataFrame, schema_id: int) -> DataFrame:
-    """Message columns plus ``header_ok`` and the UTF-8 ``body`` behind a matching header.
+def split_frame(messages: DataFrame, schema_id: int | tuple[int, ...]) -> DataFrame:
+    """Message columns plus ``header_ok`` and the UTF-8 ``body`` behind a header with (one of) the schema ids.
 
     ``key`` becomes UTF-8 text (null when absent); the original ``value`` bytes stay.
     """
-    ok = has_header(F.col("value"), schema_id)
+    accepted = schema_id if isinstance(schema_id, tuple) else (schema_id,)
+    ok = reduce(lambda a, b: a | b, [has_header(F.col("value"), one) for one in accepted])
     return messages.select(
         F.col("key").cast("string").alias("key"),
         "value", "topic", "partition", "offset", "timestamp",
@@ -89,7 +118,7 @@ def split_frame(messages: DataFrame, schema_id: int) -> DataFrame:
     )
 
 
-def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: str = "json",
+def decode_orders(messages: DataFrame, schema_id: int | tuple[int, ...] = ORDER_SCHEMA_ID, fmt: str = "json",
                   avro_schema: str = ORDER_EVENT_AVRO) -> DataFrame:
     """Order messages with the 16 event fields flattened and ``well_formed`` set.
 
@@ -102,13 +131,11 @@ def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID, fmt: st
                      ["key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body"])
     well_formed = F.col("header_ok") & F.coalesce(all_present([F.col(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
     if fmt == "json":
-        well_formed = well_formed & ~F.coalesce(F.col("body").rlike(ORDER_TYPE_VIOLATION), F.lit(True))
+        well_formed = well_formed & ~mistyped(ORDER_EVENT_SCHEMA)
     return decoded.select("key", "value", "topic", "partition", "offset", "timestamp",
                           well_formed.alias("well_formed"), *ORDER_EVENT_COLUMNS)
 
 
-
-
 def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, fmt: str = "json",
                      avro_schema: str = SHIPMENT_EVENT_AVRO) -> DataFrame:
     """Shipment messages with their fields, ``shipped_ts`` and the ``cause`` that keeps or drops them.
@@ -122,7 +149,7 @@ def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, f
                      ["key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body"])
     body_ok = F.coalesce(all_present([F.col(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields]), F.lit(False))
     if fmt == "json":
-        body_ok = body_ok & ~F.coalesce(F.col("body").rlike(SHIPMENT_TYPE_VIOLATION), F.lit(True))
+        body_ok = body_ok & ~mistyped(SHIPMENT_EVENT_SCHEMA)
     shipped_ts = iso_instant(F.col("shipped_at"))
     cause = (F.when(~F.col("header_ok"), F.lit("bad_header"))
              .when(~body_ok, F.lit("bad_body"))

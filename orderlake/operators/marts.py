@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from orderlake.functions.money import cents, ratio_half_up
 from orderlake.schemas import MONEY
@@ -121,6 +121,27 @@ def fulfillment_days(orders: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("order_count")))
 
 
+def sales_report(sales: DataFrame) -> DataFrame:
+    """The regional sales mart with totals per region and day, shares and the day before.
+
+    ``level`` tells a total from a line whose region or country is null in the data.
+    ``previous_revenue`` is that of the same line on the calendar day before.
+    """
+    keys = [F.col(name) for name in REGIONAL_SALES_KEYS]
+    lines = sales.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
+        F.grouping_id().alias("totals"), F.sum("order_count").cast("bigint").alias("order_count"),
+        F.sum("total_revenue").cast(MONEY).alias("total_revenue"))
+    level = F.when(F.col("totals") == 0, "country").when(F.col("totals") == 1, "region").otherwise("day")
+    revenue = F.col("total_revenue").cast("double")
+    day = F.max(F.when(F.col("level") == "day", revenue)).over(Window.partitionBy("event_date"))
+    line = Window.partitionBy("level", "region", "country").orderBy("event_date")
+    follows = F.lag("event_date").over(line) == F.date_sub("event_date", 1)
+    return lines.withColumn("level", level).select(
+        "event_date", "level", "region", "country", "order_count", "total_revenue",
+        F.try_divide(100 * revenue, day).alias("share_pct"),
+        F.when(follows, F.lag("total_revenue").over(line)).alias("previous_revenue"))
+
+
 @dataclass(frozen=True)
 class MartSpec:
     """A published mart: how to build it, from which history, its key and column types."""

@@ -19,10 +19,16 @@ REPORT_COLUMNS = ["check", "column", "element_count", "unexpected_count", "succe
 
 @dataclass(frozen=True)
 class Check:
+    """A test of a table as two aggregates; ``fails`` marks the single rows that break it, if it tests rows."""
     check: str
     column: str
     elements: Column
     unexpected: Column
+    fails: Column | None = None
+
+
+def _row_check(check: str, column: str, elements: Column, fails: Column) -> Check:
+    return Check(check, column, elements, F.count_if(fails), F.coalesce(fails, F.lit(False)))
 
 
 def expect_row_count(minimum: int = 1) -> Check:
@@ -33,23 +39,23 @@ def expect_row_count(minimum: int = 1) -> Check:
 
 def expect_not_null(column: str) -> Check:
     """Every row has a value in ``column``."""
-    return Check("not_null", column, F.count(F.lit(1)), F.count_if(F.col(column).isNull()))
+    return _row_check("not_null", column, F.count(F.lit(1)), F.col(column).isNull())
 
 
 def expect_between(column: str, minimum: float = 0) -> Check:
     """Non-null values are at least ``minimum`` (NaN is not below it)."""
-    return Check("between", column, F.count(column), F.count_if(F.col(column) < minimum))
+    return _row_check("between", column, F.count(column), F.col(column) < minimum)
 
 
 def expect_in_set(column: str, values: tuple[str, ...]) -> Check:
     """Non-null values are among ``values``, matched exactly."""
-    return Check("in_set", column, F.count(column), F.count_if(~F.col(column).isin(*values)))
+    return _row_check("in_set", column, F.count(column), ~F.col(column).isin(*values))
 
 
 def expect_pair_order(earlier: str, later: str) -> Check:
     """Among rows with both values, ``later >= earlier``."""
     both = F.col(earlier).isNotNull() & F.col(later).isNotNull()
-    return Check("pair_order", later, F.count_if(both), F.count_if(F.col(later) < F.col(earlier)))
+    return _row_check("pair_order", later, F.count_if(both), F.col(later) < F.col(earlier))
 
 
 def bronze_checks() -> list[Check]:
@@ -65,6 +71,12 @@ def bronze_checks() -> list[Check]:
     ]
 
 
+def broken_checks(checks: list[Check]) -> Column:
+    """The row tests among ``checks`` that a row fails, as sorted text ``check:column``."""
+    return F.array_sort(F.array_compact(F.array(*[
+        F.when(c.fails, F.lit(f"{c.check}:{c.column}")) for c in checks if c.fails is not None])))
+
+
 def _report(aggregated: DataFrame, checks: list[Check], keys: list[str]) -> DataFrame:
     rows = F.array(*[
         F.struct(F.lit(c.check).alias("check"), F.lit(c.column).alias("column"),

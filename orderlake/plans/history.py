@@ -40,6 +40,11 @@ def regional_sales(spark: SparkSession, folder: str) -> DataFrame:
     return marts.regional_sales(history(spark, folder))
 
 
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales per country with totals per region and day, shares of the day and the day before."""
+    return marts.sales_report(marts.regional_sales(history(spark, folder)))
+
+
 def top_items(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales by item type over all order history."""
     return marts.top_items(history(spark, folder))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.operators import decode, fulfillment, marts, metrics, monitoring, validation
+from orderlake.operators import decode, fulfillment, marts, metrics, monitoring, trail, validation
+from orderlake.plans.history import ORDER_HISTORY, SALES_ROWS
 from orderlake.schemas import ORDERS_TOPIC, SHIPMENTS_TOPIC
 from orderlake.sources.messages import read_topic
 from orderlake.sources.tables import read_table, table_path
@@ -101,3 +102,9 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Messages each streaming query consumed per committed micro-batch."""
     return monitoring.batch_progress(read_table(spark, folder, CONSUMER_OFFSETS))
+
+
+def order_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every order id in the sales file, both topics and stored history, and its first gap."""
+    return trail.order_trail(read_table(spark, folder, SALES_ROWS), classified_orders(spark, folder),
+                             read_table(spark, folder, ORDER_HISTORY), shipments(spark, folder))

@@ -7,20 +7,24 @@ returns what the sinks hold.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from orderlake.functions.times import utc_date
 from orderlake.operators import metrics
+from orderlake.operators.monitoring import log_ends
 from orderlake.plans import messages as message_plans
-from orderlake.plans.history import MINUTE_METRICS
+from orderlake.plans.history import MINUTE_METRICS, UTC
 from orderlake.schemas import DEAD_LETTER_SCHEMA, LIVE_METRIC_KEYS
 from orderlake.session import fresh_folder
-from orderlake.sinks.tables import VersionedTable
+from orderlake.sinks.tables import VersionedTable, write_messages_as_is
 from orderlake.sources.messages import read_stored_topic_stream, read_topic, read_topic_stream
 from orderlake.sources.tables import read_bronze_fulfillment, read_bronze_orders, read_table, table_path
 from orderlake.streaming import queries as sq
+from orderlake.streaming.progress import (ProgressRecorder, read_progress, recorded_positions, stream_measures,
+                                          unread_messages)
 from orderlake.streaming.replay import replay_in_slices
 
 LIVE_COLUMNS = ["window_start", "window_end", "region", "sales_channel", "order_count", "revenue"]
@@ -132,6 +136,54 @@ def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts, "sink string, rows bigint")
 
 
+# The table that each query of the ingest job fills, and the topics it reads.
+SINKS = {"bronze_orders": "bronze_orders", "dead_letters": "dead_letters", "live_metrics": "live_metrics",
+         "fulfillment": "bronze_fulfillment"}
+SUBSCRIPTIONS = [(query, "orders") for query in SINKS] + [("fulfillment", "order_shipped")]
+
+
+def _sink(column: str = "query") -> Column:
+    return F.create_map(*[F.lit(name) for pair in SINKS.items() for name in pair])[F.col(column)].alias("sink")
+
+
+def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures that the four ingest queries recorded about themselves, summed over their batches."""
+    run = IngestRun(spark, "metrics")
+    run.subscribe(folder, message_plans.ORDER_MESSAGES, "orders")
+    run.subscribe(folder, message_plans.SHIPMENT_MESSAGES, "order_shipped")
+    with ProgressRecorder(spark, run.path("progress")):
+        sq.await_all(start_ingest(run, folder))
+    measures = stream_measures(read_progress(spark, run.path("progress")))
+    return measures.select(_sink(), "batches", "input_rows", "late_rows", "busy_seconds", "rows_per_second")
+
+
+MESSAGES_STOP = dt.datetime(2024, 5, 9, 12, tzinfo=UTC)
+
+
+def ingest_lag(spark: SparkSession, folder: str, stop: dt.datetime = MESSAGES_STOP) -> DataFrame:
+    """How far each ingest query is behind after messages went on arriving past its end at ``stop``."""
+    run = IngestRun(spark, "lag")
+    topics = {"orders": message_plans.ORDER_MESSAGES, "order_shipped": message_plans.SHIPMENT_MESSAGES}
+    stored = {topic: read_topic(spark, table_path(folder, table)) for topic, table in topics.items()}
+    early = F.col("timestamp") < F.lit(stop).cast("timestamp")
+    for topic, messages in stored.items():
+        write_messages_as_is(messages.filter(early), run.path("topics", topic))
+    with ProgressRecorder(spark, run.path("progress")):
+        sq.await_all(start_ingest(run, folder))
+    for topic, messages in stored.items():
+        write_messages_as_is(messages.filter(~early), run.path("topics", topic))
+    return lag_of(run).select(_sink("group_id"), "topic", "partition", "position", "log_end", "lag")
+
+
+def lag_of(run: IngestRun) -> DataFrame:
+    """Unread messages per query, topic and partition, from the positions that ``run`` recorded."""
+    logs = [read_topic(run.spark, run.path("topics", topic)).select(F.lit(topic).alias("topic"), "partition", "offset")
+            for topic in ("orders", "order_shipped")]
+    return unread_messages(recorded_positions(read_progress(run.spark, run.path("progress"))),
+                           log_ends(logs[0].unionByName(logs[1])),
+                           run.spark.createDataFrame(SUBSCRIPTIONS, "group_id string, topic string"))
+
+
 def stream_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running outcome counts after streaming the whole order topic."""
     run = IngestRun(spark, "rejection-counts")

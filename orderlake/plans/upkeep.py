@@ -8,15 +8,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.operators import decode, fulfillment, marts
+from orderlake.operators import decode, fulfillment, marts, validation
 from orderlake.plans import jobs
 from orderlake.plans.history import ORDER_HISTORY, UTC
 from orderlake.plans.messages import SHIPMENT_MESSAGES, valid_events
+from orderlake.plans.streams import ingest_dead_letters
+from orderlake.schemas import BRONZE_ORDER_COLUMNS, ORDER_SCHEMA_ID
 from orderlake.session import fresh_folder
 from orderlake.sinks.tables import append_bronze_orders
 from orderlake.sinks.upkeep import compact_order_history as compact
 from orderlake.sources.messages import read_topic
-from orderlake.sources.tables import read_bronze_fulfillment, read_bronze_orders, read_table, table_path
+from orderlake.sources.tables import (is_stored, read_bronze_fulfillment, read_bronze_orders, read_table, recovered_root,
+                                      table_path)
 
 SECOND_LOAD = dt.datetime(2024, 5, 8, tzinfo=UTC)
 
@@ -60,3 +63,47 @@ def mart_days(mart: DataFrame, name: str, refreshed: list | None) -> DataFrame:
     return mart.groupBy("event_date").agg(
         F.count("*").alias("mart_rows"), total("order_count", "bigint"), total("total_revenue", "decimal(18,2)")).select(
         F.lit(name).alias("mart"), "event_date", touched.alias("refreshed"), "mart_rows", "order_count", "total_revenue")
+
+
+def retry_dead_letters(letters: DataFrame, history: str, still_dead: str, schema_ids: tuple[int, ...]) -> DataFrame:
+    """Validate dead letters again by their original bytes, accepting all of ``schema_ids``.
+
+    What passes joins the order history at ``history``; what fails again is kept in
+    ``still_dead`` with its new reason. Both are stored with the message's position, and a
+    position that is there already is left out, so a further run adds nothing. Returns each
+    letter's outcome.
+    """
+    spark, position = letters.sparkSession, ["source_partition", "source_offset"]
+    messages = letters.dropDuplicates(position).select(
+        F.encode("key", "UTF-8").alias("key"), F.unbase64("raw_value_base64").alias("value"),
+        F.struct(F.col("dlq_reason").alias("first_reason"), "source_topic").alias("topic"),
+        F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+        F.col("kafka_timestamp").cast("timestamp").alias("timestamp"))
+    tried = validation.classify_orders(decode.decode_orders(messages, schema_ids))
+    where = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")]
+    passed = validation.valid_orders(tried, keep=("partition", "offset")).select(*BRONZE_ORDER_COLUMNS, *where)
+    failed = validation.rejected_orders(tried).select(*where, "key", "topic.source_topic", "topic.first_reason",
+                                                      F.col("dlq_reason").alias("second_reason"), "value")
+
+    def add(rows: DataFrame, path: str, *partitions: str) -> None:
+        if is_stored(spark, path):
+            rows = rows.join(spark.read.parquet(path).select(*position), position, "left_anti")
+        rows.write.mode("append").partitionBy(*partitions).parquet(path)
+
+    add(passed, recovered_root(history), "event_date")
+    add(failed, still_dead)
+    outcome = [F.col("topic.first_reason").alias("first_reason"), F.col("dlq_reason").alias("second_reason")]
+    recovered = {name: F.when(F.col("dlq_reason").isNull(), column).alias(name)
+                 for name, column in zip(BRONZE_ORDER_COLUMNS, validation.typed_event_columns())}
+    return tried.select(*where, *outcome, *[recovered[name] for name in ("event_id", "region", "total_revenue", "event_ts", "event_date")])
+
+
+#: The order schema before the current one; its body has the same fields.
+OLD_SCHEMA_ID = 3
+
+
+def reprocess_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of a second validation of all dead letters, now that the older schema id is accepted."""
+    root = fresh_folder(spark, "second-chance")
+    return retry_dead_letters(ingest_dead_letters(spark, folder), os.path.join(root, "bronze_orders"),
+                              os.path.join(root, "still_dead"), (ORDER_SCHEMA_ID, OLD_SCHEMA_ID))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators import decode, fulfillment, metrics, validation
-from orderlake.schemas import BRONZE_ORDER_COLUMNS, ORDER_SCHEMA_ID, ORDERS_TOPIC, SHIPMENT_SCHEMA_ID
+from orderlake.schemas import BRONZE_ORDER_COLUMNS, ORDER_SCHEMA_ID, ORDERS_TOPIC, SHIPMENT_SCHEMA_ID, SHIPMENTS_TOPIC
 from orderlake.sinks.tables import VersionedTable
+from orderlake.streaming.progress import with_positions
 
 BOUNDED = {"availableNow": True}
 METRICS_LATENESS = "1 minute"
@@ -139,7 +140,11 @@ def start_ingest_job(orders: DataFrame, shipments: DataFrame, root: str, live: V
                      dead_letter_options: dict[str, str] | None = None,
                      trigger: dict | None = None, partitions: int | None = None) -> list[StreamingQuery]:
     """The ingest job: stored orders, dead letters, live metrics and fulfillment, as four
-    independent queries, each resuming from its own checkpoint below ``checkpoint_root``."""
+    independent queries, each resuming from its own checkpoint below ``checkpoint_root``.
+
+    A ``ProgressRecorder`` around the job keeps their measures and read positions."""
+    orders, shipments = with_positions(orders, ORDERS_TOPIC), with_positions(shipments, SHIPMENTS_TOPIC)
+
     def ckpt(name: str) -> str:
         return f"{checkpoint_root.rstrip('/')}/{name}"
 

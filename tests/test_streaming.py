@@ -5,12 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderlake.plans import reference_sql as sql
-from orderlake.plans.streams import IngestRun, start_ingest
+from orderlake.plans.streams import IngestRun, ingest_lag, lag_of, start_ingest
 from orderlake.schemas import LIVE_METRIC_KEYS, MESSAGE_SCHEMA
 from orderlake.sinks.tables import VersionedTable, write_messages_as_is
 from orderlake.sources.messages import read_topic, read_topic_stream
 from orderlake.sources.tables import table_path
 from orderlake.streaming import queries as sq
+from orderlake.streaming.progress import ProgressRecorder, read_progress, stream_measures
 from tests.conftest import data_dir
 from tests.messages import BASE, framed, order_body
 from tests.support import duck
@@ -180,3 +181,38 @@ def test_read_keyed_table_plain_and_versioned(spark, tmp_path):
     got = read_keyed_table(spark, table.path, ["k"])
     assert "version" not in got.columns
     assert sorted(map(tuple, got.collect())) == [("a", 5), ("b", 2)]
+
+
+def test_streams_record_their_measures_and_positions(spark):
+    """The recorded positions give the exact lag, and none after a resumed run."""
+    folder = data_dir("sf0.001")
+    lag = {(r["sink"], r["topic"], r["partition"]): r for r in ingest_lag(spark, folder).collect()}
+    con, cut = duck(folder), "TIMESTAMPTZ '2024-05-09 12:00:00+00'"
+    for topic, table in (("orders", "order_messages"), ("order_shipped", "shipment_messages")):
+        ends = con.execute(f"""SELECT partition, coalesce(max("offset") FILTER (timezone('UTC', "timestamp"::TIMESTAMPTZ) < timezone('UTC', {cut})), -1) + 1,
+                               max("offset") + 1 FROM {table} GROUP BY 1""").fetchall()
+        for partition, position, end in ends:
+            for sink in ("bronze_orders", "dead_letters", "live_metrics", "bronze_fulfillment"):
+                if topic == "orders" or sink == "bronze_fulfillment":
+                    row = lag.pop((sink, topic, partition))
+                    assert (row["position"], row["log_end"], row["lag"]) == (position, end, end - position)
+    assert not lag
+
+
+def test_recorded_measures_survive_a_restart(spark):
+    folder = data_dir("sf0.001")
+    run = IngestRun(spark, "recorded")
+    topics = {topic: read_topic(spark, table_path(folder, table))
+              for topic, table in (("orders", "order_messages"), ("order_shipped", "shipment_messages"))}
+    for parity in (0, 1):
+        for topic, messages in topics.items():
+            write_messages_as_is(messages.filter(F.col("offset") % 2 == parity), run.path("topics", topic))
+        with ProgressRecorder(spark, run.path("progress")):
+            live = VersionedTable(run.path("live_metrics"), LIVE_METRIC_KEYS)
+            sq.await_all(sq.start_ingest_job(run.stream("orders"), run.stream("order_shipped"), run.root, live, run.path("checkpoints"), partitions=4))
+    assert {r["lag"] for r in lag_of(run).collect()} == {0}
+    orders, shipments = (messages.count() for messages in topics.values())
+    measures = {r["query"]: r for r in stream_measures(read_progress(spark, run.path("progress"))).collect()}
+    assert {query: r["input_rows"] for query, r in measures.items()} == {
+        "bronze_orders": orders, "dead_letters": orders, "live_metrics": orders, "fulfillment": orders + shipments}
+    assert all(r["batches"] >= 2 and r["rows_per_second"] > 0 for r in measures.values())

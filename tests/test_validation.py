@@ -40,6 +40,11 @@ CASES = [
     ("region as a number", order_body(region=5), "malformed_bytes"),
     ("date as a number", order_body(order_date=20120727), "malformed_bytes"),
     ("money as text NaN", order_body(unit_price="NaN"), "malformed_bytes"),
+    ("field names reused in a nested object", order_body(extra={"region": 5, "unit_price": "NaN"}), None),
+    ("region as a number beside a nested object", order_body(region=5, extra={}), "malformed_bytes"),
+    ("region as a nested object", order_body(region={"name": "Asia"}), "malformed_bytes"),
+    ("brackets in text", order_body(region='}{]["'), None),
+    ("NaN beside a list", order_body(unit_cost=math.nan, extra=[[1]]), None),
 ]
 
 
@@ -67,6 +72,10 @@ def test_bad_frames_are_malformed(spark):
         good + good[5:],                    # two objects in a row
         good + b"," + good[5:],             # two objects as a list
         good + b"]",                        # a stray bracket
+        good + b",[" + good[5:],            # a list that is never closed
+        good + b"] x }",                    # text after a stray bracket
+        framed(order_body(extra={})) + b"] x }",
+        framed(order_body(extra=[1])) + b',{"_mark":"1"}',
         good.replace(b'"', b"'"),           # single quotes
     ]
     reasons = [r["dlq_reason"] for r in _classify(spark, values).orderBy("offset").collect()]
@@ -123,6 +132,9 @@ SHIP = {"event_id": "s1", "placed_event_id": "evt-1", "order_id": 1, "shipped_at
     ("placed id as a number", framed({**SHIP, "placed_event_id": 17}, schema_id=8), "bad_body"),
     ("order id as text", framed({**SHIP, "order_id": "1"}, schema_id=8), "bad_body"),
     ("text after the object", framed(SHIP, schema_id=8) + b" more", "bad_body"),
+    ("text after a stray bracket", framed(SHIP, schema_id=8) + b"] x }", "bad_body"),
+    ("a list never closed", framed(SHIP, schema_id=8) + b",[{}", "bad_body"),
+    ("names reused in a nested object", framed({**SHIP, "extra": {"placed_event_id": 17}}, schema_id=8), "valid"),
     ("two objects", framed(SHIP, schema_id=8) + framed(SHIP, schema_id=8)[5:], "bad_body"),
     ("missing shipped_at", framed({k: v for k, v in SHIP.items() if k != "shipped_at"}, schema_id=8), "bad_body"),
     ("shipped_at not a time", framed({**SHIP, "shipped_at": "not a time"}, schema_id=8), "bad_time"),
