@@ -508,3 +508,70 @@ REVENUE_PIVOT_SQL = ("SELECT window_start AT TIME ZONE 'UTC' AS window_start, "
                      + ", CAST(coalesce(sum(revenue) FILTER (WHERE region IS NULL OR region NOT IN ("
                      + ", ".join(f"'{r}'" for r in _REGIONS) + ")), 0) AS DECIMAL(25,2)) AS \"Other\""
                      + f" FROM {_RECENT} r GROUP BY window_start ORDER BY window_start")
+
+COMPACT_ORDER_HISTORY_SQL = f"SELECT DISTINCT {_BRONZE} FROM order_history"
+
+# Dead letters by their present and their second reason, now that schema id 3 is accepted too.
+_OLDER_TOO = _CLASSIFIED.replace(r"= '\x00\x00\x00\x00\x07'::BLOB", r"IN ('\x00\x00\x00\x00\x07'::BLOB, '\x00\x00\x00\x00\x03'::BLOB)")
+REPROCESS_DEAD_LETTERS_SQL = f"""
+WITH old AS (WITH {_CLASSIFIED} SELECT partition, "offset", dlq_reason FROM classified WHERE dlq_reason IS NOT NULL),
+new AS (WITH {_OLDER_TOO}
+  SELECT c.partition, c."offset", c.dlq_reason, v.event_id, v.region, v.total_revenue, v.event_ts, v.event_date
+  FROM classified c LEFT JOIN valid v ON v.partition = c.partition AND v."offset" = c."offset")
+SELECT old.partition, old."offset", old.dlq_reason, new.dlq_reason, event_id, region, total_revenue, event_ts, event_date
+FROM old JOIN new ON new.partition = old.partition AND new."offset" = old."offset"
+"""
+
+_DIGITS = r"try_cast(nullif(regexp_extract({c}, '^\s*([0-9]+)\s*$', 1), '') AS BIGINT)"
+
+ORDER_TRAIL_SQL = f"""WITH {_CLASSIFIED}, {_SHIPMENTS},
+found AS (
+  SELECT {_DIGITS.format(c='order_id')} AS order_id, 'file' AS place FROM sales_rows
+  UNION ALL SELECT coalesce(order_id, {_DIGITS.format(c='key')}), CASE WHEN dlq_reason IS NULL THEN 'valid' ELSE 'rejected' END FROM classified
+  UNION ALL SELECT order_id, 'stored' FROM order_history
+  UNION ALL SELECT order_id, 'shipped' FROM shipments WHERE cause = 'valid'
+),
+counted AS (
+  SELECT order_id, count(*) FILTER (WHERE place = 'file') AS f, count(*) FILTER (WHERE place = 'valid') AS v,
+         count(*) FILTER (WHERE place = 'rejected') AS r, count(*) FILTER (WHERE place = 'stored') AS s,
+         count(*) FILTER (WHERE place = 'shipped') AS d
+  FROM found WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT order_id, f, v, r, s, d, CASE WHEN f = 0 THEN 'file_rows' WHEN v = 0 THEN 'valid_messages'
+  WHEN s = 0 THEN 'stored_events' WHEN d = 0 THEN 'shipments' END AS first_gap
+FROM counted"""
+
+SALES_REPORT_SQL = f"""
+WITH mart AS ({REGIONAL_SALES_SQL}),
+lines AS (
+  SELECT event_date, 'country' AS level, region, country, order_count, total_revenue FROM mart
+  UNION ALL SELECT event_date, 'region', region, NULL, sum(order_count), sum(total_revenue) FROM mart GROUP BY event_date, region
+  UNION ALL SELECT event_date, 'day', NULL, NULL, sum(order_count), sum(total_revenue) FROM mart GROUP BY event_date
+)
+SELECT l.event_date, l.level, l.region, l.country, CAST(l.order_count AS BIGINT), CAST(l.total_revenue AS DECIMAL(18,2)),
+       CASE WHEN d.total_revenue <> 0 THEN 100 * CAST(l.total_revenue AS DOUBLE) / CAST(d.total_revenue AS DOUBLE) END,
+       CAST(p.total_revenue AS DECIMAL(18,2))
+FROM lines l JOIN lines d ON d.level = 'day' AND d.event_date = l.event_date
+LEFT JOIN lines p ON p.event_date = l.event_date - 1 AND p.level = l.level
+  AND p.region IS NOT DISTINCT FROM l.region AND p.country IS NOT DISTINCT FROM l.country"""
+
+
+def _mart_days(name: str) -> str:
+    over_topics = _MART_SQL[name].replace("FROM order_history", "FROM valid").replace("FROM fulfillment_history", "FROM loaded")
+    count = "NULL" if name == "profit_margin" else "sum(order_count)"
+    revenue = "NULL" if name == "fulfillment_time" else "sum(total_revenue)"
+    gained = ("SELECT event_date FROM loaded WHERE arrived >= TIMESTAMP '2024-05-08'" if name == "fulfillment_time"
+              else "SELECT event_date FROM valid WHERE timezone('UTC', \"timestamp\"::TIMESTAMPTZ) >= TIMESTAMP '2024-05-08'")
+    return (f"SELECT '{name}' AS mart, event_date, event_date IN ({gained}) AS refreshed, count(*) AS mart_rows, "
+            f"CAST({count} AS BIGINT) AS order_count, CAST({revenue} AS DECIMAL(18,2)) AS total_revenue FROM ({over_topics}) m GROUP BY event_date")
+
+
+INCREMENTAL_MARTS_SQL = f"""WITH {_CLASSIFIED}, {_SHIPMENTS},
+loaded AS (
+  SELECT o.event_date, o.region, o.sales_channel,
+         CAST(floor(epoch(s.shipped_ts)) - floor(epoch(o.event_ts)) AS BIGINT) AS fulfillment_seconds,
+         timezone('UTC', greatest(o."timestamp", s."timestamp")::TIMESTAMPTZ) AS arrived
+  FROM valid o JOIN shipments s ON s.cause = 'valid' AND s.placed_event_id = o.event_id
+   AND s.shipped_ts >= o.event_ts AND s.shipped_ts <= o.event_ts + INTERVAL 120 SECOND
+)
+""" + "\nUNION ALL\n".join(map(_mart_days, _MART_SQL))

@@ -3,7 +3,7 @@ the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from orderlake.plans import history, jobs, messages, reference_sql as sql, streams
+from orderlake.plans import history, jobs, messages, reference_sql as sql, streams, upkeep
 from tests.conftest import data_dir
 from tests.support import diff, duck, duck_rows, spark_rows
 
@@ -47,6 +47,11 @@ PAIRS = [
     (history.mean_fulfillment_by_region, sql.MEAN_FULFILLMENT_BY_REGION_SQL),
     (history.mean_margin_by_item, sql.MEAN_MARGIN_BY_ITEM_SQL),
     (history.revenue_by_channel, sql.REVENUE_BY_CHANNEL_SQL),
+    (history.sales_report, sql.SALES_REPORT_SQL),
+    (messages.order_trail, sql.ORDER_TRAIL_SQL),
+    (upkeep.compact_order_history, sql.COMPACT_ORDER_HISTORY_SQL),
+    (upkeep.incremental_marts, sql.INCREMENTAL_MARTS_SQL),
+    (upkeep.reprocess_dead_letters, sql.REPROCESS_DEAD_LETTERS_SQL),
     (history.contract_violations, sql.CONTRACT_VIOLATIONS_SQL),
     (jobs.refresh_marts, sql.REFRESH_MARTS_SQL),
     (jobs.export_mart_snapshots, sql.EXPORT_MART_SNAPSHOTS_SQL),
