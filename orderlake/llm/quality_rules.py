@@ -40,6 +40,9 @@ STOP_WORDS = (
     "के", "में", "की", "है", "और", "से", "का", "को", "पर", "यह", "हैं", "नहीं",  # Hindi
 )
 
+# A letter of the scripts that these languages are written in.
+COVERED_LETTER = r"[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\p{IsArabic}\p{IsHebrew}\p{IsDevanagari}]"
+
 # Measure, least value kept, greatest value kept (None: no bound).
 THRESHOLDS = (
     ("mean_word_chars", 2.0, 14.0),
@@ -91,8 +94,8 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         F.array_remove(F.split(F.translate("body", SPACES[1:], " " * 5), " "), "").alias("words"),
         F.filter(F.split("body", "\n"), lambda line: F.translate(line, SPACES, "") != "").alias("lines"))
     words, lines = F.col("words"), F.col("lines")
-    return parts.select(
-        key,
+    counted = parts.select(
+        key, "words",
         F.size(words).cast("long").alias("n_words"),
         F.length(F.translate("body", SPACES, "")).cast("long").alias("word_chars"),
         (F.length("body") - F.length(F.translate("body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -100,9 +103,14 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         _repeated_window_words(words).alias("n_repeat_words"),
         F.size(lines).cast("long").alias("n_lines"),
         _count(words, lambda w: F.lower(w).isin(*STOP_WORDS)).alias("n_stop_words"),
-        _count(words, lambda w: F.lower(w) != F.upper(w)).alias("n_letter_words"),
+        # Most letters have two cases, which is quicker to see than a class of characters.
+        _count(words, lambda w: (F.lower(w) != F.upper(w)) | w.rlike(r"\p{L}")).alias("n_letter_words"),
         _count(words, lambda w: F.endswith(w, F.lit("!"))).alias("n_exclaimed_words"),
         _count(words, lambda w: (F.length(w) > 1) & (F.upper(w) == w) & (F.lower(w) != w)).alias("n_upper_words"))
+    # Only looked at where stop words are rare, since it can't matter elsewhere.
+    covered = F.when(F.col("n_stop_words") * 10 > F.col("n_words"), F.col("n_words")).otherwise(
+        _count(words, lambda w: w.rlike(COVERED_LETTER)))
+    return counted.select("*", covered.alias("n_covered_words")).drop("words")
 
 
 def _ratios() -> dict[str, Column]:
@@ -111,7 +119,8 @@ def _ratios() -> dict[str, Column]:
     return {
         "mean_word_chars": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
-        "stop_word_share": F.col("n_stop_words") / words,
+        # Null, which breaks no threshold, if most words are in scripts without listed stop words.
+        "stop_word_share": F.when((2 * F.col("n_covered_words") >= words) | (F.col("n_letter_words") == 0), F.col("n_stop_words") / words),
         "dup_line_share": F.col("n_dup_lines") / lines,
         "letter_word_share": F.col("n_letter_words") / words,
         "exclaimed_word_share": F.col("n_exclaimed_words") / words,
@@ -131,7 +140,7 @@ def compile_thresholds(thresholds=THRESHOLDS) -> Column:
             test = test | (value < low)
         if high is not None:
             test = test | (value > high)
-        broken.append(F.when(test, F.lit(measure)))
+        broken.append(F.when(F.coalesce(test, F.lit(False)), F.lit(measure)))
     return F.array_compact(F.array(*broken))
 
 
