@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from orderlake.llm.corpus import fold, staged
 
-# Letters the character model knows: a-z and the lower-case Latin-1 letters. Code 0 is a
-# word boundary, the last code any other letter.
-LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xDF, 0x100) if c != 0xF7)
-SIZE = len(LETTERS) + 2
-_CODE = {letter: i + 1 for i, letter in enumerate(LETTERS)}
-_CODE[" "] = 0
+# Codes of the character model: a letter's code point, BOUNDARY between words, and OTHER for the
+# characters of syllabic and ideographic scripts, which are neither stretched nor spelled out.
+BOUNDARY, OTHER, FIRST_IDEOGRAPH = 0, 1, 0x2E80
+_BITS = 14
+#: Trigrams rarer than this share are left to the pairs they hold, so a model has at most its inverse of them.
+LEAST_SHARE = 1e-7
 
 # Letters that a digit or sign may stand for.
 READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -43,68 +43,99 @@ _DISGUISED = re.compile(
     r"[^\W\d_][0134578@$!|+€9]+[^\W\d_]|^[0134578@$!|+€9]{1,2}[^\W\d_]{2}|[^\W\d_]{2}[$@0134578€9]{1,2}\W*$"
     r"|([^\W\d_])\1\1|(?:^|[\W_])[^\W\d_](?:[.\-_*~][^\W_]){2}")
 _CACHE_LIMIT = 200_000
+LetterScorer = Callable[[int, int, int], float]
 
 
-def _letter_codes(text: str) -> np.ndarray:
+def _code(letter: str) -> int:
+    return BOUNDARY if not letter.isalpha() else ord(letter) if ord(letter) < FIRST_IDEOGRAPH else OTHER
+
+
+def _letter_codes(text: str, table: np.ndarray) -> np.ndarray:
+    """Codes of a text's characters, ``table`` holding those of all below the ideographs."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    table = np.zeros(0x250, dtype=np.int64)
-    for point in range(0x250):
-        letter = chr(point)
-        table[point] = _CODE.get(letter, SIZE - 1 if letter.isalpha() else 0)
-    codes = np.where(points < 0x250, table[np.minimum(points, 0x24F)], SIZE - 1)
+    codes = np.where(points < FIRST_IDEOGRAPH, table[np.minimum(points, FIRST_IDEOGRAPH - 1)], OTHER)
     keep = np.ones(len(codes), dtype=bool)
-    keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
+    keep[1:] = (codes[1:] != BOUNDARY) | (codes[:-1] != BOUNDARY)
     return codes[keep]
 
 
-def trigram_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Character trigram counts over every text, as a cube of ``SIZE`` codes a side.
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with the sums of their counts."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, weights=counts, minlength=len(found))
+
+
+@dataclass(frozen=True)
+class CharacterModel:
+    """How likely each letter follows two others, by counts of letter triples in the corpus.
+
+    Triples that are rare or unknown are judged by their last pair, and pairs by their last
+    letter.
+    """
+
+    triples: tuple[np.ndarray, np.ndarray]
+
+    def scorer(self) -> Callable[[int, int, int], float]:
+        """A function from three codes to the log probability of the last after the first two."""
+        keys, counts = self.triples
+        pair, one = (1 << 2 * _BITS) - 1, (1 << _BITS) - 1
+        tables = [(keys, counts), _summed(keys & pair, counts), _summed(keys & one, counts),
+                  _summed(keys >> _BITS, counts), _summed((keys >> _BITS) & one, counts)]
+        total, letters = counts.sum(), len(tables[2][0]) + 1
+        known: dict[int, float] = {}
+
+        def count(table: int, key: int) -> float:
+            found, sums = tables[table]
+            at = int(found.searchsorted(key))
+            return float(sums[at]) if at < len(found) and found[at] == key else 0.0
 
-    Tasks count into a fixed cube and Spark adds the cubes up, so what is shuffled and
-    what reaches the driver is bounded by the alphabet, not by the corpus.
+        def log_probability(a: int, b: int, c: int) -> float:
+            key = (a << 2 * _BITS) | (b << _BITS) | c
+            value = known.get(key)
+            if value is None:
+                single = (count(2, c) + 1.0) / (total + letters)
+                double = (count(1, key & pair) + 20.0 * single) / (count(4, b) + 20.0)
+                value = known[key] = math.log((count(0, key) + 20.0 * double) / (count(3, key >> _BITS) + 20.0))
+            return value
+
+        return log_probability
+
+
+def character_model(docs: DataFrame, text: str = "text") -> CharacterModel:
+    """Count the letter triples of every text, over the whole alphabet.
+
+    Tasks count their own texts and Spark adds the counts up. What reaches the driver grows
+    with the languages of the corpus, up to ``1 / LEAST_SHARE`` triples.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cube = np.zeros(SIZE ** 3, dtype=np.int64)
+        table = np.array([_code(chr(point)) for point in range(FIRST_IDEOGRAPH)], dtype=np.int64)
+        keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0)
+
+        def added(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            codes = _letter_codes("  ".join(["", *texts, ""]), table)
+            found, times = np.unique((codes[:-2] << 2 * _BITS) | (codes[1:-1] << _BITS) | codes[2:], return_counts=True)
+            return _summed(np.concatenate([keys, found]), np.concatenate([counts, times]))
+
         for batch in batches:
             pending, length = [], 0
             for value in batch["text"]:
                 pending.append(value or "")
                 length += len(pending[-1])
                 if length > 1_000_000:
-                    _add(cube, pending)
+                    keys, counts = added(pending)
                     pending, length = [], 0
-            _add(cube, pending)
-        seen = np.flatnonzero(cube)
-        yield pd.DataFrame({"trigram": seen, "n": cube[seen]})
-
-    rows = (docs.select(F.col(text).alias("text")).mapInPandas(count, "trigram long, n long")
-            .groupBy("trigram").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(SIZE ** 3)
-    counts[rows["trigram"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=float)
-    return counts.reshape(SIZE, SIZE, SIZE)
-
-
-def _add(cube: np.ndarray, texts: list[str]) -> None:
-    codes = _letter_codes("  ".join(["", *texts, ""]))
-    if len(codes) >= 3:
-        trigrams = (codes[:-2] * SIZE + codes[1:-1]) * SIZE + codes[2:]
-        found, counts = np.unique(trigrams, return_counts=True)
-        cube[found] += counts
-
+            keys, counts = added(pending)
+        yield pd.DataFrame({"triple": keys, "n": counts.astype(np.int64)})
 
-def character_model(counts: np.ndarray) -> np.ndarray:
-    """Smoothed log probability of each character given the two before it."""
-    single = counts.sum(axis=(0, 1)) + 1.0
-    p1 = single / single.sum()
-    double = counts.sum(axis=0)
-    p2 = (double + 20.0 * p1) / (double.sum(axis=1, keepdims=True) + 20.0)
-    p3 = (counts + 20.0 * p2) / (counts.sum(axis=2, keepdims=True) + 20.0)
-    return np.log(p3).astype(np.float32)
+    triples = staged(docs.select(F.col(text).alias("text")).mapInPandas(count, "triple long, n long")
+                     .groupBy("triple").agg(F.sum("n").alias("n")), "character-triples")
+    total = triples.agg(F.sum("n")).first()[0] or 0
+    rows = triples.filter(F.col("n") >= LEAST_SHARE * total).orderBy("triple").toPandas()
+    return CharacterModel((rows["triple"].to_numpy(dtype=np.int64), rows["n"].to_numpy(dtype=float)))
 
 
-def restore(token: str, model: np.ndarray) -> str:
+def restore(token: str, logp: LetterScorer) -> str:
     """The likeliest plain reading of a disguised token, words separated by spaces."""
-    logp = model.item
     beam = {(0, 0): (0.0, None)}  # last two codes -> (log probability, linked letters)
     for symbol in token.lower():
         if symbol in _SEPARATORS:
@@ -118,8 +149,8 @@ def restore(token: str, model: np.ndarray) -> str:
         after: dict = {}
         for (a, b), (score, path) in beam.items():
             for letter, cost in options:
-                code = _CODE.get(letter, SIZE - 1)
-                if code == 0 and b == 0:
+                code = _code(letter)
+                if code == b == BOUNDARY:
                     state, value, trail = (a, b), score, path
                 else:
                     state = (b, code)
@@ -149,7 +180,7 @@ def word_pieces(word: str) -> set[str]:
             | {marked[-n:] for n in range(5, min(len(marked), 10) + 1)}) or {marked}
 
 
-def _token_words(token: str, model: np.ndarray) -> list[str]:
+def _token_words(token: str, model: LetterScorer) -> list[str]:
     words = _WORD.findall(token)
     if _DISGUISED.search(token):
         words += restore(token, model).split()
@@ -168,7 +199,7 @@ def _spelled_out(tokens: list[str]) -> Iterator[str]:
         run = []
 
 
-def text_words(text: str | None, model: np.ndarray) -> Counter:
+def text_words(text: str | None, model: LetterScorer) -> Counter:
     """Words of a text with their counts, restored readings included."""
     tokens = (text or "").lower().split()
     words: Counter = Counter()
@@ -184,14 +215,14 @@ def text_words(text: str | None, model: np.ndarray) -> Counter:
 class ToxicityModel:
     """The character model, evidence per word piece, and the weights of the final score."""
 
-    characters: np.ndarray
+    characters: CharacterModel
     evidence: dict[str, float]
     weights: tuple[float, ...]
 
     def reader(self) -> Callable[[str | None], list[float]]:
         """A function from a text to its features: strongest evidence, total and density."""
         cache: dict[str, float] = {}
-        known = self.evidence
+        known, characters = self.evidence, self.characters.scorer()
 
         def strongest(words: list[str]) -> float:
             return max((known.get(piece, 0.0) for word in words for piece in word_pieces(word)), default=0.0)
@@ -204,12 +235,12 @@ class ToxicityModel:
             for token in tokens:
                 value = cache.get(token)
                 if value is None:
-                    value = cache[token] = strongest(_token_words(token, self.characters))
+                    value = cache[token] = strongest(_token_words(token, characters))
                 if value:
                     found.append(value)
             if len(tokens) >= 3:
                 for spelled in _spelled_out(tokens):
-                    value = strongest(restore(spelled, self.characters).split())
+                    value = strongest(restore(spelled, characters).split())
                     if value:
                         found.append(value)
             total = sum(found)
@@ -222,18 +253,19 @@ class ToxicityModel:
         return 1.0 / (1.0 + np.exp(-np.clip(odds, -30.0, 30.0)))
 
 
-def _piece_evidence(sample: DataFrame, characters: np.ndarray, min_toxic: int, min_evidence: float,
-                    max_pieces: int, prior: float = 10.0) -> dict[str, float]:
+def _piece_evidence(sample: DataFrame, characters: CharacterModel, min_toxic: int, min_evidence: float,
+                    prior: float = 10.0) -> dict[str, float]:
     """Per word piece, how far it moves the log odds that a word stands in a toxic text.
 
     ``prior`` pseudo-occurrences at the overall toxic share temper rare pieces.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, list[int]] = {}
+        scorer = characters.scorer()
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 pieces: Counter = Counter()
-                for word, n in text_words(text, characters).items():
+                for word, n in text_words(text, scorer).items():
                     for piece in word_pieces(word):
                         pieces[piece] += n
                     pieces[""] += n
@@ -257,8 +289,7 @@ def _piece_evidence(sample: DataFrame, characters: np.ndarray, min_toxic: int, m
     share = (F.col("toxic") + prior * base) / (F.col("toxic") + F.col("clean") + prior)
     rows = (counts.filter(F.col("piece") != "")
             .withColumn("evidence", F.log(share / (1 - share)) - math.log(base / (1 - base)))
-            .filter(F.col("evidence") >= min_evidence)
-            .orderBy(F.desc("evidence"), "piece").limit(max_pieces).collect())
+            .filter(F.col("evidence") >= min_evidence).collect())
     return {row["piece"]: row["evidence"] for row in rows}
 
 
@@ -277,20 +308,21 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> t
 
 
 def fit_toxicity(docs: DataFrame, examples: DataFrame, max_examples: int = 12_000, min_toxic: int = 4,
-                 min_evidence: float = 2.0, max_pieces: int = 20_000) -> ToxicityModel:
+                 min_evidence: float = 2.0) -> ToxicityModel:
     """Learn the character model from all of ``docs`` and the evidence from ``examples``.
 
-    ``examples`` has doc_id, text and label (0 or 1). At most about ``max_examples`` of
-    them are used, picked by a hash of doc_id; three quarters give the evidence per word
-    piece, and the last quarter the weights that turn evidence into a probability.
+    ``examples`` has doc_id, text and label (0 or 1). About ``max_examples`` of them are used,
+    picked by a hash of doc_id, which also bounds the evidence; three quarters give the
+    evidence per word piece, and the last quarter the weights that turn it into a probability.
     """
-    characters = character_model(trigram_counts(docs))
+    characters = character_model(docs)
     labelled = examples.filter(F.col("label").isin(0, 1)).select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-    picked = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    share = max_examples / max(labelled.select("doc_id").count(), 1)
+    picked = labelled if share >= 1 else labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < int(share * (1 << 31)))
     sample = staged(picked.repartition(F.col("doc_id")), "toxicity-sample")
     part = fold(F.concat(F.lit("part "), F.col("doc_id").cast("string")), 4)
-    evidence = _piece_evidence(sample.filter(part != 0), characters, min_toxic, min_evidence, max_pieces)
+    evidence = _piece_evidence(sample.filter(part != 0), characters, min_toxic, min_evidence)
     draft = ToxicityModel(characters, evidence, (0.0, 0.0, 0.0, 0.0))
     tuning = (sample.filter(part == 0).select("label", text_features("text", draft).alias("features"))
               .toPandas())

@@ -35,6 +35,18 @@ def test_repeated_keys_lose_copies_but_no_text(spark):
     assert len([row for row in kept if row[1] in (third, third + " end")]) == 1 and len(kept) == 5
 
 
+def test_extra_columns_with_clashing_names_come_through(spark, tmp_path):
+    texts = [prose(80, 1), prose(80, 1), None, 'password = "hunter2hunter2"']  # an invented credential
+    rows = [(i // 2 if i < 2 else i, text, i, "x", 7, "k") for i, text in enumerate(texts)] + [(3, "another text", 9, "y", 7, "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key long, least string, count int, label string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "text_key", "least", "count", "label"], name
+    kept = {(row["doc_id"], row["text_key"], row["least"], row["count"]) for row in docs.collect()}
+    assert kept == {(0, 0, "x", 7), (2, 2, "x", 7), (3, 3, "x", 7), (3, 9, "y", 7)}
+
+
 @pytest.mark.parametrize("texts", [[], [prose(80, 1), prose(90, 2)]])
 def test_all_stages_without_labels(spark, tmp_path, texts):
     docs = documents(spark, [*texts, ""]).filter(f"doc_id < {len(texts)}").select(

@@ -83,6 +83,20 @@ def test_quality_classifier_on_unseen_texts(spark):
     assert sum((r["score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in unseen) >= 38
 
 
+def test_disguised_words_are_restored_in_other_alphabets(spark):
+    words = "старый мост закрыт стена żółty most zamknięty παλιά γέφυρα eski köprü".split()
+    model = toxicity.character_model(documents(spark, [" ".join(words)] * 30)).scorer()
+    assert [toxicity.restore(token, model) for token in ("сссстарый", "м о с т", "żżżółty", "γγγέφυρα", "köööprü")] == [
+        "старый", "мост", "żółty", "γέφυρα", "köprü"]
+
+
+def test_examples_are_sampled_by_hash(spark):
+    docs = documents(spark, [prose(20, i) for i in range(400)])
+    examples = docs.select("doc_id", "text", (F.col("doc_id") % 2).cast("int").alias("label"))
+    few, all_of_them = (toxicity.fit_toxicity(docs, examples, max_examples=n, min_evidence=0.0) for n in (40, 4000))
+    assert 0 < len(few.evidence) < len(all_of_them.evidence)
+
+
 def test_toxicity_sees_through_disguise(spark):
     # An invented insult stands for toxic wording.
     def text(i):
