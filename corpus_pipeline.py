@@ -36,30 +36,39 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents scoring at least ``MIN_QUALITY``."""
+    """Documents scoring at least ``MIN_QUALITY``; null and empty texts are judged by their score as well."""
     vectors = docs.select("doc_id", quality_classifier.document_statistics("text").alias("statistics"))
     model = quality_classifier.fit_quality(vectors.join(training_labels(spark, sf_dir, "quality"), "doc_id"))
     score = quality_classifier.quality_score(quality_classifier.document_statistics("text"), model)
     return docs.filter(score >= MIN_QUALITY)
 
 
-def with_text_keys(docs: DataFrame) -> DataFrame:
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` is called that."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_text_keys(docs: DataFrame, text_key: str) -> DataFrame:
     """``docs`` with a column ``text_key`` that differs between different texts.
 
     It is the doc_id; where one doc_id has several texts, the least keeps it and the others
     get keys above every doc_id. Equal rows of doc_id and text are folded into one.
     """
-    repeated = staged(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
-                      "repeated-keys")
+    repeated = staged(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"))
+                      .filter("rows > 1").select("doc_id"), "repeated-keys")
     if repeated.isEmpty():
-        return docs.withColumn("text_key", F.col("doc_id"))
+        return docs.withColumn(text_key, F.col("doc_id"))
     texts = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    least = texts.groupBy("doc_id").agg(F.min("text").alias("least"))
+    least = free_name(docs, "least")
+    firsts = texts.groupBy("doc_id").agg(F.min("text").alias(least))
     top = docs.agg(F.max("doc_id")).first()[0]
-    keys = F.when(F.col("text").eqNullSafe(F.col("least")), F.col("doc_id")).otherwise(
+    keys = F.when(F.col("text").eqNullSafe(F.col(least)), F.col("doc_id")).otherwise(
         F.lit(top) + 1 + F.monotonically_increasing_id())
-    keyed = staged(texts.join(least, "doc_id").select(*docs.columns, keys.alias("text_key")), "repeated-documents")
-    return docs.join(repeated, "doc_id", "left_anti").select("*", F.col("doc_id").alias("text_key")).unionByName(keyed)
+    keyed = staged(texts.join(firsts, "doc_id").select(*docs.columns, keys.alias(text_key)), "repeated-documents")
+    return docs.join(repeated, "doc_id", "left_anti").withColumn(text_key, F.col("doc_id")).unionByName(keyed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,16 +77,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat both doc_id and text one stays. Different texts under one doc_id are
     documents of their own: each is dropped only if it has a near duplicate that stays.
     """
-    keyed = with_text_keys(docs)
-    groups = near_dedup.near_duplicates(keyed, key="text_key")
-    dropped = groups.filter("text_key != component_id").select("text_key")
-    return keyed.join(dropped, "text_key", "left_anti").select(docs.columns)
+    text_key = free_name(docs, "text_key")
+    keyed = with_text_keys(docs, text_key)
+    groups = near_dedup.near_duplicates(keyed.select(text_key, "text"), key=text_key)
+    dropped = groups.filter(F.col(text_key) != F.col("component_id")).select(text_key)
+    return keyed.join(dropped, text_key, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secret values masked and ``n_chars`` counted again."""
+    """All documents, with secret values masked and ``n_chars``, if there, counted again."""
     masked = docs.withColumn("text", secret_scan.redacted("text"))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(docs.columns)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
