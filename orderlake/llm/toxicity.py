@@ -146,10 +146,11 @@ def restore(token: str, logp: LetterScorer) -> str:
             if symbol.isalpha():
                 options.append((symbol, 0.0))
             dropped = DROPPED_OTHER
+        letters = {letter for letter, _ in options}
+        options = [(letter, _code(letter), cost) for letter, cost in options]
         after: dict = {}
         for (a, b), (score, path) in beam.items():
-            for letter, cost in options:
-                code = _code(letter)
+            for letter, code, cost in options:
                 if code == b == BOUNDARY:
                     state, value, trail = (a, b), score, path
                 else:
@@ -158,7 +159,7 @@ def restore(token: str, logp: LetterScorer) -> str:
                     trail = (letter, path)
                 if state not in after or value > after[state][0]:
                     after[state] = (value, trail)
-            same = path is not None and any(path[0] == letter for letter, _ in options)
+            same = path is not None and path[0] in letters
             value = score - (DROPPED_REPEAT if same else dropped)
             if (a, b) not in after or value > after[(a, b)][0]:
                 after[(a, b)] = (value, path)
@@ -224,21 +225,21 @@ class ToxicityModel:
         cache: dict[str, float] = {}
         known, characters = self.evidence, self.characters.scorer()
 
+        # Most words share neither their first nor their last characters with any known piece.
+        heads, tails = {piece[:4] for piece in known}, {piece[-5:] for piece in known}
+
         def strongest(words: list[str]) -> float:
-            return max((known.get(piece, 0.0) for word in words for piece in word_pieces(word)), default=0.0)
+            return max((known.get(piece, 0.0) for word in words if f"^{word}$"[:4] in heads or f"^{word}$"[-5:] in tails
+                        for piece in word_pieces(word)), default=0.0)
 
         def features(text: str | None) -> list[float]:
             tokens = (text or "").lower().split()
             if len(cache) > _CACHE_LIMIT:
                 cache.clear()
-            found = []
-            for token in tokens:
-                value = cache.get(token)
-                if value is None:
-                    value = cache[token] = strongest(_token_words(token, characters))
-                if value:
-                    found.append(value)
-            if len(tokens) >= 3:
+            for token in set(tokens).difference(cache):
+                cache[token] = strongest(_token_words(token, characters))
+            found = list(filter(None, map(cache.__getitem__, tokens)))
+            if list(map(len, tokens)).count(1) >= 3:
                 for spelled in _spelled_out(tokens):
                     value = strongest(restore(spelled, characters).split())
                     if value:
