@@ -47,10 +47,10 @@ def mistyped(schema: T.StructType) -> Column:
     # scan to a single attempt per quote in the body.
     branches = [rf'(?:{"|".join(text)})"\s*+:\s*+[^"\s]'] + ([rf'(?:{"|".join(money)})"\s*+:\s*+"'] if money else [])
     pattern = '"(?:' + "|".join(branches) + ")"
-    typed = F.from_json("body", T.StructType([T.StructField(name, T.VariantType()) for name in text + money]), _JSON_OPTIONS)
+    typed = F.try_parse_json(F.regexp_replace("body", r":\s*+[-+]?(?:NaN|Infinity|INF)", ":0"))
 
     def wrong(record: Column) -> Column:
-        quoted = {name: F.schema_of_variant(record[name]) == "STRING" for name in text + money}
+        quoted = {name: F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant")) == "STRING" for name in text + money}
         return reduce(lambda a, b: a | b, [~quoted[name] for name in text] + [quoted[name] for name in money])
 
     body = F.col("body")
@@ -60,17 +60,17 @@ def mistyped(schema: T.StructType) -> Column:
 def single_object(schema: T.StructType) -> Column:
     """The JSON ``body`` as a struct if it is one object and nothing else.
 
-    The reader ignores what follows a first value. An object with nested ones is therefore
-    read as an array's first element, before a mark made from the body: anything after the
-    object, closing brackets included, breaks the array or shifts the mark.
+    The reader ignores what follows a first value. The body is therefore read as an array's
+    first element, before a mark made from the body: anything after the object, closing
+    brackets included, breaks the array or shifts the mark.
     """
     body = F.col("body")
     mark = F.xxhash64(body).cast("string")
     marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_mark", T.StringType())]))
-    items = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_mark":"'), mark, F.lit('"}]')), marked, _JSON_OPTIONS)
-    alone = _evaluated_once(items, lambda found: F.when(
+    is_object = F.when(body.rlike(r"^\s*+\{"), body)
+    items = F.from_json(F.concat(F.lit("["), is_object, F.lit(',{"_mark":"'), mark, F.lit('"}]')), marked, _JSON_OPTIONS)
+    return _evaluated_once(items, lambda found: F.when(
         (F.size(found) == 2) & (F.get(found, F.lit(1))["_mark"] == mark), F.get(found, F.lit(0)).dropFields("_mark")))
-    return F.when(body.rlike(FLAT_OBJECT), F.from_json(body, schema, _JSON_OPTIONS)).when(body.rlike(r"^\s*+\{"), alone)
 
 
 def all_present(columns: list[Column]) -> Column:
@@ -91,16 +91,16 @@ def decode_body(schema: T.StructType, fmt: str = "json", avro_schema: str | None
     return single_object(schema)
 
 
-def unpack(framed: DataFrame, record: Column, keep: list[str]) -> DataFrame:
-    """``keep`` plus the fields of the decoded ``record``, one row per message.
+def unpack(framed: DataFrame, record: Column, wrong_types: Column, keep: list[str]) -> DataFrame:
+    """``keep`` plus the fields of the decoded ``record`` and ``mistyped``, one row per message.
 
-    The fields come out of a generator (``inline_outer`` over a one-element array, which
-    keeps a null record as a row of nulls). Spark does not push filters on generated
-    columns below the generator, so a later filter on validation results runs after
-    the single decode instead of being rewritten into the scan with the decoder
+    Both come out of a generator (``inline`` over a one-element array). Spark does not push
+    filters on generated columns below the generator, so a later filter on validation results
+    runs after the single decode instead of being rewritten into the scan with the decoder
     inlined at every field it reads.
     """
-    return framed.select(*keep, F.inline_outer(F.array(record)))
+    decoded = F.struct(record.alias("_record"), wrong_types.alias("mistyped"))
+    return framed.select(*keep, F.inline(F.array(decoded))).select(*keep, "_record.*", "mistyped")
 
 
 def split_frame(messages: DataFrame, schema_id: int | tuple[int, ...]) -> DataFrame:
@@ -128,10 +128,10 @@ def decode_orders(messages: DataFrame, schema_id: int | tuple[int, ...] = ORDER_
     """
     framed = split_frame(messages, schema_id)
     decoded = unpack(framed, decode_body(ORDER_EVENT_SCHEMA, fmt, avro_schema),
+                     mistyped(ORDER_EVENT_SCHEMA) if fmt == "json" else F.lit(False),
                      ["key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body"])
     well_formed = F.col("header_ok") & F.coalesce(all_present([F.col(n) for n in ORDER_EVENT_COLUMNS]), F.lit(False))
-    if fmt == "json":
-        well_formed = well_formed & ~mistyped(ORDER_EVENT_SCHEMA)
+    well_formed = well_formed & ~F.col("mistyped")
     return decoded.select("key", "value", "topic", "partition", "offset", "timestamp",
                           well_formed.alias("well_formed"), *ORDER_EVENT_COLUMNS)
 
@@ -146,16 +146,16 @@ def decode_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID, f
     """
     framed = split_frame(messages, schema_id)
     decoded = unpack(framed, decode_body(SHIPMENT_EVENT_SCHEMA, fmt, avro_schema),
+                     mistyped(SHIPMENT_EVENT_SCHEMA) if fmt == "json" else F.lit(False),
                      ["key", "value", "topic", "partition", "offset", "timestamp", "header_ok", "body"])
     body_ok = F.coalesce(all_present([F.col(f.name) for f in SHIPMENT_EVENT_SCHEMA.fields]), F.lit(False))
-    if fmt == "json":
-        body_ok = body_ok & ~mistyped(SHIPMENT_EVENT_SCHEMA)
+    body_ok = body_ok & ~F.col("mistyped")
     shipped_ts = iso_instant(F.col("shipped_at"))
     cause = (F.when(~F.col("header_ok"), F.lit("bad_header"))
              .when(~body_ok, F.lit("bad_body"))
              .when(shipped_ts.isNull(), F.lit("bad_time"))
              .otherwise(F.lit("valid")))
-    return decoded.withColumn("shipped_ts", shipped_ts).withColumn("cause", cause)
+    return decoded.withColumn("shipped_ts", shipped_ts).withColumn("cause", cause).drop("mistyped")
 
 
 def valid_shipments(messages: DataFrame, schema_id: int = SHIPMENT_SCHEMA_ID) -> DataFrame:
