@@ -7,6 +7,7 @@
     python -m orderlake backfill  --csv P --bronze OUT --rejects OUT [--event-time ISO]
     python -m orderlake produce   --csv P --orders-log OUT --shipments-log OUT [--event-time ISO]
     python -m orderlake compact   --live P
+    python -m orderlake quarantine --history P --fulfillment P
 
 Paths may be any Hadoop-compatible URI. With ``--format kafka`` the sources are
 bootstrap server lists. Checkpoints go below ``--root``.
@@ -20,7 +21,7 @@ import os
 import sys
 
 from orderlake.operators import quality
-from orderlake.plans import jobs
+from orderlake.plans import jobs, upkeep
 from orderlake.schemas import DEAD_LETTER_TOPIC, LIVE_METRIC_KEYS, ORDERS_TOPIC, SHIPMENTS_TOPIC
 from orderlake.session import build_session
 from orderlake.sinks.tables import VersionedTable
@@ -73,6 +74,9 @@ def main(argv: list[str] | None = None) -> int:
     produce.add_argument("--orders-log", required=True)
     produce.add_argument("--shipments-log", required=True)
     produce.add_argument("--event-time")
+    quarantine = sub.add_parser("quarantine")
+    quarantine.add_argument("--history", required=True)
+    quarantine.add_argument("--fulfillment", required=True)
     compact = sub.add_parser("compact")
     compact.add_argument("--live", required=True)
     args = parser.parse_args(argv)
@@ -105,6 +109,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.replicate(spark, live, jobs.published_marts(spark, args.marts), args.target, _instant(args.now)).show()
     elif args.job == "backfill":
         jobs.backfill(read_sales_csv(spark, args.csv), args.bronze, args.rejects, _instant(args.event_time))
+    elif args.job == "quarantine":
+        upkeep.quarantine(spark, args.history, args.fulfillment)
     elif args.job == "compact":
         VersionedTable(args.live, LIVE_METRIC_KEYS).compact(spark)
     elif args.job == "produce":

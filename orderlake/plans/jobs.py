@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.operators import decode, events, marts, quality, validation
+from orderlake.operators.fulfillment import shipment_matches
 from orderlake.plans.history import (FULFILLMENT_HISTORY, MINUTE_METRICS, ORDER_HISTORY,
                                      REFRESH_TIME, SALES_ROWS, UTC)
 from orderlake.schemas import (BRONZE_ORDER_COLUMNS, ORDER_EVENT_COLUMNS, ORDERS_TOPIC, SALES_COLUMNS,
@@ -255,20 +256,21 @@ MAX_SHIP_DELAY_SECONDS = 30
 
 
 def produce(spark: SparkSession, sales: DataFrame, order_log: str, shipment_log: str,
-            event_time: dt.datetime | None = None) -> None:
+            event_time: dt.datetime | None = None, ship_delay: int | None = None) -> None:
     """Publish one order message per accepted sales row, and one shipment per order message.
 
     The typed events are stored first and both kinds of message come from them, so each
     shipment names the ``event_id`` its order was published with, and earlier runs into the
-    same logs are left alone. Each shipment follows its order by a delay in [5, 30] seconds
-    taken from a hash of the order's event id.
+    same logs are left alone. Each shipment follows its order by ``ship_delay`` seconds, or else
+    by a delay in [5, 30] seconds taken from a hash of the order's event id.
     """
     staged = fresh_folder(spark, "produced-events")
     events.normalize_orders(sales, event_time).write.parquet(staged)
     orders = spark.read.parquet(staged)
     sinks.write_messages(events.encode_order_messages(orders), order_log, ORDERS_TOPIC)
     spread = MAX_SHIP_DELAY_SECONDS - MIN_SHIP_DELAY_SECONDS + 1
-    delay = F.lit(MIN_SHIP_DELAY_SECONDS) + F.pmod(F.xxhash64("event_id"), F.lit(spread))
+    delay = (F.lit(MIN_SHIP_DELAY_SECONDS) + F.pmod(F.xxhash64("event_id"), F.lit(spread)) if ship_delay is None
+             else F.lit(ship_delay))
     shipped_at = F.timestamp_seconds(F.unix_seconds("event_ts") + delay)
     ships = events.shipment_events(orders, shipped_at)
     sinks.write_messages(events.encode_shipment_messages(ships), shipment_log, SHIPMENTS_TOPIC)
@@ -287,3 +289,32 @@ def produce_order_messages(spark: SparkSession, folder: str, event_time: dt.date
         "ship_date": F.col("ship_date").try_cast("date"),
     }
     return published.select("key", *[typed.get(c, F.col(c)).alias(c) for c in ORDER_EVENT_COLUMNS])
+
+
+REPLAY_TIMES = (BACKFILL_TIME, BACKFILL_TIME + dt.timedelta(minutes=10))
+REPLAY_SHIP_DELAY = 10
+
+
+def replay_sales_file(spark: SparkSession, folder: str, times: tuple[dt.datetime, ...] = REPLAY_TIMES) -> DataFrame:
+    """The sales file sent once for each of ``times`` into the same topics, then validated and matched.
+
+    One row per send and order id: its order messages, the valid ones, its shipment messages and
+    the matches between them. All are counted in one aggregation.
+    """
+    root = fresh_folder(spark, "replay-sales")
+    order_log, shipment_log = os.path.join(root, "orders"), os.path.join(root, "order_shipped")
+    for sent in times:
+        produce(spark, read_table(spark, folder, SALES_ROWS).select(*SALES_COLUMNS), order_log, shipment_log, sent,
+                REPLAY_SHIP_DELAY)
+    orders = validation.classify_orders(decode.decode_orders(read_topic(spark, order_log)))
+    shipments = decode.valid_shipments(read_topic(spark, shipment_log))
+    ordered = F.col("shipped_ts") - F.expr(f"INTERVAL {REPLAY_SHIP_DELAY} SECONDS")
+    outcome = F.when(F.col("dlq_reason").isNull(), "valid").otherwise("rejected")
+    found = [(orders, F.col("event_time").try_cast("timestamp"), outcome), (shipments, ordered, F.lit("shipment")),
+             (shipment_matches(validation.valid_orders(orders), shipments), F.col("event_ts"), F.lit("match"))]
+    tagged = reduce(DataFrame.unionByName, [
+        rows.select(time.alias("event_time"), "order_id", kind.alias("kind")) for rows, time, kind in found])
+    return tagged.groupBy("event_time", "order_id").agg(*[
+        F.count_if(F.col("kind").isin(*kinds)).alias(name) for name, kinds in {
+            "order_messages": ("valid", "rejected"), "valid_orders": ("valid",), "shipment_messages": ("shipment",),
+            "matches": ("match",)}.items()])

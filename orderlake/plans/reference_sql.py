@@ -33,6 +33,16 @@ def _fields() -> str:
     return ",\n    ".join(cols)
 
 
+# What makes a decoded order invalid, the first that holds.
+_ORDER_RULES = """      WHEN units_sold < 0 THEN 'negative_value:units_sold'
+      WHEN unit_price < 0 THEN 'negative_value:unit_price'
+      WHEN total_revenue < 0 THEN 'negative_value:total_revenue'
+      WHEN units_sold > 100000 OR unit_price > 10000 OR total_revenue > 100000000 THEN 'extreme_outlier_numeric'
+      WHEN abs(total_revenue - units_sold * unit_price) > 0.01 * abs(units_sold * unit_price) + 0.01
+        THEN 'revenue_quantity_mismatch'
+      WHEN order_date > ship_date THEN 'invalid_date_order'
+"""
+
 # Order messages: frame check, JSON decode, typed fields and the first broken rule.
 _CLASSIFIED = rf"""
 framed AS (
@@ -61,14 +71,7 @@ classified AS (
   SELECT *,
     CASE
       WHEN NOT well_formed THEN 'malformed_bytes'
-      WHEN units_sold < 0 THEN 'negative_value:units_sold'
-      WHEN unit_price < 0 THEN 'negative_value:unit_price'
-      WHEN total_revenue < 0 THEN 'negative_value:total_revenue'
-      WHEN units_sold > 100000 OR unit_price > 10000 OR total_revenue > 100000000 THEN 'extreme_outlier_numeric'
-      WHEN abs(total_revenue - units_sold * unit_price) > 0.01 * abs(units_sold * unit_price) + 0.01
-        THEN 'revenue_quantity_mismatch'
-      WHEN order_date > ship_date THEN 'invalid_date_order'
-      WHEN NOT regexp_matches(event_time, '{_ISO}')
+{_ORDER_RULES}      WHEN NOT regexp_matches(event_time, '{_ISO}')
         OR try_cast(event_time AS TIMESTAMPTZ) IS NULL THEN 'invalid_timestamp'
     END AS dlq_reason
   FROM decoded
@@ -575,3 +578,49 @@ loaded AS (
    AND s.shipped_ts >= o.event_ts AND s.shipped_ts <= o.event_ts + INTERVAL 120 SECOND
 )
 """ + "\nUNION ALL\n".join(map(_mart_days, _MART_SQL))
+
+
+# Typed sales rows that the event contract accepts, and the first rule that each breaks.
+_TRIMMED = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_SALES_TYPES = {None: "{t}", "long": "try_cast({t} AS BIGINT)", "int": "try_cast({t} AS INTEGER)", "money": "try_cast({t} AS DOUBLE)",
+                "date": "CAST(try_strptime({t}, '%m/%d/%Y') AS DATE)"}
+_SENT = f"""
+accepted AS (
+  SELECT {', '.join(f"{_SALES_TYPES[k].format(t=_TRIMMED.format(c=c))} AS {c}" for c, k in _SALES_CHECKS.items())}
+  FROM sales_rows WHERE NOT ({' OR '.join(f'({_sales_bad(c, k)})' for c, k in _SALES_CHECKS.items())})
+),
+sent AS (SELECT *, CASE
+{_ORDER_RULES}    END AS dlq_reason FROM accepted)"""
+
+REPLAY_SALES_FILE_SQL = f"""WITH {_SENT}
+SELECT event_time, order_id, count(*), count(*) FILTER (WHERE dlq_reason IS NULL), count(*), count(*) FILTER (WHERE dlq_reason IS NULL)
+FROM sent, (VALUES (TIMESTAMP '2024-05-10 00:00:00'), (TIMESTAMP '2024-05-10 00:10:00')) t(event_time) GROUP BY event_time, order_id"""
+
+BACKFILLED_MARTS_SQL = f"""WITH {_CLASSIFIED}, {_SENT},
+both_sources AS (
+  SELECT event_date, region, country, units_sold, total_revenue, total_profit FROM valid
+  UNION ALL SELECT DATE '2024-05-10', region, country, units_sold, total_revenue, total_profit FROM sent WHERE dlq_reason IS NULL
+)
+{REGIONAL_SALES_SQL.replace('FROM order_history', 'FROM both_sources')}"""
+
+
+def _reasons(tests: dict[str, str]) -> str:
+    found = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in tests.items())
+    return f"nullif(array_to_string(list_sort(list_filter([{found}], lambda x: x IS NOT NULL)), ','), '')"
+
+
+_ORDER_TESTS = {
+    **{f"not_null:{c}": f"{c} IS NULL" for c in ("order_id", "region", "units_sold", "unit_price", "total_revenue", "country",
+                                                 "item_type", "sales_channel", "order_priority")},
+    **{f"between:{c}": f"{c} < 0" for c in ("units_sold", "unit_price", "total_revenue")},
+    "in_set:region": "region NOT IN (" + ", ".join(f"'{r}'" for r in _REGIONS) + ")",
+    "in_set:sales_channel": "sales_channel NOT IN ('Offline', 'Online')",
+    "in_set:order_priority": "order_priority NOT IN ('C', 'H', 'L', 'M')",
+    "pair_order:ship_date": "ship_date < order_date",
+}
+
+QUARANTINE_HISTORY_SQL = f"""
+SELECT 'order_history', event_date, {_reasons(_ORDER_TESTS)}, count(*) FROM order_history GROUP BY ALL
+UNION ALL
+SELECT 'fulfillment_history', event_date, {_reasons({f'not_null:{c}': f'{c} IS NULL' for c in ('region', 'sales_channel')})}, count(*)
+FROM fulfillment_history GROUP BY ALL"""

@@ -9,17 +9,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.operators import decode, fulfillment, marts, validation
+from orderlake.operators.quality import bronze_checks, expect_not_null
 from orderlake.plans import jobs
-from orderlake.plans.history import ORDER_HISTORY, UTC
-from orderlake.plans.messages import SHIPMENT_MESSAGES, valid_events
-from orderlake.plans.streams import ingest_dead_letters
-from orderlake.schemas import BRONZE_ORDER_COLUMNS, ORDER_SCHEMA_ID
+from orderlake.plans.history import FULFILLMENT_HISTORY, ORDER_HISTORY, SALES_ROWS, UTC
+from orderlake.plans.messages import ORDER_MESSAGES, SHIPMENT_MESSAGES, valid_events
+from orderlake.plans.streams import IngestRun, ingest_dead_letters
+from orderlake.schemas import BRONZE_FULFILLMENT_SCHEMA, BRONZE_ORDER_COLUMNS, ORDER_SCHEMA_ID, SALES_COLUMNS
 from orderlake.session import fresh_folder
 from orderlake.sinks.tables import append_bronze_orders
-from orderlake.sinks.upkeep import compact_order_history as compact
+from orderlake.sinks.upkeep import compact_order_history as compact, quarantine_rows
 from orderlake.sources.messages import read_topic
-from orderlake.sources.tables import (is_stored, read_bronze_fulfillment, read_bronze_orders, read_table, recovered_root,
-                                      table_path)
+from orderlake.sources.tables import (HistoryFiles, is_stored, latest_partition, read_bronze_fulfillment, read_bronze_orders,
+                                      read_table, recovered_root, table_path)
+from orderlake.streaming.queries import await_all, start_bronze_orders
 
 SECOND_LOAD = dt.datetime(2024, 5, 8, tzinfo=UTC)
 
@@ -107,3 +109,58 @@ def reprocess_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "second-chance")
     return retry_dead_letters(ingest_dead_letters(spark, folder), os.path.join(root, "bronze_orders"),
                               os.path.join(root, "still_dead"), (ORDER_SCHEMA_ID, OLD_SCHEMA_ID))
+
+
+def quarantine(spark: SparkSession, orders: str, durations: str) -> None:
+    """Set aside the stored rows that would fail the hourly gate or the marts' not-null tests."""
+    quarantine_rows(spark, HistoryFiles(orders), bronze_checks() + [
+        expect_not_null(column) for column in ("country", "item_type", "sales_channel", "order_priority")])
+    quarantine_rows(spark, HistoryFiles(durations, BRONZE_FULFILLMENT_SCHEMA),
+                    [expect_not_null(column) for column in ("region", "sales_channel")])
+
+
+def quarantine_and_refresh(spark: SparkSession, orders: str, durations: str, target: str, staging: str) -> DataFrame:
+    """Quarantine faulty rows of both histories, then refresh the marts in ``target`` from the others.
+
+    Freshness is judged at the newest order left; without any, nothing is published. Returns
+    the rows of each history by date and the reasons they were set aside for (null: they stay).
+    """
+    quarantine(spark, orders, durations)
+    kept = read_bronze_orders(spark, orders)
+    newest = latest_partition(kept, allow_empty=True).agg(F.max("event_ts")).first()[0]
+    if newest is not None:
+        jobs.refresh(spark, kept, read_bronze_fulfillment(spark, durations), target, newest.astimezone(UTC), staging)
+    parts = []
+    for name, files in ((ORDER_HISTORY, HistoryFiles(orders)), (FULFILLMENT_HISTORY, HistoryFiles(durations, BRONZE_FULFILLMENT_SCHEMA))):
+        for rows, reasons in ((files.read(spark), F.lit(None).cast("string")), (files.read_quarantined(spark), F.col("reasons"))):
+            parts.append(rows.select(F.lit(name).alias("history"), "event_date", reasons.alias("reasons")))
+    return reduce(DataFrame.unionByName, parts).groupBy("history", "event_date", "reasons").agg(F.count("*").alias("rows"))
+
+
+def quarantine_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of both stored histories that stay and that go to quarantine, by date and reasons."""
+    root = fresh_folder(spark, "quarantine")
+    orders, durations = os.path.join(root, "bronze_orders"), os.path.join(root, "bronze_fulfillment")
+    append_bronze_orders(read_table(spark, folder, ORDER_HISTORY), orders)
+    read_table(spark, folder, FULFILLMENT_HISTORY).write.partitionBy("event_date").parquet(durations)
+    return quarantine_and_refresh(spark, orders, durations, os.path.join(root, "marts"), os.path.join(root, "staging"))
+
+
+def backfilled_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The regional sales mart over a history that the stream and a backfill of the sales file share.
+
+    The stream goes on after the backfill, and the marts count the orders of both.
+    """
+    run = IngestRun(spark, "backfilled-marts")
+    run.subscribe(folder, ORDER_MESSAGES, "orders")
+    history = run.path("bronze_orders")
+
+    def stream() -> None:
+        await_all([start_bronze_orders(run.stream("orders"), history, run.checkpoint("bronze_orders"))])
+
+    stream()
+    jobs.backfill(read_table(spark, folder, SALES_ROWS).select(*SALES_COLUMNS), history, run.path("rejects"), jobs.BACKFILL_TIME)
+    stream()
+    jobs.update_marts(spark, read_bronze_orders(spark, history), spark.createDataFrame([], BRONZE_FULFILLMENT_SCHEMA),
+                      run.path("marts"), run.path("staging"))
+    return jobs.published_marts(spark, run.path("marts"))["regional_sales"]

@@ -13,11 +13,14 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlake.schemas import (BRONZE_FULFILLMENT_COLUMNS, BRONZE_FULFILLMENT_SCHEMA, BRONZE_ORDER_COLUMNS,
-                               BRONZE_ORDER_SCHEMA)
+from orderlake.schemas import BRONZE_FULFILLMENT_SCHEMA, BRONZE_ORDER_SCHEMA
 from orderlake.session import use_utc
 
+# How upkeep names its records, and the rewrites that hold what it set aside.
+RECORD, QUARANTINED = "_record-", "quarantined-"
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder``."""
@@ -63,10 +66,12 @@ class Journal:
         self.path = path
         self.fields = fields
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = f"number bigint, {self.fields}"
+        return spark.read.schema(schema).json(self.path) if is_stored(spark, self.path) else spark.createDataFrame([], schema)
+
     def newest(self, spark: SparkSession) -> Row | None:
-        if not is_stored(spark, self.path):
-            return None
-        return spark.read.schema(f"number bigint, {self.fields}").json(self.path).orderBy(F.desc("number")).first()
+        return self.read(spark).orderBy(F.desc("number")).first() if is_stored(spark, self.path) else None
 
     def add(self, spark: SparkSession, *values) -> None:
         last = self.newest(spark)
@@ -76,14 +81,16 @@ class Journal:
 
 
 class HistoryFiles:
-    """Which files make up the order history at ``path``.
+    """Which files make up the history at ``path``: of orders, or of what ``schema`` describes.
 
     Streams, backfills and recovered dead letters append files to folders of their own.
     Upkeep replaces some of these by tidier ones in yet another folder; its newest record
-    lists the files replaced and, for each date it tidied, which rewrite counts.
+    lists the files replaced and, for each date it tidied, which rewrite counts. Rows that a
+    rewrite set aside lie beside it and count from the same record on.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, schema: StructType = BRONZE_ORDER_SCHEMA):
+        self.schema = schema
         self.appended = [path, backfill_root(path), recovered_root(path)]
         self.upkeep = f"{path.rstrip('/')}_upkeep"
         self.journal = Journal(os.path.join(self.upkeep, "_records"), "record string")
@@ -98,16 +105,16 @@ class HistoryFiles:
 
     def read_appended(self, spark: SparkSession, replaced: set[str]) -> list[DataFrame]:
         """What was appended and not replaced since, one DataFrame for each folder that has any."""
-        reader = spark.read.schema(BRONZE_ORDER_SCHEMA)
+        reader = spark.read.schema(self.schema)
         found = []
         for root in self.appended:
             if is_stored(spark, root):
                 rows = reader.parquet(root)
                 if replaced:
                     files = [file for file in rows.inputFiles() if file not in replaced]
-                    rows = spark.read.schema(BRONZE_ORDER_SCHEMA).option("basePath", root).parquet(*files) if files else None
+                    rows = spark.read.schema(self.schema).option("basePath", root).parquet(*files) if files else None
                 if rows is not None:
-                    found.append(rows.select(*BRONZE_ORDER_COLUMNS))
+                    found.append(rows.select(*self.schema.names))
         return found
 
     def read_tidied(self, spark: SparkSession, rewrites: dict) -> list[DataFrame]:
@@ -115,23 +122,36 @@ class HistoryFiles:
         folders = [os.path.join(root, f"event_date={date}", f"rewrite={rewrite}") for date, rewrite in rewrites.items()]
         if not folders:
             return []
-        return [spark.read.schema(BRONZE_ORDER_SCHEMA).option("basePath", root).parquet(*folders).select(*BRONZE_ORDER_COLUMNS)]
+        return [spark.read.schema(self.schema).option("basePath", root).parquet(*folders).select(*self.schema.names)]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows that count at present."""
+        replaced, rewrites = self.record(spark)
+        parts = self.read_appended(spark, replaced) + self.read_tidied(spark, rewrites)
+        return reduce(DataFrame.unionByName, parts or [spark.createDataFrame([], self.schema)])
+
+    def read_quarantined(self, spark: SparkSession) -> DataFrame:
+        """The rows set aside so far, whole, with the ``reasons`` why."""
+        schema = StructType([*self.schema.fields, StructField("reasons", StringType())])
+        root = os.path.join(self.upkeep, "orders")
+        if not is_stored(spark, root):
+            return spark.createDataFrame([], schema)
+        done = [QUARANTINED + row["record"].removeprefix(RECORD) for row in self.journal.read(spark).collect()]
+        stored = spark.read.schema(StructType([*schema.fields, StructField("rewrite", StringType())])).parquet(root)
+        return stored.filter(F.col("rewrite").isin(done)).select(*schema.names)
 
 
 def read_bronze_orders(spark: SparkSession, path: str) -> DataFrame:
     """All stored order history at ``path`` (a file or an ``event_date``-partitioned root),
     with the rows backfilled or recovered beside it, and as upkeep last left it."""
     use_utc(spark)
-    files = HistoryFiles(path)
-    replaced, rewrites = files.record(spark)
-    parts = files.read_appended(spark, replaced) + files.read_tidied(spark, rewrites)
-    return reduce(DataFrame.unionByName, parts or [spark.createDataFrame([], BRONZE_ORDER_SCHEMA)])
+    return HistoryFiles(path).read(spark)
 
 
 def read_bronze_fulfillment(spark: SparkSession, path: str) -> DataFrame:
-    """All stored order-to-shipment durations at ``path``."""
+    """All stored order-to-shipment durations at ``path``, as upkeep last left them."""
     use_utc(spark)
-    return spark.read.schema(BRONZE_FULFILLMENT_SCHEMA).parquet(path).select(*BRONZE_FULFILLMENT_COLUMNS)
+    return HistoryFiles(path, BRONZE_FULFILLMENT_SCHEMA).read(spark)
 
 
 def read_serving_table(spark: SparkSession, target: str, name: str, fmt: str = "parquet",

@@ -52,6 +52,9 @@ PAIRS = [
     (upkeep.compact_order_history, sql.COMPACT_ORDER_HISTORY_SQL),
     (upkeep.incremental_marts, sql.INCREMENTAL_MARTS_SQL),
     (upkeep.reprocess_dead_letters, sql.REPROCESS_DEAD_LETTERS_SQL),
+    (upkeep.quarantine_history, sql.QUARANTINE_HISTORY_SQL),
+    (upkeep.backfilled_marts, sql.BACKFILLED_MARTS_SQL),
+    (jobs.replay_sales_file, sql.REPLAY_SALES_FILE_SQL),
     (history.contract_violations, sql.CONTRACT_VIOLATIONS_SQL),
     (jobs.refresh_marts, sql.REFRESH_MARTS_SQL),
     (jobs.export_mart_snapshots, sql.EXPORT_MART_SNAPSHOTS_SQL),

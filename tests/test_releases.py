@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import marts, quality
 from orderlake.plans import jobs, upkeep
-from orderlake.schemas import BRONZE_ORDER_COLUMNS, MESSAGE_SCHEMA
+from orderlake.schemas import BRONZE_FULFILLMENT_SCHEMA, BRONZE_ORDER_COLUMNS, MESSAGE_SCHEMA
+from orderlake.sinks import upkeep as upkeep_sink
 from orderlake.sinks.tables import append_bronze_orders, write_messages
-from orderlake.sinks.upkeep import compact_order_history
+from orderlake.sinks.upkeep import compact_order_history, quarantine_rows
 from orderlake.sources.messages import read_topic_stream
 from orderlake.sources.tables import HistoryFiles, read_bronze_orders
 from orderlake.streaming import queries as sq
@@ -97,3 +98,42 @@ def test_incremental_marts_and_compaction_over_stored_tables(spark):
     assert {r["refreshed"] for r in days.filter("event_date = '2024-05-09'").collect()} == {True}
     rows = stored(spark, "order_history")
     assert same(upkeep.compact_order_history(spark, data_dir("sf0.001")), rows.distinct())
+
+
+def test_quarantine_lets_the_marts_be_published_and_moves_nothing_twice(spark, tmp_path):
+    orders, durations, target = (str(tmp_path / name) for name in ("orders", "durations", "marts"))
+    append_bronze_orders(stored(spark, "order_history"), orders)
+    stored(spark, "fulfillment_history").write.partitionBy("event_date").parquet(durations)
+    compact_order_history(spark, orders)
+    whole = read_bronze_orders(spark, orders)
+    counts = upkeep.quarantine_and_refresh(spark, orders, durations, target, str(tmp_path / "s0")).collect()
+    kept, aside = read_bronze_orders(spark, orders), HistoryFiles(orders).read_quarantined(spark)
+    assert aside.count() > 0 and same(kept.unionByName(aside.drop("reasons")), whole)
+    for name, mart in marts.build_marts(kept, HistoryFiles(durations, BRONZE_FULFILLMENT_SCHEMA).read(spark)).items():
+        assert same(jobs.published_marts(spark, target)[name], mart), name
+    assert quarantine_rows(spark, HistoryFiles(orders), quality.bronze_checks()) == []
+    append_bronze_orders(stored(spark, "order_history").limit(3), orders)
+    compact_order_history(spark, orders)
+    assert same(HistoryFiles(orders).read_quarantined(spark), aside)
+    assert sum(r["rows"] for r in counts) == whole.count() + stored(spark, "fulfillment_history").count()
+
+
+def test_a_quarantine_that_stops_midway_moves_nothing(spark, tmp_path, monkeypatch):
+    history = str(tmp_path / "orders")
+    # Of the two dates one has only faulty rows, the other both kinds.
+    sound = stored(spark, "order_history").filter("region = 'Asia' AND event_date = '2024-05-07'").limit(4)
+    faulty = sound.withColumn("region", F.lit(None).cast("string"))
+    append_bronze_orders(sound.unionByName(faulty).unionByName(faulty.withColumn("event_date", F.lit(dt.date(2024, 5, 6)))), history)
+    files, checks = HistoryFiles(history), [quality.expect_not_null("region")]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upkeep_sink, "switch_files", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            quarantine_rows(spark, files, checks)
+    assert files.read(spark).count() == 12 and files.read_quarantined(spark).count() == 0
+    assert quarantine_rows(spark, files, checks) == [dt.date(2024, 5, 6), dt.date(2024, 5, 7)]
+    assert files.read(spark).count() == 4 and files.read_quarantined(spark).count() == 8
+    assert {r["reasons"] for r in files.read_quarantined(spark).collect()} == {"not_null:region"}
