@@ -30,6 +30,8 @@ NOTES = {"title", "description", "default", "examples", "deprecated", "$schema",
 CHECKED = {"type", "enum", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minLength", "maxLength",
            "minItems", "maxItems", "items", "properties", "required", "additionalProperties"}
 KEY = ["conversation", "call_id"]
+# Up to so many links between its calls, a turn is ordered within one row.
+ROW_LINKS = 2_000
 
 
 def _check_keywords(schema: dict) -> None:
@@ -130,26 +132,57 @@ def argument_problems(tools: dict[str, dict], name: Column, arguments: Column) -
 def call_steps(calls: DataFrame) -> DataFrame:
     """Topological step of each call within its turn: (conversation, call_id, step).
 
-    ``calls`` has conversation, call_id, turn and ``waits_for``, an array of call ids. Each
-    round settles the calls whose prerequisites are settled, so there are as many rounds as
-    the longest chain within one turn.
+    ``calls`` has conversation, call_id, turn and ``waits_for``, an array of call ids. A turn with
+    up to ``ROW_LINKS`` open links is ordered within one row. Larger ones are ordered in rounds
+    over all rows, each of which settles the calls whose prerequisites are settled.
     """
     turns = calls.select(*KEY, "turn")
     needs = calls.select(*KEY, "turn", F.explode("waits_for").alias("needed"))
     known = turns.select("conversation", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn"))
     open_needs = staged(needs.join(known, ["conversation", "needed"], "left")
                         .filter(F.col("needed_turn").isNull() | (F.col("needed_turn") >= F.col("turn")))
-                        .select(*KEY, F.when(F.col("needed_turn") == F.col("turn"), F.col("needed")).alias("needed")), "needs")
+                        .select(*KEY, "turn", F.when(F.col("needed_turn") == F.col("turn"), F.col("needed")).alias("needed")), "needs")
     settled = staged(turns.select(*KEY).join(open_needs, KEY, "left_anti").withColumn("step", F.lit(0)), "steps")
-    while True:
+    links = open_needs.groupBy("conversation", "turn").agg(F.count("*").alias("links"))
+    large = links.filter(F.col("links") > ROW_LINKS).select("conversation", "turn")
+    settled = settled.unionByName(staged(steps_within_rows(open_needs.join(large, ["conversation", "turn"], "left_anti")), "steps"))
+    open_needs = staged(open_needs.join(large, ["conversation", "turn"], "left_semi").drop("turn"), "needs")
+    while not open_needs.isEmpty():
         steps = settled.select("conversation", F.col("call_id").alias("needed"), F.col("step").alias("before"))
         ready = staged(open_needs.join(steps, ["conversation", "needed"], "left").groupBy(*KEY)
                        .agg(F.max("before").alias("last"), F.count_if(F.col("before").isNull()).alias("missing"))
                        .filter("missing = 0").select(*KEY, (F.col("last") + 1).alias("step")), "steps")
         if ready.isEmpty():
-            return settled
+            break
         settled = settled.unionByName(ready)
         open_needs = staged(open_needs.join(ready, KEY, "left_anti"), "needs")
+    return settled
+
+
+def steps_within_rows(open_needs: DataFrame) -> DataFrame:
+    """Steps of the calls that wait, each turn ordered as arrays in one row: (conversation, call_id, step).
+
+    ``open_needs`` has a row for each link: conversation, turn, call_id and the ``needed`` call of
+    the same turn, null if it can't come first. A needed call without links of its own has step 0.
+    """
+    waiting = open_needs.groupBy("conversation", "turn", "call_id").agg(
+        F.collect_list("needed").alias("needs"), F.count_if(F.col("needed").isNull()).alias("vain"))
+    turns = waiting.groupBy("conversation", "turn").agg(F.collect_list(F.struct("call_id", "needs", "vain")).alias("open"))
+    # Where the needed calls stand among the open ones; calls that wait in vain stay without a step like one in a circle.
+    waits = F.transform("open", lambda call, at: F.when(call["vain"] > 0, F.array(at + 1)).otherwise(F.filter(
+        F.transform(call["needs"], lambda need: F.array_position(F.col("open.call_id"), need).cast("int")), lambda at: at > 0)))
+
+    def settle(state: Column, _: Column) -> Column:
+        steps = F.transform(state["waits"], lambda wait: F.when(
+            F.exists(wait, lambda at: F.element_at(state["steps"], at) == 0), F.lit(0)).otherwise(
+            F.coalesce(F.array_max(F.transform(wait, lambda at: F.element_at(state["steps"], at))), F.lit(0)) + 1))
+        return F.when(state["done"], state).otherwise(
+            F.struct(state["waits"].alias("waits"), steps.alias("steps"), (steps == state["steps"]).alias("done")))
+
+    start = F.struct(waits.alias("waits"), F.array_repeat(F.lit(0), F.size("open")).alias("steps"), F.lit(False).alias("done"))
+    steps = F.aggregate(F.sequence(F.lit(0), F.size("open")), start, settle, lambda state: state["steps"])
+    return (turns.select("conversation", F.explode(F.arrays_zip(F.col("open.call_id").alias("call_id"), steps.alias("step"))).alias("call"))
+            .select("conversation", "call.call_id", "call.step").filter("step > 0"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,43 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert tool_calls.orphan_results(calls, results).count() == 1
 
 
+def plain_steps(waits):
+    """Steps by settling one call after another: one more than the latest call waited for."""
+    steps, changed = {}, True
+    while changed:
+        changed = False
+        for call, needed in waits.items():
+            if call not in steps and all(n in steps for n in needed):
+                steps[call] = 1 + max((steps[n] for n in needed), default=-1)
+                changed = True
+    return steps
+
+
+@pytest.mark.parametrize("row_links", [2_000, 12])
+def test_steps_equal_a_plain_ordering(spark, monkeypatch, row_links):
+    monkeypatch.setattr(tool_calls, "ROW_LINKS", row_links)
+    rng, turns = random.Random(5), {}
+    for turn in range(12):
+        # Made-up calls in any order. Some wait in a circle or for a call that doesn't exist.
+        ids = [f"{turn}-{i}" for i in rng.sample(range(20), rng.randint(1, 20))]
+        turns[turn] = {call: rng.sample(ids[:i], min(i, rng.randint(0, 2))) for i, call in enumerate(ids)}
+        if turn % 3 == 0:
+            turns[turn][ids[len(ids) // 2]] = [rng.choice([ids[-1], "lost"])]
+    calls = spark.createDataFrame([(1, call, turn, needed) for turn, waits in turns.items() for call, needed in waits.items()],
+                                  "conversation long, call_id string, turn long, waits_for array<string>")
+    expected = {call: step for waits in turns.values() for call, step in plain_steps(waits).items()}
+    assert max(expected.values()) > 1 and len(expected) < calls.count()
+    assert {r["call_id"]: r["step"] for r in tool_calls.call_steps(calls).collect()} == expected
+
+
+def test_a_long_chain_of_calls_takes_no_job_for_each_link(spark):
+    calls = spark.createDataFrame([(1, str(i), 1, [str(i + 1)] if i < 999 else []) for i in range(1000)],
+                                  "conversation long, call_id string, turn long, waits_for array<string>")
+    start = time.perf_counter()
+    assert {int(r["call_id"]): r["step"] for r in tool_calls.call_steps(calls).collect()} == {i: 999 - i for i in range(1000)}
+    assert time.perf_counter() - start < 60
+
+
 def test_arguments_are_checked_against_whole_schemas(spark):
     place = {"type": "object", "properties": {"city": {"type": "string", "minLength": 2}}, "required": ["city"]}
     tools = {"find": {"type": "object", "properties": {
