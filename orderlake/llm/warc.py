@@ -16,14 +16,17 @@ segments are incomplete comes back with a null payload.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 BLANK_LINE = "\r\n\r\n"
+CHUNK_SIZE = re.compile(rb"[0-9A-Fa-f]+")
 _HEX_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PARSED = ("record_id string, record_type string, page_id long, refers_to long, payload_digest string, "
           "segment int, total_length long, block binary")
@@ -52,10 +55,10 @@ def dechunked(body: bytes) -> bytes | None:
         line_end = body.find(b"\r\n", at)
         if line_end < 0:
             return None
-        try:
-            size = int(body[at:line_end].split(b";")[0], 16)
-        except ValueError:
+        digits = body[at:line_end].split(b";")[0].strip(b" \t")
+        if not CHUNK_SIZE.fullmatch(digits):
             return None
+        size = int(digits, 16)
         at = line_end + 2
         if size == 0:
             return b"".join(parts)
@@ -72,10 +75,10 @@ def _record(headers: list[tuple[str, object]], block: bytes) -> bytes:
 
 
 def page_records(identifier: str, page_id: int | None, uri: str | None, payload: bytes, digest: str,
-                 refers_to: int | None, segment_bytes: int, chunk_bytes: int) -> list[bytes]:
-    """The WARC records of one page: a revisit, a response, or a response and continuations."""
+                 refers_to: int | None, segment_bytes: int, chunk_bytes: int, date: str) -> list[bytes]:
+    """The WARC records of one page, captured at ``date``: a revisit, a response, or a response and continuations."""
     uri = "".join((uri or "").split()) or None
-    common = [("WARC-Record-ID", f"<urn:uuid:{identifier}>"), ("WARC-Target-URI", uri), ("WARC-Page-ID", page_id),
+    common = [("WARC-Record-ID", f"<urn:uuid:{identifier}>"), ("WARC-Date", date), ("WARC-Target-URI", uri), ("WARC-Page-ID", page_id),
               ("WARC-Payload-Digest", f"sha1:{digest}"), ("Content-Type", "application/http; msgtype=response")]
     if refers_to is not None:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -90,19 +93,22 @@ def page_records(identifier: str, page_id: int | None, uri: str | None, payload:
     for number, start in enumerate(range(segment_bytes, len(block), segment_bytes), 2):
         last = start + segment_bytes >= len(block)
         records.append(_record([
-            ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:uuid:{identifier}:{number}>"),
+            ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:uuid:{identifier}:{number}>"), ("WARC-Date", date),
             ("WARC-Segment-Origin-ID", f"<urn:uuid:{identifier}>"), ("WARC-Segment-Number", number),
             ("WARC-Segment-Total-Length", len(block) if last else None)], block[start:start + segment_bytes]))
     return records
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str = "url", body: str = "html",
-                   segment_bytes: int = 32_768, chunk_bytes: int = 8_192, records_per_file: int = 8_192) -> None:
+                   segment_bytes: int = 32_768, chunk_bytes: int = 8_192, records_per_file: int = 8_192,
+                   captured: dt.datetime | None = None) -> None:
     """Archive every page below ``path``.
 
     Of pages with equal payloads the one with the largest key is stored and the others
     revisit it. ``records_per_file`` and ``segment_bytes`` together bound an archive's size.
+    Records are dated ``captured``, an instant with its time zone; without it, now.
     """
+    date = (captured or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(body).cast("binary"), F.lit(b""))
     stored = pages.select(F.col(key).cast("long").alias("page_id"), F.col(uri).cast("string").alias("uri"),
                           payload.alias("payload"), payload_digest(payload).alias("digest"))
@@ -113,7 +119,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
     def records(identifier: pd.Series, page_id: pd.Series, uri: pd.Series, payload: pd.Series, digest: pd.Series,
                 refers_to: pd.Series) -> pd.Series:
         return pd.Series([page_records(i, int(p) if p else None, u, bytes(b), d, int(r) if r else None,
-                                       segment_bytes, chunk_bytes)
+                                       segment_bytes, chunk_bytes, date)
                           for i, p, u, b, d, r in zip(identifier, page_id, uri, payload, digest, refers_to)],
                          dtype=object)
 
