@@ -23,9 +23,12 @@ def match_shipments(orders: DataFrame, shipments: DataFrame, within: str = MATCH
 
     ``orders`` are valid order events (``event_id``, ``order_id``, ``event_ts``, ...),
     ``shipments`` valid shipments (``event_id``, ``placed_event_id``, ``shipped_ts``).
+
+    Spark takes decoded messages for far smaller than they are and would send millions of
+    them to every executor. The hint keeps the join a distributed one.
     """
     o = orders.alias("o")
-    s = shipments.select(F.col("event_id").alias("shipment_event_id"), "placed_event_id", "shipped_ts", *keep).alias("s")
+    s = shipments.select(F.col("event_id").alias("shipment_event_id"), "placed_event_id", "shipped_ts", *keep).alias("s").hint("merge")
     cond = ((F.col("s.placed_event_id") == F.col("o.event_id"))
             & (F.col("s.shipped_ts") >= F.col("o.event_ts"))
             & (F.col("s.shipped_ts") <= F.col("o.event_ts") + F.expr(f"INTERVAL {within}")))
@@ -60,9 +63,10 @@ def shipment_match_rate(orders: DataFrame, shipments: DataFrame, within: str = M
     Copies of an order or a shipment are folded before the join, with the orders' number
     kept, so an event id with very many copies costs one row. A correlated ``EXISTS``,
     planned as an existence join, then flags each order once however many shipments match.
+    As in ``match_shipments``, neither side is sent to every executor.
     """
     sent = orders.groupBy("event_date", "event_id", "event_ts").agg(F.count(F.lit(1)).alias("copies"))
-    s = shipments.select("placed_event_id", "shipped_ts").distinct().alias("s")
+    s = shipments.select("placed_event_id", "shipped_ts").distinct().alias("s").hint("merge")
     cond = ((F.col("s.placed_event_id") == F.col("event_id").outer())
             & (F.col("s.shipped_ts") >= F.col("event_ts").outer())
             & (F.col("s.shipped_ts") <= F.col("event_ts").outer() + F.expr(f"INTERVAL {within}")))

@@ -58,3 +58,12 @@ def test_copies_pair_separately_and_match_rate_counts_rows(spark):
     rate = fulfillment.shipment_match_rate(orders, ships).first()
     assert (rate["valid_orders"], rate["matched_orders"]) == (3, 2)
     assert abs(rate["match_pct"] - 200 / 3) < 1e-9
+
+
+def test_decoded_messages_are_not_broadcast(spark):
+    # Spark estimates these few rows, like millions of decoded ones, as small enough for every executor.
+    orders = _orders(spark, [("o1", 1, at(0), T0.date(), "Asia", "Online")])
+    ships = _ships(spark, [("s1", "o1", at(10))])
+    for joined in (fulfillment.shipment_matches(orders, ships), fulfillment.shipment_match_rate(orders, ships)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
