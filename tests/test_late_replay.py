@@ -85,7 +85,9 @@ def test_drops_follow_the_watermark_model(spark, tmp_path):
 
 def test_one_slice_keeps_every_match(spark):
     from orderlake.plans.streams import fulfillment_late_matches
-    result = fulfillment_late_matches(spark, data_dir("sf0.001"), slices=1).collect()
+    matches = fulfillment_late_matches(spark, data_dir("sf0.001"), slices=1)
+    assert "BroadcastHashJoin [event_id" not in matches._jdf.queryExecution().executedPlan().toString()
+    result = matches.collect()
     assert result and all(r["lost_matches"] == 0 and r["stream_matches"] == r["batch_matches"] for r in result)
 
 
