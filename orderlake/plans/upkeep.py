@@ -29,7 +29,7 @@ SECOND_LOAD = dt.datetime(2024, 5, 8, tzinfo=UTC)
 def compact_order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history after upkeep: its many small files merged by date, exact copies dropped."""
     history = os.path.join(fresh_folder(spark, "upkeep"), "bronze_orders")
-    append_bronze_orders(read_table(spark, folder, ORDER_HISTORY).repartition(8), history)
+    append_bronze_orders(read_table(spark, folder, ORDER_HISTORY).repartition(8, "event_id"), history)
     compact(spark, history)
     return read_bronze_orders(spark, history)
 

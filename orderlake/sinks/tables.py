@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
@@ -66,12 +67,29 @@ def write_messages_as_is(messages: DataFrame, target: str) -> None:
         .write.mode("append").parquet(target)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 8):
+    """Write partitioned tables without sorting each task's rows by folder first.
+
+    The sort holds a task's rows in memory. Instead up to ``open_files`` folders are written
+    side by side; only rows of further ones are sorted.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(open_files))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def append_bronze_orders(valid: DataFrame, path: str) -> None:
     """Append valid order events to the history at ``path``, partitioned by ``event_date``.
 
     They go to the folder for backfills beside it, which ``read_bronze_orders`` reads too.
     """
-    valid.select(*BRONZE_ORDER_COLUMNS).write.mode("append").partitionBy("event_date").parquet(backfill_root(path))
+    with unsorted_writes(valid.sparkSession):
+        valid.select(*BRONZE_ORDER_COLUMNS).write.mode("append").partitionBy("event_date").parquet(backfill_root(path))
 
 
 def publish_mart(mart: DataFrame, target: str, name: str, schema=None, fmt: str = "parquet",

@@ -9,9 +9,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.operators.quality import Check, broken_checks
+from orderlake.sinks.tables import unsorted_writes
 from orderlake.sources.tables import QUARANTINED, RECORD, HistoryFiles
 
 ROWS_PER_FILE = 4_000_000
+#: Rows that a task holds in memory to find copies among them.
+ROWS_COMPARED = 250_000
+
+
+def distinct_events(events: DataFrame, count: int, rows_compared: int = ROWS_COMPARED) -> DataFrame:
+    """Of ``count`` events, each exact copy once, compared in tasks of about ``rows_compared`` rows.
+
+    Equal rows share an event id and so a task.
+    """
+    return events.repartition(1 + count // rows_compared, "event_id").dropDuplicates()
 
 
 def compact_order_history(spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> list:
@@ -27,15 +38,17 @@ def compact_order_history(spark: SparkSession, path: str, rows_per_file: int = R
     appended = files.read_appended(spark, replaced)
     if not appended:
         return []
-    counts = dict(reduce(DataFrame.unionByName, appended).groupBy("event_date").count().collect())
-    tidied = {date: rewrite for date, rewrite in rewrites.items() if date in counts}
+    dates = {row["event_date"] for row in reduce(DataFrame.unionByName, appended).select("event_date").distinct().collect()}
+    tidied = {date: rewrite for date, rewrite in rewrites.items() if date in dates}
     rows = reduce(DataFrame.unionByName, appended + files.read_tidied(spark, tidied))
+    counts = dict(rows.groupBy("event_date").count().collect())
     rewrite = uuid.uuid4().hex[:12]
-    # Equal rows share an event id and so a part. One shuffle serves both the parts and the comparison.
+    # Files may hold far more rows than a task can compare in memory, so they are filled in a second step.
     parts = F.create_map(*[F.lit(v) for date, n in counts.items() for v in (date, 1 + n // rows_per_file)])
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("event_id"), parts[F.col("event_date")])).repartition("event_date", "part")
-    (dealt.dropDuplicates().drop("part").withColumn("rewrite", F.lit(rewrite))
-     .write.mode("append").partitionBy("event_date", "rewrite").parquet(os.path.join(files.upkeep, "orders")))
+    kept = distinct_events(rows, sum(counts.values())).withColumn("part", F.pmod(F.xxhash64("event_id"), parts[F.col("event_date")]))
+    with unsorted_writes(spark):
+        (kept.repartition("event_date", "part").drop("part").withColumn("rewrite", F.lit(rewrite))
+         .write.mode("append").partitionBy("event_date", "rewrite").parquet(os.path.join(files.upkeep, "orders")))
     switch_files(spark, files, rewrite, replaced.union(*(part.inputFiles() for part in appended)),
                  {**rewrites, **dict.fromkeys(counts, rewrite)})
     return sorted(counts)
@@ -70,9 +83,10 @@ def quarantine_rows(spark: SparkSession, files: HistoryFiles, checks: list[Check
     if loose := [name for name in names if "/event_date=" not in name]:
         raise ValueError(f"history is not partitioned by event_date: {loose[0]}")
     rewrite = uuid.uuid4().hex[:12]
-    (tested.filter(F.col("event_date").isin(list(staying)))
-     .withColumn("rewrite", F.when(failed, QUARANTINED + rewrite).otherwise(rewrite))
-     .write.mode("append").partitionBy("event_date", "rewrite").parquet(os.path.join(files.upkeep, "orders")))
+    with unsorted_writes(spark):
+        (tested.filter(F.col("event_date").isin(list(staying)))
+         .withColumn("rewrite", F.when(failed, QUARANTINED + rewrite).otherwise(rewrite))
+         .write.mode("append").partitionBy("event_date", "rewrite").parquet(os.path.join(files.upkeep, "orders")))
     moved = {name for name in names if any(f"/event_date={date}/" in name for date in staying)}
     untouched = {date: name for date, name in rewrites.items() if date not in staying}
     switch_files(spark, files, rewrite, replaced | moved, {**untouched, **{date: rewrite for date, kept in staying.items() if kept}})

@@ -10,8 +10,8 @@ from orderlake.operators import marts, quality
 from orderlake.plans import jobs, upkeep
 from orderlake.schemas import BRONZE_FULFILLMENT_SCHEMA, BRONZE_ORDER_COLUMNS, MESSAGE_SCHEMA
 from orderlake.sinks import upkeep as upkeep_sink
-from orderlake.sinks.tables import append_bronze_orders, write_messages
-from orderlake.sinks.upkeep import compact_order_history, quarantine_rows
+from orderlake.sinks.tables import append_bronze_orders, unsorted_writes, write_messages
+from orderlake.sinks.upkeep import compact_order_history, distinct_events, quarantine_rows
 from orderlake.sources.messages import read_topic_stream
 from orderlake.sources.tables import HistoryFiles, read_bronze_orders
 from orderlake.streaming import queries as sq
@@ -70,6 +70,17 @@ def test_compaction_merges_files_and_keeps_one_of_each_copy(spark, tmp_path):
     assert compact_order_history(spark, history) == [] and same(read_bronze_orders(spark, history), expected)
 
 
+def test_copies_are_found_in_small_tasks_and_rows_written_unsorted(spark, tmp_path):
+    events = spark.range(4000).selectExpr("string(id % 2000) AS event_id", "id % 2 AS units_sold")
+    kept = distinct_events(events, 4000, rows_compared=200)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 21 and max(sizes) < 200
+    with unsorted_writes(spark):
+        events.write.partitionBy("units_sold").parquet(str(tmp_path / "events"))
+    assert spark.read.parquet(str(tmp_path / "events")).count() == 4000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_streams_append_to_compacted_history(spark, tmp_path):
     log, history = str(tmp_path / "log"), str(tmp_path / "orders")
     for step in range(3):
