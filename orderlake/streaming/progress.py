@@ -10,39 +10,50 @@ from __future__ import annotations
 import datetime as dt
 import json
 import threading
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
+from orderlake.operators.monitoring import log_ends
+from orderlake.schemas import MESSAGE_SCHEMA
+
 PROGRESS_SCHEMA = ("query string, run_id string, batch_id bigint, started timestamp, input_rows bigint, late_rows bigint, "
                    "busy_seconds double, positions array<struct<topic: string, partition: int, next_offset: bigint>>")
-#: Partitions of a message log whose positions are followed.
-LOG_PARTITIONS = 64
 
 
-def with_positions(messages: DataFrame, topic: str, partitions: int = LOG_PARTITIONS) -> DataFrame:
-    """A message stream that reports rows and next offsets of ``topic`` with every batch.
+def _in_files(messages: DataFrame) -> bool:
+    try:
+        return bool(messages.select("_metadata.file_path").columns)
+    except AnalysisException:
+        return False
+
+
+def with_positions(messages: DataFrame, topic: str) -> DataFrame:
+    """A message stream, as its source gives it, that reports what every batch read of ``topic``:
+    the number of messages and, for a message log in files, the files.
 
-    Message logs in files need this; Kafka sources report their offsets themselves.
+    The next offsets follow from the files, however many partitions they hold. Kafka sources
+    report their offsets themselves.
     """
-    ends = [F.max(F.when(F.col("partition") == i, F.col("offset") + 1)).alias(f"next_{i}") for i in range(partitions)]
-    return messages.observe(topic, F.count(F.lit(1)).alias("rows"), F.max("partition").alias("last_partition"), *ends)
+    file = F.col("_metadata.file_path") if _in_files(messages) else F.lit(None).cast("string")
+    return messages.observe(topic, F.count(F.lit(1)).alias("rows"), F.collect_set(file).alias("files"))
 
 
-def _read(progress) -> tuple[int, list[tuple[str, int, int]]]:
+def _read(spark: SparkSession, progress) -> tuple[int, list[tuple[str, int, int]]]:
     """Messages read in a batch, and the next offset of each partition it read."""
     positions = []
     for source in progress.sources:  # Kafka names its offsets by topic and partition
         offsets = json.loads(source.endOffset) if source.endOffset else None
         for topic, ends in offsets.items() if isinstance(offsets, dict) else ():
             positions += [(topic, int(part), end) for part, end in ends.items()] if isinstance(ends, dict) else []
-    observed = {topic: row.asDict() for topic, row in (progress.observedMetrics or {}).items() if "last_partition" in row.asDict()}
-    if not positions:
-        for topic, values in observed.items():
-            if (values["last_partition"] or 0) >= len(values) - 2:
-                raise ValueError(f"{topic} has more partitions than are followed")
-            positions += [(topic, int(name[5:]), end) for name, end in values.items() if name.startswith("next_") and end is not None]
-    return sum(values["rows"] for values in observed.values()) if observed else progress.numInputRows, positions
+    observed = {topic: row for topic, row in (progress.observedMetrics or {}).items() if "files" in row.asDict()}
+    for topic, row in observed.items():
+        if row["files"]:
+            log = spark.read.schema(MESSAGE_SCHEMA).parquet(*map(unquote, row["files"])).withColumn("topic", F.lit(topic))
+            positions += [tuple(end) for end in log_ends(log.filter("offset IS NOT NULL")).collect()]
+    return sum(row["rows"] for row in observed.values()) if observed else progress.numInputRows, positions
 
 
 class ProgressRecorder(StreamingQueryListener):
@@ -93,7 +104,7 @@ class ProgressRecorder(StreamingQueryListener):
             self.changed.notify_all()
 
     def _record(self, progress) -> None:
-        rows, positions = _read(progress)
+        rows, positions = _read(self.spark, progress)
         late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
         started = dt.datetime.fromisoformat(progress.timestamp.replace("Z", "+00:00"))
         record = (progress.name, str(progress.runId), progress.batchId, started, rows, late,

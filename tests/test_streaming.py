@@ -11,7 +11,7 @@ from orderlake.sinks.tables import VersionedTable, write_messages_as_is
 from orderlake.sources.messages import read_topic, read_topic_stream
 from orderlake.sources.tables import table_path
 from orderlake.streaming import queries as sq
-from orderlake.streaming.progress import ProgressRecorder, read_progress, stream_measures
+from orderlake.streaming.progress import ProgressRecorder, read_progress, recorded_positions, stream_measures, with_positions
 from tests.conftest import data_dir
 from tests.messages import BASE, framed, order_body
 from tests.support import duck
@@ -216,3 +216,16 @@ def test_recorded_measures_survive_a_restart(spark):
     assert {query: r["input_rows"] for query, r in measures.items()} == {
         "bronze_orders": orders, "dead_letters": orders, "live_metrics": orders, "fulfillment": orders + shipments}
     assert all(r["batches"] >= 2 and r["rows_per_second"] > 0 for r in measures.values())
+
+
+def test_positions_are_kept_for_every_partition_of_a_log(spark, tmp_path):
+    # The messages are made up for the test.
+    log, progress = str(tmp_path / "a log"), str(tmp_path / "progress")
+    rows = [(b"k", framed(order_body(event_id=f"e{i}")), "orders", i % 100, i, BASE.replace(tzinfo=None)) for i in range(300)]
+    write_messages_as_is(spark.createDataFrame(rows, MESSAGE_SCHEMA), log)
+    with ProgressRecorder(spark, progress):
+        orders = with_positions(read_topic_stream(spark, log), "orders")
+        sq.await_all([sq.start_bronze_orders(orders, str(tmp_path / "bronze"), str(tmp_path / "checkpoint"))])
+    recorded = recorded_positions(read_progress(spark, progress)).collect()
+    assert {r["partition"]: r["next_offset"] for r in recorded} == {p: 201 + p for p in range(100)}
+    assert [r["input_rows"] for r in stream_measures(read_progress(spark, progress)).collect()] == [300]
