@@ -5,13 +5,15 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orderlake.plans import reference_sql as sql
+from orderlake.operators.monitoring import log_ends
 from orderlake.plans.streams import IngestRun, ingest_lag, lag_of, start_ingest
 from orderlake.schemas import LIVE_METRIC_KEYS, MESSAGE_SCHEMA
 from orderlake.sinks.tables import VersionedTable, write_messages_as_is
 from orderlake.sources.messages import read_topic, read_topic_stream
 from orderlake.sources.tables import table_path
 from orderlake.streaming import queries as sq
-from orderlake.streaming.progress import ProgressRecorder, read_progress, recorded_positions, stream_measures, with_positions
+from orderlake.streaming.progress import (ProgressRecorder, read_progress, recorded_positions, stream_measures, unread_messages,
+                                          with_positions)
 from tests.conftest import data_dir
 from tests.messages import BASE, framed, order_body
 from tests.support import duck
@@ -226,6 +228,9 @@ def test_positions_are_kept_for_every_partition_of_a_log(spark, tmp_path):
     with ProgressRecorder(spark, progress):
         orders = with_positions(read_topic_stream(spark, log), "orders")
         sq.await_all([sq.start_bronze_orders(orders, str(tmp_path / "bronze"), str(tmp_path / "checkpoint"))])
-    recorded = recorded_positions(read_progress(spark, progress)).collect()
-    assert {r["partition"]: r["next_offset"] for r in recorded} == {p: 201 + p for p in range(100)}
+    positions = recorded_positions(read_progress(spark, progress))
+    assert {r["partition"]: r["next_offset"] for r in positions.collect()} == {p: 201 + p for p in range(100)}
+    reads = spark.createDataFrame([("bronze_orders", "orders")], "group_id string, topic string")
+    lag = unread_messages(positions, log_ends(spark.read.parquet(log)), reads).collect()
+    assert len(lag) == 100 and {r["lag"] for r in lag} == {0}
     assert [r["input_rows"] for r in stream_measures(read_progress(spark, progress)).collect()] == [300]
