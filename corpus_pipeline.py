@@ -19,7 +19,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.llm import near_dedup, packing, quality_classifier, secret_scan, toxicity
-from orderlake.llm.corpus import staged
+from orderlake.llm.corpus import staged, use_text_batches
 from orderlake.llm.queries import training_labels
 from orderlake.session import build_session
 from orderlake.sources.tables import read_table
@@ -30,6 +30,7 @@ MIN_QUALITY = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scoring below ``MAX_TOXICITY``; null and empty texts stay."""
+    use_text_batches(spark)
     examples = docs.select("doc_id", "text").join(training_labels(spark, sf_dir, "toxic"), "doc_id")
     model = toxicity.fit_toxicity(docs, examples)
     return docs.filter(toxicity.toxicity_score("text", model) < MAX_TOXICITY)
@@ -37,6 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scoring at least ``MIN_QUALITY``; null and empty texts are judged by their score as well."""
+    use_text_batches(spark)
     vectors = docs.select("doc_id", quality_classifier.document_statistics("text").alias("statistics"))
     model = quality_classifier.fit_quality(vectors.join(training_labels(spark, sf_dir, "quality"), "doc_id"))
     score = quality_classifier.quality_score(quality_classifier.document_statistics("text"), model)
@@ -77,6 +79,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat both doc_id and text one stays. Different texts under one doc_id are
     documents of their own: each is dropped only if it has a near duplicate that stays.
     """
+    use_text_batches(spark)
     text_key = free_name(docs, "text_key")
     keyed = with_text_keys(docs, text_key)
     groups = near_dedup.near_duplicates(keyed.select(text_key, "text"), key=text_key)
@@ -86,6 +89,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secret values masked and ``n_chars``, if there, counted again."""
+    use_text_batches(spark)
     masked = docs.withColumn("text", secret_scan.redacted("text"))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -98,6 +102,7 @@ def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers; the pieces with one
     ``sequence_id``, in the order of ``offset``, are a training sequence.
     """
+    use_text_batches(spark)
     return packing.pack_texts(docs).withColumnsRenamed({"key": "doc_id", "key_tokens": "doc_tokens"})
 
 

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlake.llm.components import connected_components
-from orderlake.llm.corpus import staged
+from orderlake.llm.corpus import BATCH_SETTING, TEXT_BATCH, staged
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 5
@@ -106,15 +106,14 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 500):
-    """Send fewer rows at a time to Python, for rows that carry two whole texts."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
+def small_batches(spark: SparkSession, rows: int = TEXT_BATCH):
+    """Send fewer rows at a time to Python, for rows that carry whole texts."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(rows))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(BATCH_SETTING, before)
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -239,7 +238,8 @@ def _mixed_bucket_members(members: DataFrame, components: DataFrame, sketches: D
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: key, ``n_shingles`` and ``component_id``, its group's smallest key."""
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = staged(signatures(docs), "signatures")
+    with small_batches(docs.sparkSession):
+        signed = staged(signatures(docs), "signatures")
     known = signed.filter(F.col("id").isNotNull() & (F.col("n") > 0))
     distinct = staged(known.groupBy("digest").agg(F.min(F.struct("id", "n", "bands", "sketch")).alias("d"))
                       .select("digest", "d.*"), "distinct-sets")

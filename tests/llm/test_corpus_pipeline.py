@@ -3,12 +3,14 @@
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orderlake.llm import packing, queries
+from orderlake.llm.corpus import BATCH_SETTING, TEXT_BATCH
 from tests.llm.texts import documents, prose
 
 
@@ -59,3 +61,20 @@ def test_all_stages_without_labels(spark, tmp_path, texts):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.select("doc_id").distinct().count() == len(texts)
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(texts)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_send_few_texts_at_a_time_to_python(spark, tmp_path, name, stage):
+    @F.pandas_udf("long")
+    def batch_rows(ids: pd.Series) -> pd.Series:
+        return pd.Series([len(ids)] * len(ids))
+
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, "10000")
+    try:
+        stage(spark, documents(spark, [prose(80, 1)]), str(tmp_path))
+        sizes = spark.range(0, 3 * TEXT_BATCH, 1, 1).select(batch_rows("id").alias("rows"))
+        assert sizes.agg(F.max("rows")).first()[0] == TEXT_BATCH
+    finally:
+        spark.conf.set(BATCH_SETTING, before)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import quality_classifier, tool_calls, toxicity, vector_search
+from orderlake.llm.corpus import BATCH_SETTING
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -148,3 +149,15 @@ def test_toxicity_sees_through_disguise(spark):
     assert all(0 <= s <= 1 for s in scores.values())
     assert min(scores[i] for i in (240, 241, 242)) > 0.5 > scores[243]
     assert max(scores[i] for i in range(244, 244 + len(ODD_TEXTS))) < 0.5
+
+
+def test_letter_counts_do_not_depend_on_batches(spark):
+    docs = documents(spark, [prose(30, n) for n in range(40)]).coalesce(1)
+    before, models = spark.conf.get(BATCH_SETTING), []
+    try:
+        for rows in ("10000", "7"):
+            spark.conf.set(BATCH_SETTING, rows)
+            models.append([column.tolist() for column in toxicity.character_model(docs).triples])
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+    assert models[0] == models[1]
