@@ -63,11 +63,15 @@ class ProgressRecorder(StreamingQueryListener):
 
         with ProgressRecorder(spark, path):
             await_all(start_ingest_job(...))
+
+    At the end it waits for records that are still being made, however long they take. It
+    gives up only when nothing has been heard of a stream for ``patience`` seconds.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, patience: float = 120):
+        self.spark, self.path, self.patience = spark, path, patience
         self.running: set[str] = set()
+        self.recording = False
         self.changed = threading.Condition()
         self.error: Exception | None = None
 
@@ -78,7 +82,9 @@ class ProgressRecorder(StreamingQueryListener):
     def __exit__(self, kind, *_) -> None:
         """Wait for the last records; they arrive shortly after a stream has ended."""
         with self.changed:
-            ended = self.changed.wait_for(lambda: not self.running, timeout=120)
+            while self.running and (self.changed.wait(self.patience) or self.recording):
+                pass
+            ended = not self.running
         self.spark.streams.removeListener(self)
         if kind is None and self.error:
             raise self.error
@@ -90,10 +96,14 @@ class ProgressRecorder(StreamingQueryListener):
             self.running.add(str(event.runId))
 
     def onQueryProgress(self, event) -> None:
+        self.recording = True
         try:
             self._record(event.progress)
         except Exception as error:  # raised where the recorder is used; a listener's own errors are only logged
             self.error = self.error or error
+        with self.changed:
+            self.recording = False
+            self.changed.notify_all()
 
     def onQueryIdle(self, event) -> None:
         pass

@@ -1,7 +1,9 @@
 """Streaming behaviour: late rows across micro-batches, restarts and idempotent upserts."""
 
 import datetime as dt
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import reference_sql as sql
@@ -156,7 +158,6 @@ def test_dead_letters_round_trip_through_the_sink(spark, tmp_path):
 
 
 def test_one_failing_query_ends_the_ingest(spark, tmp_path):
-    import pytest
     folder = data_dir("sf0.001")
     run = IngestRun(spark, "failure-test")
     run.subscribe(folder, "order_messages", "orders")
@@ -234,3 +235,20 @@ def test_positions_are_kept_for_every_partition_of_a_log(spark, tmp_path):
     lag = unread_messages(positions, log_ends(spark.read.parquet(log)), reads).collect()
     assert len(lag) == 100 and {r["lag"] for r in lag} == {0}
     assert [r["input_rows"] for r in stream_measures(read_progress(spark, progress)).collect()] == [300]
+
+
+def test_recorder_waits_for_slow_records_but_not_for_silence(spark, tmp_path):
+    class Slow(ProgressRecorder):
+        def _record(self, progress):
+            time.sleep(6)  # as if the batch had read a very long log
+            super()._record(progress)
+
+    # The messages are made up for the test.
+    log, progress = str(tmp_path / "log"), str(tmp_path / "progress")
+    write_messages_as_is(_orders_at(spark, [dt.timedelta(0)], 0), log)
+    with Slow(spark, progress, patience=3):
+        orders = with_positions(read_topic_stream(spark, log), "orders")
+        sq.await_all([sq.start_bronze_orders(orders, str(tmp_path / "bronze"), str(tmp_path / "checkpoint"))])
+    assert [r["input_rows"] for r in stream_measures(read_progress(spark, progress)).collect()] == [1]
+    with pytest.raises(TimeoutError), ProgressRecorder(spark, progress, patience=0.1) as recorder:
+        recorder.running.add("a stream that is never heard of")
